@@ -2,16 +2,15 @@
 
 Global ranks (deciles, quantiles, tie-averaged ranks) never use an
 unpartitioned window, which would pull the whole table into one task.
-Instead the rows are range-partitioned on the full sort order, the
-partitioned result is checkpointed so that its boundaries are fixed, and
-each row's global position is its position inside its partition plus the
-row counts of all earlier partitions (a table with one row per partition).
+Instead the rows are range-partitioned on the full sort order and sorted
+within each partition; each row's global position is its position inside its
+partition plus the row counts of all earlier partitions (a table with one row
+per partition). Counts and rows must see the same partition boundaries; see
+``global_index`` for how that is guaranteed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,26 +40,8 @@ def ordered_list(rank: Column, value: Column) -> Column:
     return F.transform(F.array_sort(F.collect_list(F.struct(rank.alias("r"), value.alias("v")))), lambda x: x["v"])
 
 
-def _checkpoint_dir(spark) -> str:
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; exact global ranking needs a shared folder for its checkpoint"
-        )
-    return path
-
-
-def global_index(df: DataFrame, order, partitions: int | None = None) -> DataFrame:
-    """Add ``_gidx``: the 0-based position of each row under the total order ``order``.
-
-    ``order`` must be a total order (include a unique key) for the result to
-    be deterministic. Work is spread over ``partitions`` range partitions
-    (default: the session's shuffle partitions).
-    """
-    spark = df.sparkSession
-    _checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+def _range_sorted(df: DataFrame, order, n: int) -> DataFrame:
+    return (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -68,15 +49,42 @@ def global_index(df: DataFrame, order, partitions: int | None = None) -> DataFra
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
         .drop("_mid")
     )
-    # Fix the range boundaries once: sampling again on recomputation could
-    # move rows between partitions and break the offsets computed below.
-    ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition, so this window is tiny by construction.
+
+
+def global_index(df: DataFrame, order, partitions: int | None = None, materialize: bool | None = None) -> DataFrame:
+    """Add ``_gidx`` (0-based position under the total order ``order``) and ``_gtotal`` (row count).
+
+    ``order`` should be a total order (include a unique key) for positions
+    to be deterministic. Work is spread over ``partitions`` range partitions
+    (default: the session's shuffle partitions); an explicit partition count
+    keeps adaptive execution from merging them.
+
+    The per-partition counts and the rows must come from the same range
+    shuffle. With ``spark.checkpoint.dir`` set, the range-partitioned rows are
+    checkpointed there, which fixes the boundaries and survives lost
+    executors. Without it, the count branch references every column, so both
+    branches plan the identical exchange and Spark runs it once and reuses
+    it. ``materialize`` forces one or the other (default: checkpoint when a
+    checkpoint folder is configured).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _range_sorted(df, order, n)
+    if materialize is None:
+        materialize = bool(spark.sparkContext.getCheckpointDir())
+    if materialize:
+        ranged = ranged.checkpoint(eager=True)
+        every_row = F.lit(1)
+    else:
+        every_row = F.when(F.col("_local") >= 0, F.struct(*df.columns))
+    counts = ranged.groupBy("_pid").agg(F.count(every_row).alias("_n"))
+    # One row per range partition, so these windows are tiny by construction.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(F.lit(1))).alias("_gtotal"),
+    )
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn("_gidx", F.col("_off") + F.col("_local"))
@@ -104,12 +112,7 @@ def ntile_from_index(idx: Column, total: Column, n: int) -> Column:
 def exact_ntile(df: DataFrame, order, n: int, out: str) -> DataFrame:
     """Add ``out``: SQL ``ntile(n)`` over the whole table under ``order``, computed without a single-task window."""
     indexed = global_index(df, order)
-    total = indexed.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        indexed.crossJoin(F.broadcast(total))
-        .withColumn(out, ntile_from_index(F.col("_gidx"), F.col("_total"), n))
-        .drop("_gidx", "_total")
-    )
+    return indexed.withColumn(out, ntile_from_index(F.col("_gidx"), F.col("_gtotal"), n)).drop("_gidx", "_gtotal")
 
 
 def average_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -119,18 +122,16 @@ def average_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     global ordering step only sees one row per distinct value.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    indexed = global_index(counts, [F.col(value).desc_nulls_last()])
+    indexed = global_index(counts, [F.col(value).desc_nulls_last()]).drop("_gtotal")
     # Rows before a value = sum of the tie counts of all larger values.
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    before = _running_sum_before(indexed, "_gidx", "_ties", n)
+    before = _running_sum_before(indexed, "_gidx", "_ties")
     ranks = before.select(
         value, (F.col("_before") + F.lit(1) + F.floor((F.col("_ties") - F.lit(1)) / F.lit(2))).cast("int").alias(out)
     )
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
 
 
-def _running_sum_before(df: DataFrame, idx: str, weight: str, parts: int) -> DataFrame:
+def _running_sum_before(df: DataFrame, idx: str, weight: str) -> DataFrame:
     """Add ``_before``: sum of ``weight`` over rows with a smaller ``idx``, computed block-wise."""
     block_size = F.lit(1 << 20)
     blocked = df.withColumn("_blk", F.floor(F.col(idx) / block_size))
@@ -148,7 +149,3 @@ def _running_sum_before(df: DataFrame, idx: str, weight: str, parts: int) -> Dat
         .withColumn("_before", F.col("_boff") + F.coalesce(F.sum(weight).over(w), F.lit(0)))
         .drop("_blk", "_boff")
     )
-
-
-def scratch_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"

@@ -82,7 +82,7 @@ def exact_summary(values: DataFrame, group: str, value: str) -> DataFrame:
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
     )
-    indexed = global_index(v, [F.col(group), F.col("_v")])
+    indexed = global_index(v, [F.col(group), F.col("_v")]).drop("_gtotal")
     starts = indexed.groupBy(group).agg(F.min("_gidx").alias("_start"))
     local = indexed.join(F.broadcast(starts), group).select(group, "_v", (F.col("_gidx") - F.col("_start")).alias("_i"))
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
