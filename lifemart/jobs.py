@@ -8,17 +8,25 @@ call the DataFrame function that does the work.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifemart.config import DEFAULT_AS_OF
 from lifemart.plans import agent_performance as perf
 from lifemart.plans import agent_rfm as rfm
 from lifemart.plans import customer_profile as prof
 from lifemart.plans import customer_value as val
-from lifemart.plans import quality
+from lifemart.models import lapse as lapse_model
+from lifemart.models import segments
+from lifemart.plans import approximate, batch, quality
 from lifemart.sources import ingest
 from lifemart.sources.snapshots import latest_scores
-from lifemart.sources.tables import SourceTables
+from lifemart.session import shared_dir
+from lifemart.sources.tables import SourceTables, table_path
+from lifemart.streaming import incremental
 
 
 def _open(spark: SparkSession, root: str) -> SourceTables:
@@ -488,3 +496,69 @@ def control_totals(spark, root) -> DataFrame:
 
 def premium_profile(spark, root) -> DataFrame:
     return quality.premium_profile(_open(spark, root).policies)
+
+
+# Streams, approximations, models and the month-end run -----------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the cluster's shared folder."""
+    return os.path.join(shared_dir(spark), "lifemart", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stream_source(root: str, name: str) -> str:
+    """Path that a file stream reads for table ``name``: its folder, or a pattern matching its single file."""
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return os.path.join(root, f"{name}[.]parquet")
+    return path
+
+
+def portal_activity_stream(spark, root) -> DataFrame:
+    state = _run_folder(spark, "portal_activity_stream")
+    incremental.run_portal_activity_stream(spark, stream_source(root, "web_hits"), state)
+    return incremental.portal_activity_table(spark, _open(spark, root).policy_holders, state)
+
+
+def payment_stream_daily_totals(spark, root) -> DataFrame:
+    state = _run_folder(spark, "payment_stream_daily_totals")
+    incremental.run_payment_stream(spark, stream_source(root, "premium_payments"), state)
+    return incremental.payment_daily_totals_table(spark, state)
+
+
+def approx_daily_active_logins(spark, root) -> DataFrame:
+    return approximate.approx_daily_active_logins(_open(spark, root).web_hits)
+
+
+def approx_value_quantiles(spark, root) -> DataFrame:
+    return approximate.approx_value_quantiles(_open(spark, root).policies)
+
+
+def month_end_batch(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return batch.run_month_end(spark, root, _run_folder(spark, "month_end_batch"), as_of)
+
+
+def lapse_risk_model(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return lapse_model.lapse_risk_scores(
+        _current(t), t.coverages, t.policy_holders, t.agents, t.premium_payments, as_of
+    )
+
+
+def customer_value_clusters(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    cur = _current(t)
+    live = val.in_force_policies(cur, as_of)
+    owners = live.select("owner_id").distinct()
+    income = val.adjusted_income(t.policy_holders, cur, as_of)
+    owner_ltv = (
+        _policy_ltv(t, as_of).join(live.select("policy_id", "owner_id"), "policy_id").groupBy("owner_id").agg(
+            F.sum("ltv").alias("ltv")
+        )
+    )
+    holdings = live.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("policies"), F.sum("face_amount").alias("face")
+    )
+    portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
+    app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+    return segments.value_segments(segments.owner_features(owners, income, owner_ltv, holdings, portal, app))
