@@ -24,6 +24,7 @@ from lifemart.models import segments
 from lifemart.plans import approximate, batch, quality
 from lifemart.sources import ingest
 from lifemart.sources.snapshots import latest_scores
+from lifemart.operators.staging import stage
 from lifemart.session import shared_dir
 from lifemart.sources.tables import SourceTables, table_path
 from lifemart.streaming import incremental
@@ -111,7 +112,7 @@ def customer_lifecycle(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def customer_profile_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    return prof.customer_profile(t.policy_holders, t.policy_roles, _current(t), t.web_hits, t.nation, as_of)
+    return prof.customer_profile(t.policy_holders, t.policy_roles, stage(_current(t)), t.web_hits, t.nation, as_of)
 
 
 # Agent RFM ---------------------------------------------------------------
@@ -207,7 +208,13 @@ def coverage_sales_facts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def agent_rfm_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return rfm.agent_rfm(
-        t.agents, _current(t), ingest.current_policies(t.policies, as_of), t.coverages, t.plans, t.claims, as_of
+        t.agents,
+        stage(_current(t)),
+        stage(ingest.current_policies(t.policies, as_of)),
+        t.coverages,
+        t.plans,
+        t.claims,
+        as_of,
     )
 
 
@@ -333,7 +340,7 @@ def customer_value_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return val.customer_value(
         t.policy_holders,
         t.agents,
-        _current(t),
+        stage(_current(t)),
         t.coverages,
         t.plans,
         t.margin_history,
@@ -463,7 +470,7 @@ def agent_tier_progress(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def agent_performance_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return perf.agent_performance(
-        t.agents, _current(t), t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
+        t.agents, stage(_current(t)), t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
     )
 
 

@@ -35,6 +35,7 @@ from lifemart.operators.horizons import (
 )
 from lifemart.operators.joins import attach_features
 from lifemart.operators.ranking import average_rank_desc, ordered_list, top_k_per_key
+from lifemart.operators.staging import stage
 from lifemart.sources.ingest import distinct_coverages
 from lifemart.sources.snapshots import latest_scores, scores_of_month
 
@@ -547,7 +548,7 @@ def agent_performance(
     Agents without issued sales keep NULL KPIs.
     """
     roster = agent_roster(agents, as_of)
-    facts = performance_facts(current, coverages, plans, history, roster, as_of)
+    facts = stage(performance_facts(current, coverages, plans, history, roster, as_of))
     value = agent_value_kpis(facts, as_of)
     volume = agent_volume_kpis(facts, as_of)
     rels = policy_relationship_detail(current, coverages, holders)

@@ -17,6 +17,7 @@ from lifemart.functions.rules import flag, in_codes
 from lifemart.functions.text import fold_code, fold_name, trim_space
 from lifemart.operators.joins import attach_features
 from lifemart.operators.ranking import best_row_per_key, exact_ntile, top_k_per_key
+from lifemart.operators.staging import stage
 from lifemart.plans.customer_profile import dependant_count
 from lifemart.sources.ingest import distinct_coverages, distinct_payments
 from lifemart.sources.schemas import MARGIN_COLUMNS
@@ -609,10 +610,10 @@ def customer_value(
     a = as_date(as_of)
     live = in_force_policies(current, as_of)
     owners = live.select("owner_id").distinct()
-    detail = coverage_nbv_detail(current, coverages, agents, plans, history, as_of)
+    detail = stage(coverage_nbv_detail(current, coverages, agents, plans, history, as_of))
     schedule = premium_schedule(current, as_of)
     ltv = policy_ltv(detail, schedule, current)
-    risk = risk_adjusted_ltv(ltv, claims, scores, as_of)
+    risk = stage(risk_adjusted_ltv(ltv, claims, scores, as_of))
     income = adjusted_income(holders, current, as_of)
     owner_ltv = (
         ltv.join(risk, "policy_id")

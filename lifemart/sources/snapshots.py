@@ -66,13 +66,24 @@ def scores_of_month(scores: DataFrame, as_of, kind: str, models) -> DataFrame:
     return best_row_per_key(rows, ["model", "entity_id"], [F.col("scored_at").desc()])
 
 
-def scan_by_era(archive: DataFrame, live: DataFrame, period: str, cutover) -> DataFrame:
-    """Archive rows before the cut-over date and live rows from it on, as one table.
-
-    Columns are aligned by name; a column missing on one side is NULL there.
+def scan_by_era(archive: DataFrame, live: DataFrame, period: str, cutover, renames: dict | None = None) -> DataFrame:
+    """Archive rows before the cut-over date and live rows from it on, as one table in the live layout.
+
+    ``renames`` maps archive column names to live ones. Columns are aligned by
+    name and cast to the live types; a live column the archive lacks is NULL
+    for archive rows, and archive-only columns are dropped. Both filters are
+    plain predicates on the period column, so each side prunes its own
+    partitions.
     """
     c = as_date(cutover)
-    return archive.where(F.col(period) < c).unionByName(live.where(F.col(period) >= c), allowMissingColumns=True)
+    old = archive.withColumnsRenamed(renames or {})
+    old = old.select(
+        *[
+            (F.col(f.name) if f.name in old.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in live.schema.fields
+        ]
+    )
+    return old.where(F.col(period) < c).unionByName(live.where(F.col(period) >= c))
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
