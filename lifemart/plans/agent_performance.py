@@ -297,9 +297,7 @@ def agent_attrition_kpis(current: DataFrame, roster: DataFrame, as_of) -> DataFr
 def agent_ticket_size(value_kpis: DataFrame, volume_kpis: DataFrame, roster: DataFrame) -> DataFrame:
     """Per roster agent and horizon: issued APE per policy and per owner (1 when the count is 0)."""
     horizons = list(ROLLING) + ["prior_year"]
-    spine = _roster_ids(roster).crossJoin(
-        value_kpis.sparkSession.createDataFrame([(h,) for h in horizons], "horizon string")
-    )
+    spine = _roster_ids(roster).select("writer_id", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
     joined = spine.join(value_kpis, ["writer_id", "horizon"], "left").join(volume_kpis, ["writer_id", "horizon"], "left")
     ape = F.coalesce(F.col("issued_ape").cast("double"), F.lit(0.0))
 

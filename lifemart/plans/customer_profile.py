@@ -303,9 +303,9 @@ def questionnaire_income(answers: DataFrame, questions: DataFrame, income_patter
         "application_id", F.col("question_code").alias("client_question"), F.col("answer").alias("_client")
     )
     matched = income.join(clients, ["application_id", "client_question"])
-    value = F.try_cast(F.try_cast(trim_space(F.col("_income")), "decimal(38,6)"), "long")
+    value = trim_space(F.col("_income")).try_cast("decimal(38,6)").try_cast("long")
     return (
-        matched.select(F.try_cast(trim_space(F.col("_client")), "long").alias("client_id"), value.alias("_v"))
+        matched.select(trim_space(F.col("_client")).try_cast("long").alias("client_id"), value.alias("_v"))
         .where(F.col("client_id").isNotNull() & F.col("_v").isNotNull())
         .groupBy("client_id")
         .agg(F.max("_v").alias("questionnaire_income"))

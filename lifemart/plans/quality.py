@@ -48,16 +48,21 @@ def control_totals_of(name: str, df: DataFrame, money: str | None) -> DataFrame:
         F.countDistinct(first).alias("distinct_keys"),
         F.count(F.when(F.col(first).isNull(), 1)).alias("null_first"),
         (F.sum(money) if money else F.lit(None)).cast("decimal(38,2)").alias("money"),
+        F.lit(None).cast("long").alias("_distinct"),
     )
     # Distinct whole rows: one shuffle on all columns, combined map-side.
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return totals.crossJoin(distinct_rows).select(
+    # Two one-row results folded into one row without a join.
+    both = totals.unionByName(distinct_rows, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("rows", "distinct_keys", "null_first", "money", "_distinct")]
+    )
+    return both.select(
         F.lit(name).alias("table_name"),
         F.col("rows").cast("long"),
         F.col("distinct_keys").cast("long"),
         (F.col("rows") - F.col("_distinct")).cast("long").alias("repeated_rows"),
         F.col("null_first").cast("long"),
-        "money",
+        F.col("money").cast("decimal(38,2)"),
     )
 
 

@@ -1,0 +1,78 @@
+"""Functions whose inputs are not among the source tables, checked on small rows built here.
+
+All rows below are made up for the tests.
+"""
+
+from tables import d, ts
+
+from lifemart.plans.agent_rfm import agent_training
+from lifemart.plans.customer_profile import (
+    customer_income,
+    legacy_portal_activity,
+    merge_backfilled_logins,
+    questionnaire_income,
+)
+from lifemart.plans.customer_value import campaign_response
+
+
+def test_training_counts(spark):
+    results = spark.createDataFrame(
+        [(1, "e1", "exam", "A"), (1, "e2", "exam", "B"), (1, "e9", "exam", "A"), (1, "c1", "course", "P"),
+         (2, "c2", "course", "P"), (3, "e1", "exam", None)],
+        "agent_id long, item_id string, kind string, grade string",
+    )
+    exams = spark.createDataFrame([("e1", "product"), ("e2", "compliance")], "item_id string, category string")
+    courses = spark.createDataFrame([("c1", "product"), ("c2", "compliance")], "item_id string, category string")
+    got = {r.agent_id: (r.exams, r.courses, r.training_total)
+           for r in agent_training(results, exams, courses, excluded=("compliance",)).collect()}
+    assert got == {1: (1, 1, 2)}
+
+
+def test_questionnaire_income_max_and_sum(spark):
+    answers = spark.createDataFrame(
+        [(10, "Q_INCOME", "500"), (10, "Q_CLIENT", "1"), (11, "Q_INCOME", "abc"), (11, "Q_CLIENT", "1"),
+         (12, "Q_INCOME", "300"), (12, "Q_CLIENT", "2")],
+        "application_id long, question_code string, answer string",
+    )
+    questions = spark.createDataFrame([("Q_INCOME", "Q_CLIENT")], "income_question string, client_question string")
+    q = questionnaire_income(answers, questions)
+    assert {r.client_id: r.questionnaire_income for r in q.collect()} == {1: 500, 2: 300}
+    holders = spark.createDataFrame([(1, 800.0), (3, 0.0)], "client_id long, monthly_income double")
+    best = {r.client_id: r.income for r in customer_income(q, holders).collect()}
+    assert best == {1: 800.0, 2: 300.0}
+    total = {r.client_id: r.income for r in customer_income(q, holders, combine="sum").collect()}
+    assert total[1] == 1300.0
+
+
+def test_backfill_keeps_the_later_login(spark):
+    real = spark.createDataFrame(
+        [(1, ts("2001-04-20 10:00:00")), (2, ts("2001-04-01 10:00:00")), (3, None)],
+        "client_id long, last_login_at timestamp_ntz",
+    )
+    backfill = spark.createDataFrame(
+        [(1, ts("2001-04-10 10:00:00")), (2, ts("2001-04-25 10:00:00")), (3, ts("2001-05-02 10:00:00"))],
+        "client_id long, login_at timestamp_ntz",
+    )
+    got = {r.client_id: (r.merged_login_at, r.source) for r in merge_backfilled_logins(real, backfill, "2001-04-30").collect()}
+    assert got[1] == (ts("2001-04-20 10:00:00"), "real")
+    assert got[2] == (ts("2001-04-25 10:00:00"), "backfill")
+    assert got[3] == (None, "real")
+
+
+def test_legacy_account_with_highest_user(spark):
+    accounts = spark.createDataFrame([(1, "a1", " X@Mail.example "), (1, "a2", "y@mail.example")],
+                                     "client_id long, account_id string, email string")
+    users = spark.createDataFrame([(5, "x@mail.example"), (9, "y@mail.example")], "user_id long, email string")
+    logins = spark.createDataFrame([(5, ts("2001-01-01 00:00:00")), (9, ts("2001-02-01 00:00:00")),
+                                    (9, ts("2001-03-01 00:00:00"))], "user_id long, login_at timestamp_ntz")
+    r = legacy_portal_activity(accounts, users, logins).collect()[0]
+    assert (r.account_id, r.user_id, r.last_login_at) == ("a2", 9, ts("2001-03-01 00:00:00"))
+
+
+def test_campaign_response(spark):
+    targets = spark.createDataFrame([(1, "SPRING_PROMO", d("2001-01-01")), (2, "OTHER", d("2001-01-01"))],
+                                    "client_id long, campaign string, target_on date")
+    sales = spark.createDataFrame([(1, d("2001-02-01"), 120.0, 12.0), (1, d("2000-12-01"), 50.0, 5.0)],
+                                  "owner_id long, effective_on date, ape double, nbv double")
+    got = campaign_response(targets, sales, "%PROMO%").collect()
+    assert [(r.client_id, r.targeted, r.campaign_ape, r.campaign_nbv) for r in got] == [(1, 1, 120.0, 12.0)]
