@@ -411,7 +411,7 @@ def agent_attrition_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_ticket_size(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_ticket_size(perf.agent_value_kpis(facts, as_of), perf.agent_volume_kpis(facts, as_of), roster)
+    return perf.agent_ticket_size(perf.value_wide(facts, as_of), perf.volume_wide(facts, as_of), roster)
 
 
 def agent_diversity_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -464,7 +464,7 @@ def cross_sell_leads(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_tier_progress(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_tier_progress(roster, perf.agent_value_kpis(facts, as_of))
+    return perf.agent_tier_progress(roster, perf.value_wide(facts, as_of))
 
 
 def agent_performance_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifemart.operators.staging import stage
+
 FEATURES = ["log_income", "log_ltv", "policies", "log_face", "portal_user", "app_days"]
 
 
@@ -51,6 +53,8 @@ def value_segments(features: DataFrame, k: int = 5, seed: int = 11) -> DataFrame
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30),
         ]
     )
+    # Fitting passes over the features several times: compute them once.
+    features = stage(features)
     model = pipe.fit(features)
     centres = model.stages[-1].clusterCenters()
     out = model.transform(features)

@@ -204,25 +204,29 @@ def _stack_nonempty(wide: DataFrame, horizons, measures, count_measure: str) ->
     return out.where(F.col(count_measure) > 0).drop(count_measure)
 
 
-def agent_value_kpis(facts: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and horizon: issued APE credited and NBV."""
+def value_wide(facts: DataFrame, as_of) -> DataFrame:
+    """Per writer, one row: issued APE, NBV and coverage count for every horizon (``<measure>__<horizon>``)."""
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
     aggs = []
     for h, c in flags.items():
         aggs += [
-            F.sum(F.when(c, F.col("credit"))).alias(col_name("issued_ape", h)),
-            F.sum(F.when(c, F.col("nbv"))).alias(col_name("nbv", h)),
+            F.sum(F.when(c, F.col("credit"))).cast(AMOUNT).alias(col_name("issued_ape", h)),
+            F.sum(F.when(c, F.col("nbv"))).cast(AMOUNT).alias(col_name("nbv", h)),
             F.count(F.when(c, 1)).alias(col_name("_n", h)),
         ]
-    wide = facts.groupBy("writer_id").agg(*aggs)
-    out = _stack_nonempty(wide, ALL_HORIZONS, ["issued_ape", "nbv"], "_n")
-    return out.select(
-        "writer_id", "horizon", F.col("issued_ape").cast(AMOUNT), F.col("nbv").cast(AMOUNT)
-    )
+    return facts.groupBy("writer_id").agg(*aggs)
 
 
-def agent_volume_kpis(facts: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and horizon: distinct owners, insureds and policies issued.
+def agent_value_kpis(facts: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: issued APE credited and NBV."""
+    return _stack_nonempty(value_wide(facts, as_of), ALL_HORIZONS, ["issued_ape", "nbv"], "_n")
+
+
+VOLUME = ("owners", "insureds", "policies")
+
+
+def volume_wide(facts: DataFrame, as_of) -> DataFrame:
+    """Per writer, one row: distinct owners, insureds and policies issued for every horizon.
 
     The three distinct counts share one pass: each coverage is tagged as
     (kind, id) pairs, collapsed to one row per (agent, kind, id) with a flag
@@ -244,18 +248,26 @@ def agent_volume_kpis(facts: DataFrame, as_of) -> DataFrame:
         *[F.max(flag(c)).alias(h) for h, c in flags.items()]
     )
     per_id = per_id.where(F.col("id").isNotNull())
-    measures = ["owners", "insureds", "policies"]
-    wide = per_id.groupBy("writer_id").agg(
-        *[F.sum(F.when(F.col("k") == m, F.col(h))).alias(col_name(m, h)) for h in flags for m in measures]
-    )
-    out = stack_horizons(wide, ["writer_id"], ALL_HORIZONS, measures)
-    return out.where(F.col("policies") > 0).select(
-        "writer_id", "horizon", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures]
+    return per_id.groupBy("writer_id").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("k") == m, F.col(h))), F.lit(0)).cast("long").alias(col_name(m, h))
+            for h in flags
+            for m in VOLUME
+        ]
     )
 
 
-def _policy_quality_counts(current, roster, as_of) -> DataFrame:
-    """Per roster writer: issued, not-taken, rejected and lapsed policy counts per rolling horizon (wide)."""
+def agent_volume_kpis(facts: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: distinct owners, insureds and policies issued."""
+    out = stack_horizons(volume_wide(facts, as_of), ["writer_id"], ALL_HORIZONS, list(VOLUME))
+    return out.where(F.col("policies") > 0)
+
+
+QUALITY = ("issued", "not_taken", "rejected", "lapsed")
+
+
+def quality_wide(current, roster, as_of) -> DataFrame:
+    """Per roster writer with policies: issued, not-taken, rejected, lapsed and all policy counts per rolling horizon."""
     pol = current.where(F.col("effective_on") <= as_date(as_of)).join(_roster_ids(roster), "writer_id", "left_semi")
     flags = {h: c for h, c in calendar_horizon_flags(F.col("effective_on"), as_of).items() if h in ROLLING}
     s = F.col("status")
@@ -271,45 +283,61 @@ def _policy_quality_counts(current, roster, as_of) -> DataFrame:
     )
 
 
+def _with_ratios(wide: DataFrame) -> DataFrame:
+    """Adds ``q_<kind>__<horizon>`` = 1 - kind / issued (1 when nothing was issued) to a quality-wide row."""
+    ratios = [
+        quality_ratio(F.coalesce(F.col(col_name(k, h)), F.lit(0)), F.coalesce(F.col(col_name("issued", h)), F.lit(0)))
+        .alias(col_name(f"q_{k}", h))
+        for h in ROLLING
+        for k in ("not_taken", "rejected", "lapsed")
+    ]
+    return wide.select("*", *ratios)
+
+
 def agent_quality_ratios(current: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per roster agent and rolling horizon: bad-outcome counts and one minus each over issued policies."""
-    wide = _policy_quality_counts(current, roster, as_of)
-    spine = _roster_ids(roster).join(wide, "writer_id", "left")
-    measures = ["issued", "not_taken", "rejected", "lapsed"]
-    out = stack_horizons(spine, ["writer_id"], ROLLING, measures)
-    counts = [F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures]
-    out = out.select("writer_id", "horizon", *counts)
+    spine = _roster_ids(roster).join(quality_wide(current, roster, as_of), "writer_id", "left")
+    measures = list(QUALITY) + ["q_not_taken", "q_rejected", "q_lapsed"]
+    out = stack_horizons(_with_ratios(spine), ["writer_id"], ROLLING, measures)
     return out.select(
-        "*",
-        quality_ratio(F.col("not_taken"), F.col("issued")).alias("q_not_taken"),
-        quality_ratio(F.col("rejected"), F.col("issued")).alias("q_rejected"),
-        quality_ratio(F.col("lapsed"), F.col("issued")).alias("q_lapsed"),
+        "writer_id",
+        "horizon",
+        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in QUALITY],
+        "q_not_taken",
+        "q_rejected",
+        "q_lapsed",
     )
 
 
 def agent_attrition_kpis(current: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writing agent and rolling horizon with any policy: distinct not-taken, rejected and lapsed policies."""
-    wide = _policy_quality_counts(current, roster, as_of)
-    out = _stack_nonempty(wide, ROLLING, ["not_taken", "rejected", "lapsed"], "_n")
+    out = _stack_nonempty(quality_wide(current, roster, as_of), ROLLING, ["not_taken", "rejected", "lapsed"], "_n")
     return out.select("writer_id", "horizon", *[F.col(m).cast("long") for m in ("not_taken", "rejected", "lapsed")])
 
 
-def agent_ticket_size(value_kpis: DataFrame, volume_kpis: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per roster agent and horizon: issued APE per policy and per owner (1 when the count is 0)."""
-    horizons = list(ROLLING) + ["prior_year"]
-    spine = _roster_ids(roster).select("writer_id", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
-    joined = spine.join(value_kpis, ["writer_id", "horizon"], "left").join(volume_kpis, ["writer_id", "horizon"], "left")
-    ape = F.coalesce(F.col("issued_ape").cast("double"), F.lit(0.0))
+TICKET_HORIZONS = ROLLING + ("prior_year",)
 
-    def per(count):
-        c = F.coalesce(F.col(count), F.lit(0))
-        return F.when(c > 0, ape / c).otherwise(F.lit(1.0))
 
-    return joined.select("writer_id", "horizon", per("policies").alias("per_policy"), per("owners").alias("per_owner"))
+def ticket_wide(value: DataFrame, volume: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per roster agent, one row: issued APE per policy and per owner for each ticket horizon (1 when the count is 0)."""
+    joined = _roster_ids(roster).join(value, "writer_id", "left").join(volume, "writer_id", "left")
+    cols = []
+    for h in TICKET_HORIZONS:
+        ape = F.coalesce(F.col(col_name("issued_ape", h)).cast("double"), F.lit(0.0))
+        for out, count in (("per_policy", "policies"), ("per_owner", "owners")):
+            c = F.coalesce(F.col(col_name(count, h)), F.lit(0))
+            cols.append(F.when(c > 0, ape / c).otherwise(F.lit(1.0)).alias(col_name(out, h)))
+    return joined.select("writer_id", *cols)
 
 
-def agent_diversity_kpis(facts: DataFrame, relationships: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and horizon: distinct needs sold, and distinct inferred relationships (rolling only)."""
+def agent_ticket_size(value_w: DataFrame, volume_w: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per roster agent and horizon: issued APE per policy and per owner (1 when the count is 0)."""
+    wide = ticket_wide(value_w, volume_w, roster)
+    return stack_horizons(wide, ["writer_id"], TICKET_HORIZONS, ["per_policy", "per_owner"])
+
+
+def diversity_wide(facts: DataFrame, relationships: DataFrame, as_of) -> DataFrame:
+    """Per writer, one row: distinct needs (all horizons) and inferred relationships (rolling horizons)."""
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
     rows = facts.join(relationships.select("policy_id", "coverage_no", "inferred"), ["policy_id", "coverage_no"], "left")
     tagged = rows.select(
@@ -327,43 +355,44 @@ def agent_diversity_kpis(facts: DataFrame, relationships: DataFrame, as_of) -> D
         *[F.max(flag(c)).alias(h) for h, c in flags.items()]
     )
     per_val = per_val.where(F.col("v").isNotNull())
-    wide = per_val.groupBy("writer_id").agg(
-        *[
-            F.sum(F.when(F.col("k") == m, F.col(h))).alias(col_name(m, h))
-            for h in flags
-            for m in ("needs", "relationships", "_n")
-        ]
-    )
-    out = _stack_nonempty(wide, ALL_HORIZONS, ["needs", "relationships"], "_n")
-    return out.select(
-        "writer_id",
-        "horizon",
-        F.coalesce(F.col("needs"), F.lit(0)).cast("long").alias("needs"),
-        F.when(F.col("horizon").isin(list(ROLLING)), F.coalesce(F.col("relationships"), F.lit(0)))
-        .cast("long")
-        .alias("relationships"),
-    )
+    cols = []
+    for h in flags:
+        cols.append(F.coalesce(F.sum(F.when(F.col("k") == "needs", F.col(h))), F.lit(0)).cast("long").alias(col_name("needs", h)))
+        rel = F.coalesce(F.sum(F.when(F.col("k") == "relationships", F.col(h))), F.lit(0)).cast("long")
+        cols.append((rel if h in ROLLING else F.lit(None).cast("long")).alias(col_name("relationships", h)))
+        cols.append(F.sum(F.when(F.col("k") == "_n", F.col(h))).alias(col_name("_n", h)))
+    return per_val.groupBy("writer_id").agg(*cols)
 
 
-def agent_rider_repeat_kpis(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and horizon: rider APE, repeat-sale APE and repeat-sale NBV credited (0 when missing)."""
+def agent_diversity_kpis(facts: DataFrame, relationships: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: distinct needs sold, and distinct inferred relationships (rolling only)."""
+    return _stack_nonempty(diversity_wide(facts, relationships, as_of), ALL_HORIZONS, ["needs", "relationships"], "_n")
+
+
+RIDER_REPEAT = ("rider_ape", "repeat_ape", "repeat_nbv")
+
+
+def rider_repeat_wide(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
+    """Per writer, one row: rider APE, repeat-sale APE and repeat-sale NBV for every horizon (0 when missing)."""
     rows = facts.join(repeats.where(F.col("is_repeat") == 1).select("policy_id", F.lit(True).alias("_rep")), "policy_id", "left")
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
     rider = F.col("kind") == "R"
     rep = F.coalesce(F.col("_rep"), F.lit(False))
+    zero = F.lit(0).cast(AMOUNT)
     aggs = []
     for h, c in flags.items():
         aggs += [
-            F.sum(F.when(c & rider, F.col("credit"))).alias(col_name("rider_ape", h)),
-            F.sum(F.when(c & rep, F.col("credit"))).alias(col_name("repeat_ape", h)),
-            F.sum(F.when(c & rep, F.col("nbv"))).alias(col_name("repeat_nbv", h)),
+            F.coalesce(F.sum(F.when(c & rider, F.col("credit"))).cast(AMOUNT), zero).alias(col_name("rider_ape", h)),
+            F.coalesce(F.sum(F.when(c & rep, F.col("credit"))).cast(AMOUNT), zero).alias(col_name("repeat_ape", h)),
+            F.coalesce(F.sum(F.when(c & rep, F.col("nbv"))).cast(AMOUNT), zero).alias(col_name("repeat_nbv", h)),
             F.count(F.when(c, 1)).alias(col_name("_n", h)),
         ]
-    wide = rows.groupBy("writer_id").agg(*aggs)
-    measures = ["rider_ape", "repeat_ape", "repeat_nbv"]
-    out = _stack_nonempty(wide, ALL_HORIZONS, measures, "_n")
-    zero = F.lit(0).cast(AMOUNT)
-    return out.select("writer_id", "horizon", *[F.coalesce(F.col(m).cast(AMOUNT), zero).alias(m) for m in measures])
+    return rows.groupBy("writer_id").agg(*aggs)
+
+
+def agent_rider_repeat_kpis(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: rider APE, repeat-sale APE and repeat-sale NBV credited (0 when missing)."""
+    return _stack_nonempty(rider_repeat_wide(facts, repeats, as_of), ALL_HORIZONS, list(RIDER_REPEAT), "_n")
 
 
 def agent_persistency(current: DataFrame, roster: DataFrame, as_of) -> DataFrame:
@@ -500,8 +529,12 @@ def cross_sell_leads(scores: DataFrame, current: DataFrame, recommendations: Dat
     return top3.groupBy("agent_id").agg(ordered_list(F.col("_r3"), F.col("owner_id")).alias("owners"))
 
 
-def agent_tier_progress(roster: DataFrame, value_kpis: DataFrame) -> DataFrame:
-    """Per roster agent: rank by last month's APE, next tier on the award ladder, its target and the gap to it."""
+def agent_tier_progress(roster: DataFrame, value_w: DataFrame) -> DataFrame:
+    """Per roster agent: rank by last month's APE, next tier on the award ladder, its target and the gap to it.
+
+    ``value_w`` is the one-row-per-writer value table (``issued_ape__m1``,
+    ``issued_ape__ytd``).
+    """
     ladder = [t for t, _ in config.TIER_LADDER]
     nxt = {"Unranked": ladder[0]}
     nxt.update({t: ladder[min(i + 1, len(ladder) - 1)] for i, t in enumerate(ladder)})
@@ -510,13 +543,14 @@ def agent_tier_progress(roster: DataFrame, value_kpis: DataFrame) -> DataFrame:
     target = F.try_element_at(
         F.create_map(*[F.lit(x) for kv in targets.items() for x in kv]), next_tier
     ).cast("decimal(18,2)")
-    kpi = value_kpis.groupBy("writer_id").agg(
-        F.max(F.when(F.col("horizon") == "m1", F.col("issued_ape"))).alias("_m1"),
-        F.max(F.when(F.col("horizon") == "ytd", F.col("issued_ape"))).alias("_ytd"),
+    kpi = value_w.select(
+        F.col("writer_id").alias("agent_id"),
+        F.col(col_name("issued_ape", "m1")).alias("_m1"),
+        F.col(col_name("issued_ape", "ytd")).alias("_ytd"),
+    )
+    base = roster.select("agent_id", "tier").join(kpi, "agent_id", "left").withColumn(
+        "_m1", F.coalesce(F.col("_m1"), F.lit(0).cast(AMOUNT))
     )
-    base = roster.select("agent_id", "tier").join(
-        kpi.withColumnRenamed("writer_id", "agent_id"), "agent_id", "left"
-    ).withColumn("_m1", F.coalesce(F.col("_m1"), F.lit(0).cast(AMOUNT)))
     ranked = average_rank_desc(base, "_m1", "rank")
     gap = F.greatest(F.col("target") - F.coalesce(F.col("_ytd"), F.lit(0).cast(AMOUNT)), F.lit(0).cast(AMOUNT))
     return ranked.withColumn("next_tier", next_tier).withColumn("target", target).select(
@@ -524,9 +558,10 @@ def agent_tier_progress(roster: DataFrame, value_kpis: DataFrame) -> DataFrame:
     )
 
 
-def _wide_horizons(df: DataFrame, key: str, measures, horizons) -> DataFrame:
-    return df.groupBy(key).agg(
-        *[F.max(F.when(F.col("horizon") == h, F.col(m))).alias(f"{m}_{h}") for h in horizons for m in measures]
+def _flatten(wide: DataFrame, key: str, measures, horizons) -> DataFrame:
+    """Keep ``<measure>__<horizon>`` columns of a one-row-per-key table, renamed ``<measure>_<horizon>``."""
+    return wide.select(
+        F.col(key).alias("agent_id"), *[F.col(col_name(m, h)).alias(f"{m}_{h}") for h in horizons for m in measures]
     )
 
 
@@ -543,29 +578,32 @@ def agent_performance(
 ) -> DataFrame:
     """Month-end agent scorecard: one row per roster agent with KPIs, persistency, claims, lists and tier gap.
 
-    Agents without issued sales keep NULL KPIs.
+    Each KPI block is one aggregate per writer kept in its wide form, so the
+    scorecard is a chain of one-to-one joins on the agent. Agents without
+    issued sales keep NULL KPIs.
     """
     roster = agent_roster(agents, as_of)
     facts = stage(performance_facts(current, coverages, plans, history, roster, as_of))
-    value = agent_value_kpis(facts, as_of)
-    volume = agent_volume_kpis(facts, as_of)
+    value = value_wide(facts, as_of)
+    volume = volume_wide(facts, as_of)
     rels = policy_relationship_detail(current, coverages, holders)
+    quality = _with_ratios(quality_wide(current, roster, as_of))
     blocks = [
-        _wide_horizons(value, "writer_id", ["issued_ape", "nbv"], ALL_HORIZONS),
-        _wide_horizons(volume, "writer_id", ["owners", "insureds", "policies"], ALL_HORIZONS),
-        _wide_horizons(agent_quality_ratios(current, roster, as_of), "writer_id", ["q_not_taken", "q_rejected", "q_lapsed"], ROLLING),
-        _wide_horizons(agent_ticket_size(value, volume, roster), "writer_id", ["per_policy", "per_owner"], list(ROLLING) + ["prior_year"]),
-        _wide_horizons(agent_diversity_kpis(facts, rels, as_of), "writer_id", ["needs", "relationships"], ALL_HORIZONS),
-        _wide_horizons(agent_rider_repeat_kpis(facts, repeat_sales(current), as_of), "writer_id", ["rider_ape", "repeat_ape", "repeat_nbv"], ALL_HORIZONS),
-        agent_persistency(current, roster, as_of),
-        agent_claim_kpis(claims, current, roster, as_of),
-        lapse_watchlist(scores, current, roster, as_of).withColumnRenamed("policies", "watch_policies"),
+        _flatten(value, "writer_id", ["issued_ape", "nbv"], ALL_HORIZONS),
+        _flatten(volume, "writer_id", list(VOLUME), ALL_HORIZONS),
+        _flatten(quality, "writer_id", ["q_not_taken", "q_rejected", "q_lapsed"], ROLLING),
+        _flatten(ticket_wide(value, volume, roster), "writer_id", ["per_policy", "per_owner"], TICKET_HORIZONS),
+        _flatten(diversity_wide(facts, rels, as_of), "writer_id", ["needs", "relationships"], ALL_HORIZONS),
+        _flatten(rider_repeat_wide(facts, repeat_sales(current), as_of), "writer_id", list(RIDER_REPEAT), ALL_HORIZONS),
+        agent_persistency(current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
+        agent_claim_kpis(claims, current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
+        lapse_watchlist(scores, current, roster, as_of)
+        .withColumnRenamed("writer_id", "agent_id")
+        .withColumnRenamed("policies", "watch_policies"),
     ]
-    blocks = [b.withColumnRenamed("writer_id", "agent_id") for b in blocks]
     recs = product_recommendations(scores, as_of)
     blocks.append(cross_sell_leads(scores, current, recs, as_of).withColumnRenamed("owners", "lead_owners"))
     blocks.append(agent_tier_progress(roster, value))
     blocks.append(agent_workshops(agents))
     out = attach_features(roster, blocks, "agent_id")
     return out.select(as_date(as_of).alias("image_date"), "*")
-

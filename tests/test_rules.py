@@ -186,7 +186,7 @@ def test_product_recommendation_example(spark):
 
 def test_tier_gap(spark):
     roster = spark.createDataFrame([(7, "Gold")], "agent_id long, tier string")
-    kpis = spark.createDataFrame([(7, "ytd", m(450000))], "writer_id long, horizon string, issued_ape decimal(38,6)")
+    kpis = spark.createDataFrame([(7, None, m(450000))], "writer_id long, issued_ape__m1 decimal(38,6), issued_ape__ytd decimal(38,6)")
     r = perf.agent_tier_progress(roster, kpis).collect()[0]
     assert r.next_tier == "Platinum" and float(r.gap) == 150000.0
 
