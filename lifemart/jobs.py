@@ -245,11 +245,11 @@ def orphan_status(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def inactive_owners(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return val.inactive_owners(_current(_open(spark, root)), as_of)
+    return val.inactive_owners(val.owner_rollup(_current(_open(spark, root)), as_of))
 
 
 def owner_exposure(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return val.owner_exposure(_current(_open(spark, root)), as_of)
+    return val.owner_exposure(val.owner_rollup(_current(_open(spark, root)), as_of))
 
 
 def best_propensity(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -286,7 +286,7 @@ def risk_adjusted_ltv(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def vip_segment(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return val.vip_segment(_current(_open(spark, root)), as_of)
+    return val.vip_segment(val.owner_rollup(_current(_open(spark, root)), as_of))
 
 
 def adjusted_income(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -316,7 +316,7 @@ def protection_gap(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     cur = _current(t)
     income = val.adjusted_income(t.policy_holders, cur, as_of)
-    return val.protection_gap(val.in_force_policies(cur, as_of), income, t.policy_roles)
+    return val.protection_gap(val.owner_rollup(cur, as_of), income, t.policy_roles)
 
 
 def customer_holdings(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -330,7 +330,7 @@ def customer_recency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
     app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
-    return val.customer_recency(_current(t), portal, app, as_of)
+    return val.customer_recency(val.owner_rollup(_current(t), as_of), portal, app, as_of)
 
 
 def customer_value_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

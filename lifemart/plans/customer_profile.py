@@ -7,7 +7,7 @@ out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifemart import config
@@ -59,32 +59,68 @@ def customer_address(holders: DataFrame, roles: DataFrame, provinces: DataFrame)
     )
 
 
-def last_terminated_policy(current: DataFrame, as_of) -> DataFrame:
-    """Per owner, the ended policy with the latest end date (ties: smallest policy id)."""
+def _ended(as_of) -> Column:
     a = as_date(as_of)
-    ended = current.where(
+    return (
         F.col("status").isin(list(config.PROFILE_ENDED))
         & F.col("ended_on").isNotNull()
         & (F.col("ended_on") <= a)
-        & (F.col("effective_on") <= a)
     )
-    best = best_row_per_key(ended, "owner_id", [F.col("ended_on").desc(), F.col("policy_id").asc()])
-    return best.select("owner_id", "policy_id", "status", "ended_on", "channel_code")
+
+
+def owner_policy_picks(current: DataFrame, as_of) -> DataFrame:
+    """Per owner, in one aggregate: the first policy, the latest policy and the last ended policy.
+
+    Each pick is the min or max of a struct that leads with the sort key and
+    breaks ties on the policy id (negated where the smallest id must win), so
+    the three picks cost one map-side-combined shuffle by owner; an owner
+    with a million policies ships one partial row per task.
+    """
+    live = current.where(F.col("effective_on") <= as_date(as_of))
+    neg_id = -F.col("policy_id")
+    return live.groupBy("owner_id").agg(
+        F.min(F.struct("effective_on", "policy_id", "plan_id", "channel_code")).alias("_first"),
+        F.max(F.struct("effective_on", neg_id.alias("neg_id"), "policy_id", "status", "plan_id", "channel_code")).alias(
+            "_latest"
+        ),
+        F.max(
+            F.when(_ended(as_of), F.struct("ended_on", neg_id.alias("neg_id"), "policy_id", "status", "channel_code"))
+        ).alias("_ended"),
+    )
+
+
+def last_terminated_policy(current: DataFrame, as_of) -> DataFrame:
+    """Per owner, the ended policy with the latest end date (ties: smallest policy id)."""
+    picks = owner_policy_picks(current, as_of).where(F.col("_ended").isNotNull())
+    return picks.select(
+        "owner_id",
+        F.col("_ended.policy_id").alias("policy_id"),
+        F.col("_ended.status").alias("status"),
+        F.col("_ended.ended_on").alias("ended_on"),
+        F.col("_ended.channel_code").alias("channel_code"),
+    )
 
 
 def latest_policy(current: DataFrame, as_of) -> DataFrame:
     """Per owner, the policy with the latest effective date, of any status (ties: smallest policy id)."""
-    live = current.where(F.col("effective_on") <= as_date(as_of))
-    best = best_row_per_key(live, "owner_id", [F.col("effective_on").desc(), F.col("policy_id").asc()])
-    return best.select("owner_id", "policy_id", "status", "effective_on", "plan_id", "channel_code")
+    return owner_policy_picks(current, as_of).select(
+        "owner_id",
+        F.col("_latest.policy_id").alias("policy_id"),
+        F.col("_latest.status").alias("status"),
+        F.col("_latest.effective_on").alias("effective_on"),
+        F.col("_latest.plan_id").alias("plan_id"),
+        F.col("_latest.channel_code").alias("channel_code"),
+    )
 
 
 def first_policy(current: DataFrame, as_of) -> DataFrame:
     """Per owner, the earliest policy and the channel that acquired the customer."""
-    live = current.where(F.col("effective_on") <= as_date(as_of))
-    best = best_row_per_key(live, "owner_id", [F.col("effective_on").asc(), F.col("policy_id").asc()])
-    return best.select(
-        "owner_id", "policy_id", "effective_on", "plan_id", F.col("channel_code").alias("acquisition_channel")
+    return owner_policy_picks(current, as_of).select(
+        "owner_id",
+        F.col("_first.policy_id").alias("policy_id"),
+        F.col("_first.effective_on").alias("effective_on"),
+        F.col("_first.plan_id").alias("plan_id"),
+        F.col("_first.channel_code").alias("acquisition_channel"),
     )
 
 
@@ -216,25 +252,19 @@ def customer_profile(
     )
     life = customer_lifecycle(holders, summary, as_of)
     address = customer_address(holders, roles, provinces).drop("address")
-    first = first_policy(current, as_of).select(
-        F.col("owner_id").alias("client_id"),
-        F.col("policy_id").alias("first_policy_id"),
-        F.col("effective_on").alias("first_policy_on"),
-        "acquisition_channel",
-    )
-    latest = latest_policy(current, as_of).select(
-        F.col("owner_id").alias("client_id"),
-        F.col("policy_id").alias("latest_policy_id"),
-        F.col("status").alias("latest_policy_status"),
-        F.col("effective_on").alias("latest_policy_on"),
-        F.col("channel_code").alias("latest_policy_channel"),
-    )
-    ended = last_terminated_policy(current, as_of).select(
+    picks = owner_policy_picks(current, as_of).select(
         F.col("owner_id").alias("client_id"),
-        F.col("policy_id").alias("last_ended_policy_id"),
-        F.col("status").alias("last_ended_status"),
-        F.col("ended_on").alias("last_ended_on"),
-        F.col("channel_code").alias("last_ended_channel"),
+        F.col("_first.policy_id").alias("first_policy_id"),
+        F.col("_first.effective_on").alias("first_policy_on"),
+        F.col("_first.channel_code").alias("acquisition_channel"),
+        F.col("_latest.policy_id").alias("latest_policy_id"),
+        F.col("_latest.status").alias("latest_policy_status"),
+        F.col("_latest.effective_on").alias("latest_policy_on"),
+        F.col("_latest.channel_code").alias("latest_policy_channel"),
+        F.col("_ended.policy_id").alias("last_ended_policy_id"),
+        F.col("_ended.status").alias("last_ended_status"),
+        F.col("_ended.ended_on").alias("last_ended_on"),
+        F.col("_ended.channel_code").alias("last_ended_channel"),
     )
     deps = dependant_count(roles).withColumnRenamed("owner_id", "client_id")
     portal = portal_activity(holders, hits, as_of).select(
@@ -247,7 +277,7 @@ def customer_profile(
     )
     profile = attach_features(
         spine,
-        [life, address, first, latest, ended, deps, portal, app],
+        [life, address, picks, deps, portal, app],
         "client_id",
     )
     return profile.select(

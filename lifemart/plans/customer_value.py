@@ -184,31 +184,45 @@ def orphan_status(current: DataFrame, agents: DataFrame, as_of) -> DataFrame:
     return rows.join(owners, "owner_id").select("policy_id", "owner_id", "orphan_status", "owner_unassigned")
 
 
-def inactive_owners(current: DataFrame, as_of) -> DataFrame:
-    """Owners with no policy in force at ``as_of``, with their last termination date and policy count."""
-    a = as_date(as_of)
-    pol = current.where(F.col("effective_on") <= a)
-    agg = pol.groupBy("owner_id").agg(
-        F.max(flag(in_codes(F.col("status"), config.IN_FORCE))).alias("_any"),
-        F.max(F.when(F.col("ended_on") <= a, F.col("ended_on"))).alias("last_ended"),
-        F.count(F.lit(1)).cast("long").alias("policies"),
-    )
-    return agg.where(F.col("_any") == 0).select("owner_id", "last_ended", "policies")
-
+def owner_rollup(current: DataFrame, as_of) -> DataFrame:
+    """Per owner, one aggregate over its current policies effective by ``as_of``.
 
-def owner_exposure(current: DataFrame, as_of) -> DataFrame:
-    """Per owner: next policy expiry on or after ``as_of`` and the largest face amount."""
+    Holds everything the owner-level blocks need (policy count, in-force
+    flag, in-force APE and face amount, ten-year policies, next expiry,
+    largest face amount, last end and last purchase), so the value table
+    shuffles the policy table by owner once instead of once per block.
+    """
     a = as_date(as_of)
+    live = in_codes(F.col("status"), config.IN_FORCE)
     return (
         current.where(F.col("effective_on") <= a)
         .groupBy("owner_id")
         .agg(
+            F.count(F.lit(1)).cast("long").alias("policies"),
+            F.max(flag(live)).alias("any_in_force"),
+            F.sum(F.when(live, F.col("ape"))).alias("in_force_ape"),
+            F.sum(F.when(live, F.col("face_amount"))).alias("in_force_face"),
+            F.count(F.when(live & (F.col("effective_on") <= F.add_months(a, -120)), 1)).cast("long").alias(
+                "long_policies"
+            ),
             F.min(F.when(F.col("expiry_on") >= a, F.col("expiry_on"))).alias("next_expiry"),
             F.max("face_amount").alias("max_face"),
+            F.max(F.when(F.col("ended_on") <= a, F.col("ended_on"))).alias("last_ended"),
+            F.max("effective_on").alias("last_bought"),
         )
     )
 
 
+def inactive_owners(rollup: DataFrame) -> DataFrame:
+    """Owners with no policy in force at the reporting date, with their last termination date and policy count."""
+    return rollup.where(F.col("any_in_force") == 0).select("owner_id", "last_ended", "policies")
+
+
+def owner_exposure(rollup: DataFrame) -> DataFrame:
+    """Per owner: next policy expiry on or after the reporting date and the largest face amount."""
+    return rollup.select("owner_id", "next_expiry", "max_face")
+
+
 def best_propensity(scores: DataFrame, as_of) -> DataFrame:
     """Per client: the best (lowest) product decile across the purchase-propensity models."""
     a = as_date(as_of)
@@ -351,14 +365,10 @@ def risk_adjusted_ltv(ltv: DataFrame, claims: DataFrame, scores: DataFrame, as_o
     )
 
 
-def vip_segment(current: DataFrame, as_of) -> DataFrame:
-    """Per owner: VIP tier by total APE in reporting currency; silver also needs a policy in force ten years."""
-    pol = in_force_policies(current, as_of)
-    agg = pol.groupBy("owner_id").agg(
-        (F.sum("ape").cast("double") / FX).alias("total_ape"),
-        F.countDistinct(F.when(F.col("effective_on") <= F.add_months(as_date(as_of), -120), F.col("policy_id")))
-        .cast("long")
-        .alias("long_policies"),
+def vip_segment(rollup: DataFrame) -> DataFrame:
+    """Per in-force owner: VIP tier by total APE in reporting currency; silver also needs a policy in force ten years."""
+    agg = rollup.where(F.col("any_in_force") == 1).select(
+        "owner_id", (F.col("in_force_ape").cast("double") / FX).alias("total_ape"), "long_policies"
     )
     t = F.col("total_ape")
     tier = (
@@ -456,10 +466,12 @@ def value_deciles(owners: DataFrame, income: DataFrame, value: DataFrame) -> Dat
     )
 
 
-def protection_gap(owners_in_force: DataFrame, income: DataFrame, roles: DataFrame) -> DataFrame:
+def protection_gap(rollup: DataFrame, income: DataFrame, roles: DataFrame) -> DataFrame:
     """Per in-force owner: ten years of income less face amount held, and the remaining premium wallet."""
-    agg = owners_in_force.groupBy("owner_id").agg(
-        F.sum("face_amount").cast("double").alias("_face"), (F.sum("ape").cast("double") / FX).alias("_ape")
+    agg = rollup.where(F.col("any_in_force") == 1).select(
+        "owner_id",
+        F.col("in_force_face").cast("double").alias("_face"),
+        (F.col("in_force_ape").cast("double") / FX).alias("_ape"),
     )
     m = F.col("income_capped")
     joined = (
@@ -528,14 +540,14 @@ def customer_holdings(nbv_detail: DataFrame, current: DataFrame, agents: DataFra
     )
 
 
-def customer_recency(current: DataFrame, portal: DataFrame, app: DataFrame, as_of) -> DataFrame:
+def customer_recency(rollup: DataFrame, portal: DataFrame, app: DataFrame, as_of) -> DataFrame:
     """Per owner: 30-day months since purchase and termination and to maturity, banded; portal and app recency in days."""
     a = as_date(as_of)
-    pol = current.where(F.col("effective_on") <= a)
-    agg = pol.groupBy("owner_id").agg(
-        F.max("effective_on").alias("_bought"),
-        F.max(F.when(F.col("ended_on") <= a, F.col("ended_on"))).alias("_ended"),
-        F.min(F.when(F.col("expiry_on") >= a, F.col("expiry_on"))).alias("_matures"),
+    agg = rollup.select(
+        "owner_id",
+        F.col("last_bought").alias("_bought"),
+        F.col("last_ended").alias("_ended"),
+        F.col("next_expiry").alias("_matures"),
     )
     since_buy = F.floor(F.datediff(a, F.col("_bought")) / F.lit(30))
     since_end = F.floor(F.datediff(a, F.col("_ended")) / F.lit(30))
@@ -637,8 +649,9 @@ def customer_value(
           ("early_over_30", "early_1_30", "on_time", "late_1_30", "late_over_30", "none")],
     )
     paid = annual_payments(payments, as_of).withColumnRenamed("client_id", "owner_id")
-    vip = vip_segment(current, as_of).select("owner_id", "total_ape", "tier")
-    gap = protection_gap(live, income, roles)
+    rollup = owner_rollup(current, as_of)
+    vip = vip_segment(rollup).select("owner_id", "total_ape", "tier")
+    gap = protection_gap(rollup, income, roles)
     propensity = best_propensity(scores, as_of).withColumnRenamed("client_id", "owner_id")
     spine = pure_agency_owners(current, agents, as_of).join(owners, "owner_id", "left_semi")
     blocks = [
@@ -654,8 +667,8 @@ def customer_value(
         owner_is_agent(current, holders, agents),
         family_flags(current, coverages, as_of).drop("any_family"),
         first_two_products(current, as_of),
-        owner_exposure(current, as_of),
-        customer_recency(current, portal, app, as_of),
+        owner_exposure(rollup),
+        customer_recency(rollup, portal, app, as_of),
     ]
     out = attach_features(spine, blocks, "owner_id")
     return out.select(a.alias("image_date"), "*")

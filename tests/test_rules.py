@@ -121,7 +121,7 @@ def test_vip_thresholds(spark):
     amounts = {1: 12961.76, 2: 6480.88, 3: 2808.38, 4: 864.12, 5: 864.12}
     rows = [policy(policy_id=o, owner_id=o, ape=m(round(v * fx, 2)), effective_on=d("2000-01-01")) for o, v in amounts.items()]
     rows[3]["effective_on"] = d("1990-01-01")
-    got = {r.owner_id: r.tier for r in val.vip_segment(table(spark, "policies", rows), AS_OF).collect()}
+    got = {r.owner_id: r.tier for r in val.vip_segment(val.owner_rollup(table(spark, "policies", rows), AS_OF)).collect()}
     assert got[1] == "elite" and got[2] == "platinum" and got[3] == "gold"
     assert got[4] == "silver" and got[5] == "other"
 
