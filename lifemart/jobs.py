@@ -323,7 +323,7 @@ def customer_holdings(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     cur = _current(t)
     detail = val.coverage_nbv_detail(cur, t.coverages, t.agents, t.plans, t.margin_history, as_of)
-    return val.customer_holdings(detail, cur, t.agents, as_of)
+    return val.customer_holdings(detail, cur, t.agents, val.owner_rollup(cur, as_of), as_of)
 
 
 def customer_recency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -405,8 +405,9 @@ def agent_persistency(current: DataFrame, roster: DataFrame, as_of) -> DataFrame
     ).join(_roster_ids(roster), "writer_id", "left_semi")
     lapsed = (F.col("status") == "B") & (F.col("ended_on") <= a)
     months = F.months_between(F.col("ended_on"), F.col("issued_on"), False)
-    aggs = [F.countDistinct("policy_id").alias("issued")]
-    aggs += [F.countDistinct(F.when(lapsed & (months < n), F.col("policy_id"))).alias(f"_l{n}") for n in (14, 20, 26)]
+    # One row per policy in the current table, so plain counts are distinct counts.
+    aggs = [F.count(F.lit(1)).alias("issued")]
+    aggs += [F.count(F.when(lapsed & (months < n), 1)).alias(f"_l{n}") for n in (14, 20, 26)]
     agg = pol.groupBy("writer_id").agg(*aggs)
     return agg.select(
         "writer_id",

@@ -24,6 +24,9 @@ from lifemart.sources.schemas import MARGIN_COLUMNS
 from lifemart.sources.snapshots import latest_scores
 
 FX = config.FX_RATE
+# Policy type codes, and the ones that give protection cover (term, endowment, whole life).
+POLICY_TYPES = ("T0", "T1", "T2", "T3", "T4", "T5")
+PROTECTION_TYPES = ("T0", "T1", "T3")
 
 
 def in_force_policies(current: DataFrame, as_of, codes=config.IN_FORCE) -> DataFrame:
@@ -202,6 +205,9 @@ def owner_rollup(current: DataFrame, as_of) -> DataFrame:
             F.max(flag(live)).alias("any_in_force"),
             F.sum(F.when(live, F.col("ape"))).alias("in_force_ape"),
             F.sum(F.when(live, F.col("face_amount"))).alias("in_force_face"),
+            F.sum(F.when(live & F.col("policy_type").isin(list(PROTECTION_TYPES)), F.col("face_amount"))).alias(
+                "in_force_protection_face"
+            ),
             F.count(F.when(live & (F.col("effective_on") <= F.add_months(a, -120)), 1)).cast("long").alias(
                 "long_policies"
             ),
@@ -487,19 +493,28 @@ def protection_gap(rollup: DataFrame, income: DataFrame, roles: DataFrame) -> Da
     )
 
 
-POLICY_TYPES = ("T0", "T1", "T2", "T3", "T4", "T5")
-
-
-def customer_holdings(nbv_detail: DataFrame, current: DataFrame, agents: DataFrame, as_of) -> DataFrame:
+def customer_holdings(nbv_detail: DataFrame, current: DataFrame, agents: DataFrame, rollup: DataFrame, as_of) -> DataFrame:
     """Per owner: tenure, policy counts by type and status, face amounts, payment methods and multi-policy flags.
 
-    Payment-method counts are per coverage row, as in the source report.
+    Payment-method counts and the mean servicing-agent tenure are per
+    coverage row, as in the source report; policy counts are taken after
+    reducing the coverages to one row per policy, so no distinct-count
+    expansion is needed.
     """
     a = as_date(as_of)
-    pol = current.select("policy_id", "status", "policy_type", "pay_method", "face_amount", "term_years", "ended_on")
+    pol = current.select("policy_id", "status", "policy_type", "pay_method")
     rows = nbv_detail.select("policy_id", "owner_id", "servicer_id", "effective_on").join(pol, "policy_id")
     tenure = agents.select(F.col("agent_id").alias("servicer_id"), F.col("joined_on").alias("_agent_joined"))
-    rows = rows.join(tenure, "servicer_id", "left")
+    per_coverage = (
+        rows.join(tenure, "servicer_id", "left")
+        .groupBy("owner_id")
+        .agg(
+            F.min("effective_on").alias("_first"),
+            F.count(F.when(F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_cash_rows"),
+            F.count(F.when(~F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_other_rows"),
+            F.avg(F.datediff(a, F.col("_agent_joined")) / F.lit(365.25)).alias("mean_agent_tenure_years"),
+        )
+    )
     s = F.col("status")
     status_groups = {
         "in_force": config.IN_FORCE,
@@ -510,32 +525,28 @@ def customer_holdings(nbv_detail: DataFrame, current: DataFrame, agents: DataFra
         "other_paid": ("4", "9"),
         "not_taken": ("A",),
     }
-    pid = F.col("policy_id")
-    aggs = [
-        F.min("effective_on").alias("_first"),
-        F.countDistinct(pid).cast("long").alias("policies"),
-        *[F.countDistinct(F.when(F.col("policy_type") == t, pid)).cast("long").alias(f"type_{t.lower()}") for t in POLICY_TYPES],
-        *[F.countDistinct(F.when(s.isin(list(c)), pid)).cast("long").alias(f"status_{n}") for n, c in status_groups.items()],
-        F.count(F.when(F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_cash_rows"),
-        F.count(F.when(~F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_other_rows"),
-        F.avg(F.datediff(a, F.col("_agent_joined")) / F.lit(365.25)).alias("mean_agent_tenure_years"),
-        F.countDistinct("servicer_id").cast("long").alias("servicing_agents"),
-    ]
-    agg = rows.groupBy("owner_id").agg(*aggs)
-    face = (
-        current.where(in_codes(s, config.IN_FORCE) & (F.col("effective_on") <= a))
+    per_policy = (
+        rows.select("owner_id", "policy_id", "status", "policy_type", "servicer_id")
+        .dropDuplicates(["owner_id", "policy_id"])
         .groupBy("owner_id")
         .agg(
-            F.sum(F.when(F.col("policy_type").isin("T0", "T1", "T3"), F.col("face_amount"))).alias("protection_face"),
-            F.sum("face_amount").alias("total_face"),
+            F.count(F.lit(1)).cast("long").alias("policies"),
+            *[F.count(F.when(F.col("policy_type") == t, 1)).cast("long").alias(f"type_{t.lower()}") for t in POLICY_TYPES],
+            *[F.count(F.when(s.isin(list(c)), 1)).cast("long").alias(f"status_{n}") for n, c in status_groups.items()],
+            F.countDistinct("servicer_id").cast("long").alias("servicing_agents"),
         )
     )
-    return agg.join(face, "owner_id", "left").select(
+    face = rollup.select("owner_id", "in_force_protection_face", "in_force_face")
+    out = per_coverage.join(per_policy, "owner_id").join(face, "owner_id", "left")
+    return out.select(
         "owner_id",
         whole_years_365(a, F.col("_first")).alias("tenure_years"),
-        *[c for c in agg.columns if c not in ("owner_id", "_first")],
-        "protection_face",
-        "total_face",
+        *[c for c in per_policy.columns if c != "owner_id"],
+        "pay_cash_rows",
+        "pay_other_rows",
+        "mean_agent_tenure_years",
+        F.col("in_force_protection_face").alias("protection_face"),
+        F.col("in_force_face").alias("total_face"),
         flag(F.col("policies") > 1).alias("multi_policy"),
     )
 
@@ -655,7 +666,7 @@ def customer_value(
     propensity = best_propensity(scores, as_of).withColumnRenamed("client_id", "owner_id")
     spine = pure_agency_owners(current, agents, as_of).join(owners, "owner_id", "left_semi")
     blocks = [
-        customer_holdings(detail, current, agents, as_of),
+        customer_holdings(detail, current, agents, rollup, as_of),
         owner_ltv,
         vip,
         deciles,
