@@ -33,5 +33,47 @@ def role_columns(dim: DataFrame, key: str, prefix: str, columns) -> DataFrame:
     return dim.select(F.col(key).alias(f"{prefix}_{key}" if prefix else key), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
 
 
-def null_safe_eq(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def decode_lookup(df: DataFrame, codes: DataFrame, domain: str, key: Column, out: str) -> DataFrame:
+    """Left-join a description from one domain of a generic (domain, code, description) code table.
+
+    The code table is filtered to the domain first; it is a small reference
+    table, so it is broadcast. ``key`` may be any expression over ``df``.
+    """
+    dim = codes.where(F.col("domain") == domain).select(F.col("code").alias("_code"), F.col("description").alias(out))
+    return df.join(F.broadcast(dim), key == F.col("_code"), "left").drop("_code")
+
+
+def join_interval(points: DataFrame, spans: DataFrame, key: str, at: str, lo: str, hi: str) -> DataFrame:
+    """Each point joined to the spans of its key that contain it (``lo <= at <= hi``; a NULL ``hi`` is open).
+
+    The equality on ``key`` lets Spark hash- or sort-merge-join; the range is a
+    residual condition on the matched pairs.
+    """
+    s = spans.withColumnRenamed(key, "_span_key")
+    cond = (
+        (F.col(key) == F.col("_span_key"))
+        & (F.col(at) >= F.col(lo))
+        & (F.col(hi).isNull() | (F.col(at) <= F.col(hi)))
+    )
+    return points.join(s, cond).drop("_span_key")
+
+
+def join_extreme_rows(df: DataFrame, key: str, value: str, largest: bool = True) -> DataFrame:
+    """The rows holding each key's largest (or smallest) non-NULL ``value``; tied rows are all kept.
+
+    The extreme is aggregated per key and joined back, so a hot key is
+    combined map-side before the shuffle.
+    """
+    ext = (F.max if largest else F.min)(value).alias("_ext")
+    best = df.where(F.col(value).isNotNull()).groupBy(key).agg(ext)
+    return df.join(best, key).where(F.col(value) == F.col("_ext")).drop("_ext")
+
+
+def union_all(frames) -> DataFrame:
+    """Bag union by column name; a column missing from some input is NULL there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def union_distinct(frames) -> DataFrame:
+    """Set union by column name."""
+    return union_all(frames).distinct()

@@ -149,3 +149,14 @@ def _running_sum_before(df: DataFrame, idx: str, weight: str) -> DataFrame:
         .withColumn("_before", F.col("_boff") + F.coalesce(F.sum(weight).over(w), F.lit(0)))
         .drop("_blk", "_boff")
     )
+
+
+def sorted_lookup(df: DataFrame, where: Column | None, order, limit: int | None = None) -> DataFrame:
+    """Rows matching ``where`` sorted by ``order`` (a drill-down report), optionally the first ``limit`` only.
+
+    With a limit Spark plans a distributed top-k (each task keeps its best
+    ``limit`` rows) rather than a full sort.
+    """
+    out = df.where(where) if where is not None else df
+    out = out.orderBy(*order)
+    return out.limit(limit) if limit else out
