@@ -13,6 +13,7 @@ rerun replaces the month without touching other months.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +52,16 @@ def _stage_current(spark: SparkSession, policies: DataFrame, as_of, out_root: st
     return staged[0], staged[1]
 
 
-def build_outputs(t: SourceTables, current: DataFrame, current_as_of: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The four feature tables for ``as_of`` as lazy DataFrames."""
-    portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
-    app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
-    return {
-        "customer_profile": prof.customer_profile(
-            t.policy_holders, t.policy_roles, current, t.web_hits, t.nation, as_of
-        ),
-        "agent_rfm": rfm.agent_rfm(t.agents, current, current_as_of, t.coverages, t.plans, t.claims, as_of),
-        "customer_value": val.customer_value(
+def build_output(name: str, t: SourceTables, current: DataFrame, current_as_of: DataFrame, as_of) -> DataFrame:
+    """One of the four feature tables for ``as_of`` as a DataFrame."""
+    if name == "customer_profile":
+        return prof.customer_profile(t.policy_holders, t.policy_roles, current, t.web_hits, t.nation, as_of)
+    if name == "agent_rfm":
+        return rfm.agent_rfm(t.agents, current, current_as_of, t.coverages, t.plans, t.claims, as_of)
+    if name == "customer_value":
+        portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
+        app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+        return val.customer_value(
             t.policy_holders,
             t.agents,
             current,
@@ -74,11 +75,12 @@ def build_outputs(t: SourceTables, current: DataFrame, current_as_of: DataFrame,
             portal,
             app,
             as_of,
-        ),
-        "agent_performance": perf.agent_performance(
+        )
+    if name == "agent_performance":
+        return perf.agent_performance(
             t.agents, current, t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
-        ),
-    }
+        )
+    raise ValueError(f"unknown output {name}")
 
 
 def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: bool = False) -> DataFrame:
@@ -87,9 +89,16 @@ def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: b
     pending = [n for n in OUTPUTS if force or not _month_written(spark, os.path.join(out_root, n), as_of)]
     if pending:
         current, current_as_of = _stage_current(spark, t.policies, as_of, out_root)
-        outputs = build_outputs(t, current, current_as_of, as_of)
-        for name in pending:
-            write_snapshot(outputs[name], os.path.join(out_root, name))
+
+        def build_and_write(name: str) -> None:
+            write_snapshot(build_output(name, t, current, current_as_of, as_of), os.path.join(out_root, name))
+
+        # The tables are independent; building and writing them from parallel
+        # threads lets the scheduler fill idle executors while one table waits
+        # on a narrow stage. Each write still commits atomically on its own.
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for f in [pool.submit(build_and_write, n) for n in pending]:
+                f.result()
     return month_summary(spark, out_root, as_of)
 
 
