@@ -200,6 +200,12 @@ def agent_winback(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return rfm.agent_winback(rfm.winback_policies(_current(_open(spark, root)), as_of))
 
 
+def serviced_policy_facts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    commissions = rfm.policy_commissions(t.commission_entries, t.plans)
+    return rfm.serviced_policy_facts(_current(t), commissions, as_of)
+
+
 def coverage_sales_facts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return rfm.coverage_sales_facts(_current(t), t.coverages, t.policy_roles, t.plans, t.commission_entries, as_of)

@@ -567,3 +567,43 @@ def agent_training(results: DataFrame, exams: DataFrame, courses: DataFrame, exc
         F.coalesce(F.col("exams"), F.lit(0)) + F.coalesce(F.col("courses"), F.lit(0))
     )
     return both.select("agent_id", "exams", "courses", total.cast("long").alias("training_total"))
+
+
+def serviced_policy_facts(current: DataFrame, commissions: DataFrame, as_of, family_plans=()) -> DataFrame:
+    """Per policy with a servicing agent, effective by ``as_of``: the facts behind the service blocks.
+
+    Whether either writer still services it, plan-family membership (plan ids
+    supplied by the caller), issued in the last 3, 12 and 36 months, tenure in
+    30-day months (to the end date when the policy has ended), point-in-time
+    status flags, APE, and the servicing agent's first-year and renewal
+    commission (``commissions`` as from ``policy_commissions``).
+    """
+    a = as_date(as_of)
+    pol = current.where((F.col("effective_on") <= a) & F.col("servicer_id").isNotNull())
+    flags = status_as_of(pol, as_of)
+    comm = commissions.select(F.col("policy_id"), F.col("agent_id").alias("servicer_id"), "fyc", "ryc")
+    rows = pol.join(flags, "policy_id").join(comm, ["policy_id", "servicer_id"], "left")
+    end = F.when(ended_by(F.col("ended_on"), as_of), F.col("ended_on")).otherwise(a)
+    issued = F.col("issued_on")
+    return rows.select(
+        "policy_id",
+        "owner_id",
+        "servicer_id",
+        "writer_id",
+        flag(
+            (F.col("servicer_id") == F.col("writer_id")) | F.col("servicer_id").eqNullSafe(F.col("co_writer_id"))
+        ).alias("serviced_by_writer"),
+        flag(F.col("plan_id").isin(list(family_plans)) if family_plans else F.lit(False)).alias("plan_family"),
+        *[flag(issued.between(F.add_months(a, -n), a)).alias(f"issued_{n}m") for n in (3, 12, 36)],
+        F.floor(F.datediff(end, F.col("effective_on")) / F.lit(30)).cast("int").alias("tenure_months"),
+        "in_force",
+        "lapsed",
+        "matured",
+        "not_taken",
+        "rejected",
+        "claimed",
+        "issued",
+        "ape",
+        F.col("fyc").alias("servicing_fyc"),
+        F.col("ryc").alias("servicing_ryc"),
+    )

@@ -201,3 +201,18 @@ def test_margin_history_window(spark):
                                             "margin_agency": m("0.9")}])
     got = {r.policy_id: float(r.margin) for r in perf.sales_nbv(pols, covs, plans, hist).collect()}
     assert got == {1: 0.9, 2: 0.9, 3: 0.1, 4: 0.1}
+
+
+def test_serviced_policy_facts(spark):
+    pols = table(spark, "policies", [
+        policy(policy_id=1, writer_id=7, servicer_id=7, issued_on=d("2001-03-01")),
+        policy(policy_id=2, writer_id=7, servicer_id=8, co_writer_id=8, status="B", ended_on=d("2001-01-30")),
+        policy(policy_id=3, writer_id=7, servicer_id=9),
+        policy(policy_id=4, servicer_id=None),
+    ])
+    comm = spark.createDataFrame([(1, 7, m(10), m(5))], "policy_id long, agent_id long, fyc decimal(28,2), ryc decimal(28,2)")
+    rows = {r.policy_id: r for r in rfm.serviced_policy_facts(pols, comm, AS_OF, family_plans=(1,)).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert (rows[1].serviced_by_writer, rows[2].serviced_by_writer, rows[3].serviced_by_writer) == (1, 1, 0)
+    assert rows[1].issued_3m == 1 and rows[1].plan_family == 1 and float(rows[1].servicing_fyc) == 10.0
+    assert rows[2].lapsed == 1 and rows[2].in_force == 0 and rows[2].tenure_months == (d("2001-01-30") - d("2000-01-01")).days // 30
