@@ -29,6 +29,7 @@ from lifemart.operators.horizons import (
     trailing_horizon_flags,
 )
 from lifemart.operators.joins import attach_features
+from lifemart.operators.staging import stage
 from lifemart.sources.ingest import distinct_coverages
 
 SALES_HORIZONS = ("ltd", "3m", "12m")
@@ -513,7 +514,10 @@ def agent_rfm(
 
     The profile is joined with the sales blocks (as writer) and the service
     blocks (as servicer); agents without sales or a book keep NULLs there.
+    Coverages are de-duplicated and written once, then shared by the sales,
+    need, lapse and maturity blocks.
     """
+    coverages = stage(distinct_coverages(coverages))
     profile = attach_features(
         agent_profile(agents, as_of),
         [agent_violations(agents), agent_rank_jump(agents).select("agent_id", "rank_jump")],
