@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +119,56 @@ def user_hits(hits: DataFrame, product: str, as_of=None, portal_rules: bool = Tr
     if as_of is not None:
         h = h.where(F.col("hit_at") < day_after(as_of).cast("timestamp_ntz"))
     return h.select("hit_id", trim_space(F.col("login_id")).alias("login"), "hit_at")
+
+
+def write_hit_split(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Write valid hits and quarantined hits (with their reason) as two tables; together they hold every hit once."""
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+
+
+def write_payments(payments: DataFrame, path: str) -> None:
+    """Write the de-duplicated receipts, partitioned by load date so a reload of one day replaces only that day."""
+    (
+        payments.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("loaded_on")
+        .parquet(path)
+    )
+
+
+def _latest_version(spark, table_root: str) -> int | None:
+    """Highest committed ``version=<n>`` folder of a versioned table, or None when there is none.
+
+    A failed write leaves only hidden temporary files in its folder, so
+    partition discovery sees committed versions only.
+    """
+    try:
+        versions = spark.read.parquet(table_root).select("version").distinct()
+    except AnalysisException:
+        return None
+    top = versions.agg(F.max("version")).first()[0]
+    return None if top is None else int(top)
+
+
+def read_current_table(spark, table_root: str) -> DataFrame | None:
+    """The latest committed version of the current policy table, or None before the first upsert."""
+    version = _latest_version(spark, table_root)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{table_root}/version={version}")
+
+
+def upsert_current_policies(spark, feed: DataFrame, table_root: str) -> int:
+    """Merge a policy feed into the current policy table at ``table_root``; returns the committed version.
+
+    Each upsert writes a complete new version next to the old ones; readers
+    take the highest committed version, so a failed upsert leaves the
+    previous version in force, and a rerun with the same feed writes an
+    identical table.
+    """
+    current = read_current_table(spark, table_root)
+    merged = merge_policy_feed(current, feed)
+    version = (_latest_version(spark, table_root) or 0) + 1
+    merged.write.mode("overwrite").parquet(f"{table_root}/version={version}")
+    return version

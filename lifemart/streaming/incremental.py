@@ -157,3 +157,12 @@ def payment_daily_totals_table(spark: SparkSession, state_root: str) -> DataFram
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
         F.sum("late").cast("long").alias("late"),
     )
+
+
+def publish(table: DataFrame, path: str) -> None:
+    """Write the merged current table (account rows or day totals) for readers that want one file set.
+
+    The partials stay the source of truth; publishing rewrites the merged
+    view, so it can run after every trigger or on its own schedule.
+    """
+    table.write.mode("overwrite").parquet(path)

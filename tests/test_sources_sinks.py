@@ -80,3 +80,34 @@ def test_snapshot_write_round_trip(spark, scratch):
     write_snapshot(df, path)
     back = spark.read.parquet(path).select("image_date", "k", "v")
     assert [tuple(r) for r in back.collect()] == [(d("2001-01-31"), 1, "x")]
+
+
+def test_upsert_current_policies_versions(spark, scratch):
+    from lifemart.sources.ingest import read_current_table, upsert_current_policies
+
+    root = os.path.join(scratch, "current")
+    first = table(spark, "policies", [policy(policy_id=1, status="1", loaded_at=ts("2000-01-01 00:00:00"))])
+    second = table(spark, "policies", [policy(policy_id=1, status="B", loaded_at=ts("2000-06-01 00:00:00")),
+                                       policy(policy_id=2, loaded_at=ts("2000-06-01 00:00:00"))])
+    assert read_current_table(spark, root) is None
+    assert upsert_current_policies(spark, first, root) == 1
+    assert upsert_current_policies(spark, second, root) == 2
+    v2 = sorted(tuple(r) for r in read_current_table(spark, root).collect())
+    assert upsert_current_policies(spark, second, root) == 3
+    assert sorted(tuple(r) for r in read_current_table(spark, root).collect()) == v2
+    assert {r.policy_id: r.status for r in read_current_table(spark, root).collect()} == {1: "B", 2: "1"}
+
+
+def test_hit_and_payment_writers(spark, sf001, scratch):
+    from lifemart.sources.ingest import clean_payments, write_hit_split, write_payments
+
+    hits = spark.read.parquet(os.path.join(sf001, "web_hits.parquet"))
+    valid, quarantined = os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine")
+    write_hit_split(validate_hits(hits), valid, quarantined)
+    total = spark.read.parquet(valid).count() + spark.read.parquet(quarantined).count()
+    assert total == hits.select("hit_id").distinct().count()
+    pays = clean_payments(spark.read.parquet(os.path.join(sf001, "premium_payments.parquet")))
+    path = os.path.join(scratch, "payments")
+    write_payments(pays, path)
+    write_payments(pays, path)
+    assert spark.read.parquet(path).count() == pays.count()
