@@ -113,7 +113,9 @@ def agent_profile(agents: DataFrame, as_of) -> DataFrame:
 
 def _sales_coverages(current: DataFrame, coverages: DataFrame, as_of) -> DataFrame:
     """Distinct coverages effective by ``as_of`` with their policy's writer, owner, status and pay mode."""
-    cov = distinct_coverages(coverages).where(F.col("effective_on") <= as_date(as_of))
+    # Repeated coverage rows are exact copies, so filtering before de-duplicating is equivalent and
+    # lets the date filter reach the scan.
+    cov = distinct_coverages(coverages.where(F.col("effective_on") <= as_date(as_of)))
     pol = current.select("policy_id", "writer_id", "owner_id", F.col("status").alias("policy_status"), "pay_mode")
     return cov.join(pol, "policy_id").withColumn(
         "issued", not_in_codes(F.col("policy_status"), config.RFM_NOT_ISSUED)
@@ -282,7 +284,7 @@ def agent_lapsed_customers(current: DataFrame, coverages: DataFrame, as_of) -> D
     a = as_date(as_of)
     pol = current.where((F.col("effective_on") <= a) & F.col("servicer_id").isNotNull())
     lapsed_ids = (
-        distinct_coverages(coverages).where(F.col("status").isin(list(config.STATUS_LAPSED))).select("policy_id").distinct()
+        coverages.where(F.col("status").isin(list(config.STATUS_LAPSED))).select("policy_id").distinct()
     )
     lapsed = pol.join(lapsed_ids, "policy_id", "left_semi").where(ended_by(F.col("ended_on"), as_of))
     last = lapsed.groupBy("servicer_id", "owner_id").agg(F.max("ended_on").alias("_last"))

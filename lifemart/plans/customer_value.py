@@ -97,7 +97,7 @@ def coverage_nbv_detail(
 ) -> DataFrame:
     """Per live coverage: margin column and margin, NBV and APE in reporting currency, plus policy keys and kind."""
     a = as_date(as_of)
-    cov = distinct_coverages(coverages).where(F.col("effective_on") <= a)
+    cov = distinct_coverages(coverages.where(F.col("effective_on") <= a))
     pol = current.select("policy_id", "owner_id", "writer_id", "servicer_id", "channel_code", "pay_mode")
     loc = agents.select(F.col("agent_id").alias("writer_id"), F.col("location").alias("_loc"))
     base = cov.join(pol, "policy_id").join(loc, "writer_id", "left")
@@ -413,7 +413,7 @@ def payment_timeliness(current: DataFrame, payments: DataFrame, as_of) -> DataFr
     pol = in_force_policies(current, as_of)
     due = premium_schedule(current, as_of).select("policy_id", F.col("due_prev_1").alias("due"))
     base = pol.select("policy_id", "owner_id").join(due, "policy_id", "left")
-    pay = distinct_payments(payments).where(F.col("loaded_on") <= a).select("policy_id", "paid_on")
+    pay = distinct_payments(payments.where(F.col("loaded_on") <= a)).select("policy_id", "paid_on")
     matched = (
         base.where(F.col("due").isNotNull())
         .join(pay, "policy_id")
@@ -441,9 +441,9 @@ def payment_timeliness(current: DataFrame, payments: DataFrame, as_of) -> DataFr
 def annual_payments(payments: DataFrame, as_of) -> DataFrame:
     """Per client: premium paid in the trailing twelve calendar months, by load date."""
     a = as_date(as_of)
-    rows = distinct_payments(payments).where(
-        F.col("client_id").isNotNull() & F.col("loaded_on").between(F.date_add(F.add_months(a, -12), 1), a)
-    )
+    window = F.col("client_id").isNotNull() & F.col("loaded_on").between(F.date_add(F.add_months(a, -12), 1), a)
+    # Repeated receipts are exact copies, so the window filter can run before de-duplication.
+    rows = distinct_payments(payments.where(window))
     return rows.groupBy("client_id").agg(
         F.sum("amount").cast("decimal(28,2)").alias("paid"), F.count(F.lit(1)).cast("long").alias("payments")
     )

@@ -105,7 +105,8 @@ def user_hits(hits: DataFrame, product: str, as_of=None, portal_rules: bool = Tr
 
     Portal hits must also come from an allowed page and host.
     """
-    h = distinct_hits(hits).where(
+    # Repeated hit rows are exact copies: filter first so the predicates reach the scan.
+    h = hits.where(
         (F.col("product") == product)
         & (F.col("excluded") == 0)
         & ~F.col("source").isin(list(config.EXCLUDED_SOURCES))
@@ -118,7 +119,7 @@ def user_hits(hits: DataFrame, product: str, as_of=None, portal_rules: bool = Tr
         )
     if as_of is not None:
         h = h.where(F.col("hit_at") < day_after(as_of).cast("timestamp_ntz"))
-    return h.select("hit_id", trim_space(F.col("login_id")).alias("login"), "hit_at")
+    return distinct_hits(h.select("hit_id", trim_space(F.col("login_id")).alias("login"), "hit_at"))
 
 
 def write_hit_split(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
