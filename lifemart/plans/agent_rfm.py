@@ -22,12 +22,7 @@ from lifemart.functions.dates import (
 )
 from lifemart.functions.rules import annual_premium, ended_by, flag, in_codes, in_force_at, not_in_codes
 from lifemart.functions.text import contains_any
-from lifemart.operators.horizons import (
-    col_name,
-    distinct_per_horizon,
-    stack_horizons,
-    trailing_horizon_flags,
-)
+from lifemart.operators.horizons import col_name, stack_horizons, trailing_horizon_flags
 from lifemart.operators.joins import attach_features
 from lifemart.operators.staging import stage
 from lifemart.sources.ingest import distinct_coverages
@@ -123,7 +118,12 @@ def _sales_coverages(current: DataFrame, coverages: DataFrame, as_of) -> DataFra
 
 
 def agent_sales(current: DataFrame, coverages: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and horizon (ltd, 3m, 12m): customers, coverages, APE and issued APE and counts."""
+    """Per writing agent and horizon (ltd, 3m, 12m): customers, coverages, APE and issued APE and counts.
+
+    One scan, two aggregates: first per (writer, owner) with every measure per
+    horizon, then per writer, where a customer counts in a horizon when it
+    has a coverage there.
+    """
     facts = _sales_coverages(current, coverages, as_of).withColumn(
         "_ape", annual_premium(F.col("premium"), F.col("pay_mode"))
     )
@@ -138,14 +138,24 @@ def agent_sales(current: DataFrame, coverages: DataFrame, as_of) -> DataFrame:
             F.count(F.when(cond & issued & (F.col("kind") == "B"), 1)).alias(col_name("issued_base", h)),
             F.count(F.when(cond & issued & (F.col("kind") == "R"), 1)).alias(col_name("issued_rider", h)),
         ]
-    wide = facts.groupBy("writer_id").agg(*measures)
-    owners = distinct_per_horizon(facts, ["writer_id"], F.col("owner_id"), flags, "customers")
+    per_owner = facts.groupBy("writer_id", "owner_id").agg(*measures)
+    totals = []
+    for h in flags:
+        totals += [
+            F.count(F.when(F.col(col_name("coverages", h)) > 0, 1)).alias(col_name("customers", h)),
+            F.sum(col_name("coverages", h)).alias(col_name("coverages", h)),
+            F.sum(col_name("ape", h)).alias(col_name("ape", h)),
+            F.sum(col_name("issued_ape", h)).alias(col_name("issued_ape", h)),
+            F.sum(col_name("issued_base", h)).alias(col_name("issued_base", h)),
+            F.sum(col_name("issued_rider", h)).alias(col_name("issued_rider", h)),
+        ]
+    wide = per_owner.groupBy("writer_id").agg(*totals)
     names = ["customers", "coverages", "ape", "issued_ape", "issued_base", "issued_rider"]
-    out = stack_horizons(wide.join(owners, "writer_id", "left"), ["writer_id"], SALES_HORIZONS, names)
+    out = stack_horizons(wide, ["writer_id"], SALES_HORIZONS, names)
     return out.where(F.col("coverages") > 0).select(
         "writer_id",
         "horizon",
-        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        F.col("customers").cast("long"),
         F.col("coverages").cast("long"),
         F.col("ape").cast("decimal(38,6)"),
         F.col("issued_ape").cast("decimal(38,6)"),
