@@ -63,7 +63,7 @@ def agent_rank_jump(agents: DataFrame, scale: config.AgentRankScale = config.Age
 
     def order(code):
         n = F.regexp_extract(code, r"^[Rr](\d+)$", 1)
-        return F.when(n != "", n.cast("int") + F.lit(scale.base))
+        return F.when(n != "", n.try_cast("int") + F.lit(scale.base))
 
     def g(x):
         return F.when(x < scale.knee, x).otherwise(F.lit(10) * (x - F.lit(scale.knee)) + F.lit(scale.knee))
