@@ -26,7 +26,7 @@ def scan_latest_dated_file(spark: SparkSession, pattern: str, as_of, schema=None
         reader = reader.schema(schema)
     rows = reader.csv(pattern).select("*", F.col("_metadata.file_name").alias("_file"))
     period = F.regexp_extract(F.col("_file"), r"(\d{6})", 1)
-    dated = rows.withColumn("_period", F.last_day(F.try_to_date(F.when(period != "", period), F.lit("yyyyMM"))))
+    dated = rows.withColumn("_period", F.last_day(F.try_to_date(F.when(period != "", period), "yyyyMM")))
     eligible = dated.where(F.col("_period").isNotNull() & (F.col("_period") <= F.last_day(as_date(as_of))))
     latest = eligible.agg(F.max("_period").alias("_period"))
     return eligible.join(latest, "_period", "left_semi").drop("_file")
