@@ -72,14 +72,16 @@ def control_totals(tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def exact_summary(values: DataFrame, group: str, value: str) -> DataFrame:
+def exact_summary(values: DataFrame, group: str, value: str, row_key: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles (linear interpolation) and max per group.
 
     Quartiles come from exact global positions (range partitioning, no
     single-task sort), then only the few rows at the needed positions are
-    combined.
+    combined. ``row_key`` (unique within a group) breaks ties in the sort, so
+    a value shared by a large share of the rows is still split across range
+    partitions instead of landing in one.
     """
-    v = values.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    v = values.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"), row_key)
     stats = v.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("_v").alias("mean"),
@@ -87,7 +89,7 @@ def exact_summary(values: DataFrame, group: str, value: str) -> DataFrame:
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
     )
-    indexed = global_index(v, [F.col(group), F.col("_v")]).drop("_gtotal")
+    indexed = global_index(v, [F.col(group), F.col("_v"), F.col(row_key)]).drop("_gtotal")
     starts = indexed.groupBy(group).agg(F.min("_gidx").alias("_start"))
     local = indexed.join(F.broadcast(starts), group).select(group, "_v", (F.col("_gidx") - F.col("_start")).alias("_i"))
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -123,6 +125,7 @@ def premium_profile(policies: DataFrame) -> DataFrame:
     """Exact distribution summary of APE, modal premium and face amount over current policies."""
     cur = current_policies(policies)
     long = cur.select(
+        "policy_id",
         F.explode(
             F.array(
                 *[
@@ -130,6 +133,6 @@ def premium_profile(policies: DataFrame) -> DataFrame:
                     for m in ("ape", "modal_premium", "face_amount")
                 ]
             )
-        ).alias("_m")
-    ).select("_m.*")
-    return exact_summary(long, "measure", "value")
+        ).alias("_m"),
+    ).select("policy_id", "_m.*")
+    return exact_summary(long, "measure", "value", "policy_id")
