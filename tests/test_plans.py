@@ -40,3 +40,24 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
 def test_best_row_uses_partial_group_limit(spark, sf001):
     plan = _plan(jobs.latest_policy(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+HOT_KEYS = ("owner_id", "login", "writer_id", "servicer_id", "client_id")
+
+
+@pytest.mark.parametrize(
+    "name", ["customer_profile_month_end", "customer_value_month_end", "agent_rfm_month_end", "portal_activity"]
+)
+def test_no_full_window_over_hot_keys(spark, sf001, name):
+    """Windows partitioned by a hot key only run behind a partial group limit (top-k), never over all rows."""
+    import re
+
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    for line in plan.splitlines():
+        m = re.search(r"Window \[.*\], \[([^\]]*)\], \[", line)
+        if not m:
+            continue
+        keys = [k.split("#")[0].strip() for k in m.group(1).split(",")]
+        if any(k in HOT_KEYS for k in keys):
+            assert "row_number()" in line, f"{name}: {line.strip()[:200]}"
+            assert "WindowGroupLimit" in plan
