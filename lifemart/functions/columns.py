@@ -6,7 +6,6 @@ so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -146,9 +145,3 @@ def argmax_column(columns) -> Column:
         cond = F.col(c) == top
         out = F.when(cond, c) if out is None else out.when(cond, c)
     return out
-
-
-def snake_case(name: str) -> str:
-    """``SomeName`` or ``some name`` to ``some_name``."""
-    s = re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name.strip())
-    return re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower()

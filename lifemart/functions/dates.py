@@ -31,11 +31,6 @@ def day_after(as_of) -> Column:
     return F.date_add(as_date(as_of), 1)
 
 
-def months_back(as_of, n: int) -> Column:
-    """``add_months(as_of, -n)`` as a DATE."""
-    return F.add_months(as_date(as_of), -n)
-
-
 def month_end_back(as_of, n: int) -> Column:
     """Month-end ``n`` months before ``as_of``: ``last_day(add_months(as_of, -n))``."""
     return F.last_day(F.add_months(as_date(as_of), -n))

@@ -11,11 +11,6 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def blank_to_null(c: Column) -> Column:
-    t = trim_space(c)
-    return F.when(t != "", t)
-
-
 def fold_name(c: Column) -> Column:
     """Name key: trimmed, inner white space collapsed, lower case."""
     return F.lower(F.regexp_replace(trim_space(c), r"\s+", " "))

@@ -60,19 +60,6 @@ def stack_horizons(df: DataFrame, keys, horizons, measures, horizon_col: str = "
     return df.select(*keys, F.inline(F.array(*rows)))
 
 
-def horizon_sums(flags: dict, value: Column, measure: str) -> list:
-    """``sum(value)`` restricted to each horizon, as aggregate expressions named ``<measure>__<horizon>``."""
-    return [F.sum(F.when(cond, value)).alias(col_name(measure, h)) for h, cond in flags.items()]
-
-
-def horizon_counts(flags: dict, measure: str, extra: Column | None = None) -> list:
-    out = []
-    for h, cond in flags.items():
-        c = cond if extra is None else (cond & extra)
-        out.append(F.count(F.when(c, F.lit(1))).alias(col_name(measure, h)))
-    return out
-
-
 def distinct_per_horizon(df: DataFrame, keys, ident: Column, flags: dict, measure: str) -> DataFrame:
     """Distinct ``ident`` values per key and horizon, as columns ``<measure>__<horizon>``.
 

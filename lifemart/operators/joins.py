@@ -28,9 +28,17 @@ def flag_exists(df: DataFrame, other: DataFrame, left_key: str, right_key: str,
     )
 
 
-def role_columns(dim: DataFrame, key: str, prefix: str, columns) -> DataFrame:
-    """A dimension renamed for one role (writer, servicer, owner, ...), ready to join under that role."""
-    return dim.select(F.col(key).alias(f"{prefix}_{key}" if prefix else key), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
+def join_roles(df: DataFrame, dim: DataFrame, key: str, roles: dict, columns) -> DataFrame:
+    """Left-join one dimension under several roles, e.g. an agent table as writer and as servicer.
+
+    ``roles`` maps a foreign-key column of ``df`` to the prefix its
+    dimension columns get (``{"writer_id": "writer", "servicer_id": "servicer"}``).
+    """
+    out = df
+    for fk, prefix in roles.items():
+        side = dim.select(F.col(key).alias(fk), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
+        out = out.join(side, fk, "left")
+    return out
 
 
 def decode_lookup(df: DataFrame, codes: DataFrame, domain: str, key: Column, out: str) -> DataFrame:
