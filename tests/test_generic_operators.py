@@ -19,7 +19,15 @@ from lifemart.functions.columns import (
     stamp_period,
     unwrap_record,
 )
-from lifemart.operators.joins import decode_lookup, flag_exists, join_extreme_rows, join_interval, union_all, union_distinct
+from lifemart.operators.joins import (
+    decode_lookup,
+    flag_exists,
+    join_extreme_rows,
+    join_interval,
+    join_roles,
+    union_all,
+    union_distinct,
+)
 from lifemart.operators.ranking import sorted_lookup
 from lifemart.operators.windows import running_min, sequence_events, state_transitions
 from lifemart.sources.files import scan_csv_header, scan_latest_dated_file, sql_over_views, write_table
@@ -72,6 +80,10 @@ def test_joins(spark):
     vals = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (2, None)], "k long, v int")
     assert join_extreme_rows(vals, "k", "v").count() == 2
     assert [r.has for r in flag_exists(facts, spans.where("k = 2"), "k", "k", "has").orderBy("k").collect()] == [0, 1]
+    agents = spark.createDataFrame([(7, "AG"), (8, "BK")], "agent_id long, channel string")
+    pols = spark.createDataFrame([(1, 7, 8)], "policy_id long, writer_id long, servicer_id long")
+    roles = join_roles(pols, agents, "agent_id", {"writer_id": "writer", "servicer_id": "servicer"}, ["channel"]).first()
+    assert (roles.writer_channel, roles.servicer_channel) == ("AG", "BK")
     a = spark.createDataFrame([(1, "x")], "k long, s string")
     b = spark.createDataFrame([(1,)], "k long")
     assert union_all([a, a, b]).count() == 3 and union_distinct([a, a, b]).count() == 2
