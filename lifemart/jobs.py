@@ -23,7 +23,8 @@ from lifemart.models import lapse as lapse_model
 from lifemart.models import segments
 from lifemart.plans import approximate, batch, quality
 from lifemart.sources import ingest
-from lifemart.sources.snapshots import latest_scores
+from lifemart.plans.snapshots import policy_month_image, write_policy_month
+from lifemart.sources.snapshots import latest_scores, scan_snapshot
 from lifemart.operators.staging import stage
 from lifemart.session import shared_dir
 from lifemart.sources.tables import SourceTables, table_path
@@ -42,23 +43,42 @@ def _current(t: SourceTables) -> DataFrame:
 
 
 def policy_current_state(spark, root) -> DataFrame:
+    """Upsert the policy feed into a fresh versioned current table, twice (the rerun changes nothing); read it back."""
     t = _open(spark, root)
-    return ingest.merge_policy_feed(None, t.policies)
+    table = os.path.join(_run_folder(spark, "policy_current_state"), "current_policies")
+    ingest.upsert_current_policies(spark, t.policies, table)
+    ingest.upsert_current_policies(spark, t.policies, table)
+    return ingest.read_current_table(spark, table).select(*t.policies.columns)
 
 
 def policy_month_snapshot(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    from lifemart.plans.snapshots import policy_month_image
-
+    """Write the month image into a fresh image table, twice (one copy remains), and read the month back."""
     t = _open(spark, root)
-    return policy_month_image(t.policies, as_of)
+    path = os.path.join(_run_folder(spark, "policy_month_snapshot"), "policy_images")
+    write_policy_month(t.policies, as_of, path)
+    write_policy_month(t.policies, as_of, path)
+    image = scan_snapshot(spark, path, as_of)
+    return image.select(*policy_month_image(t.policies, as_of).columns)
 
 
 def hit_validation_quarantine(spark, root) -> DataFrame:
-    return ingest.validate_hits(_open(spark, root).web_hits)
+    """Write valid and quarantined hits as two tables and return both, read back, as one."""
+    t = _open(spark, root)
+    checked = ingest.validate_hits(t.web_hits)
+    folder = _run_folder(spark, "hit_validation_quarantine")
+    valid, quarantined = os.path.join(folder, "valid_hits"), os.path.join(folder, "quarantined_hits")
+    ingest.write_hit_split(checked, valid, quarantined)
+    cols = checked.columns
+    back = spark.read.parquet(valid).withColumn("reason", F.lit(None).cast("string")).select(*cols)
+    return back.unionByName(spark.read.parquet(quarantined).select(*cols))
 
 
 def payment_ingest_dedup(spark, root) -> DataFrame:
-    return ingest.clean_payments(_open(spark, root).premium_payments)
+    """Write the de-duplicated receipts and read them back."""
+    cleaned = ingest.clean_payments(_open(spark, root).premium_payments)
+    path = os.path.join(_run_folder(spark, "payment_ingest_dedup"), "payments")
+    ingest.write_payments(cleaned, path)
+    return spark.read.parquet(path).select(*cleaned.columns)
 
 
 def score_snapshot_with_fallback(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
