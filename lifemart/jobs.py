@@ -43,20 +43,18 @@ def _current(t: SourceTables) -> DataFrame:
 
 
 def policy_current_state(spark, root) -> DataFrame:
-    """Upsert the policy feed into a fresh versioned current table, twice (the rerun changes nothing); read it back."""
+    """Upsert the policy feed into a fresh versioned current table and read the committed version back."""
     t = _open(spark, root)
     table = os.path.join(_run_folder(spark, "policy_current_state"), "current_policies")
     ingest.upsert_current_policies(spark, t.policies, table)
-    ingest.upsert_current_policies(spark, t.policies, table)
     return ingest.read_current_table(spark, table).select(*t.policies.columns)
 
 
 def policy_month_snapshot(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the month image into a fresh image table, twice (one copy remains), and read the month back."""
+    """Write the month image into a fresh image table (replacing only that month) and read the month back."""
     t = _open(spark, root)
     path = os.path.join(_run_folder(spark, "policy_month_snapshot"), "policy_images")
     write_policy_month(t.policies, as_of, path)
-    write_policy_month(t.policies, as_of, path)
     image = scan_snapshot(spark, path, as_of)
     return image.select(*policy_month_image(t.policies, as_of).columns)
 

@@ -129,13 +129,12 @@ def write_hit_split(checked: DataFrame, valid_path: str, quarantine_path: str) -
 
 
 def write_payments(payments: DataFrame, path: str) -> None:
-    """Write the de-duplicated receipts, partitioned by load date so a reload of one day replaces only that day."""
-    (
-        payments.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("loaded_on")
-        .parquet(path)
-    )
+    """Write the de-duplicated receipts as one table, replacing the previous copy.
+
+    De-duplication spans every load, so each run rewrites the whole table;
+    Spark commits the new files only when the job succeeds.
+    """
+    payments.write.mode("overwrite").parquet(path)
 
 
 def _latest_version(spark, table_root: str) -> int | None:
