@@ -235,12 +235,13 @@ def customer_profile(
     dependants and portal and app engagement, stamped with ``image_date``.
     """
     summary = customer_policy_summary(roles, current)
-    spine = holders.join(summary, "client_id").select(
+    # Every client with an active policy role keeps a row, even without a client record.
+    spine = summary.join(holders, "client_id", "left").select(
         "client_id",
         "full_name",
         "birth_date",
-        F.upper(F.trim("sex")).alias("sex"),
-        F.lower(F.trim("email")).alias("email"),
+        fold_code(F.col("sex")).alias("sex"),
+        F.lower(trim_space(F.col("email"))).alias("email"),
         "mobile",
         "nationality",
         "occupation_code",
