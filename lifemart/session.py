@@ -55,8 +55,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job outputs (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for job outputs: ``spark.checkpoint.dir``, else the warehouse folder."""
+    path = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return path
