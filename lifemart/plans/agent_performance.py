@@ -589,12 +589,14 @@ def agent_performance(
     volume = volume_wide(facts, as_of)
     rels = policy_relationship_detail(current, coverages, holders)
     quality = _with_ratios(quality_wide(current, roster, as_of))
+    diversity = diversity_wide(facts, rels, as_of)
     blocks = [
         _flatten(value, "writer_id", ["issued_ape", "nbv"], ALL_HORIZONS),
         _flatten(volume, "writer_id", list(VOLUME), ALL_HORIZONS),
         _flatten(quality, "writer_id", ["q_not_taken", "q_rejected", "q_lapsed"], ROLLING),
         _flatten(ticket_wide(value, volume, roster), "writer_id", ["per_policy", "per_owner"], TICKET_HORIZONS),
-        _flatten(diversity_wide(facts, rels, as_of), "writer_id", ["needs", "relationships"], ALL_HORIZONS),
+        _flatten(diversity, "writer_id", ["needs"], ALL_HORIZONS),
+        _flatten(diversity, "writer_id", ["relationships"], ROLLING),
         _flatten(rider_repeat_wide(facts, repeat_sales(current), as_of), "writer_id", list(RIDER_REPEAT), ALL_HORIZONS),
         agent_persistency(current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
         agent_claim_kpis(claims, current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
