@@ -9,7 +9,6 @@ call the DataFrame function that does the work.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ from lifemart.plans import approximate, batch, quality
 from lifemart.sources import ingest
 from lifemart.plans.snapshots import policy_month_image, write_policy_month
 from lifemart.sources.snapshots import latest_scores, scan_snapshot
-from lifemart.operators.staging import stage
-from lifemart.session import shared_dir
+from lifemart.operators.staging import run_folder, stage
 from lifemart.sources.tables import SourceTables, table_path
 from lifemart.streaming import incremental
 
@@ -45,7 +43,7 @@ def _current(t: SourceTables) -> DataFrame:
 def policy_current_state(spark, root) -> DataFrame:
     """Upsert the policy feed into a fresh versioned current table and read the committed version back."""
     t = _open(spark, root)
-    table = os.path.join(_run_folder(spark, "policy_current_state"), "current_policies")
+    table = os.path.join(run_folder(spark, "policy_current_state"), "current_policies")
     ingest.upsert_current_policies(spark, t.policies, table)
     return ingest.read_current_table(spark, table).select(*t.policies.columns)
 
@@ -53,7 +51,7 @@ def policy_current_state(spark, root) -> DataFrame:
 def policy_month_snapshot(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the month image into a fresh image table (replacing only that month) and read the month back."""
     t = _open(spark, root)
-    path = os.path.join(_run_folder(spark, "policy_month_snapshot"), "policy_images")
+    path = os.path.join(run_folder(spark, "policy_month_snapshot"), "policy_images")
     write_policy_month(t.policies, as_of, path)
     image = scan_snapshot(spark, path, as_of)
     return image.select(*policy_month_image(t.policies, as_of).columns)
@@ -63,7 +61,7 @@ def hit_validation_quarantine(spark, root) -> DataFrame:
     """Write valid and quarantined hits as two tables and return both, read back, as one."""
     t = _open(spark, root)
     checked = ingest.validate_hits(t.web_hits)
-    folder = _run_folder(spark, "hit_validation_quarantine")
+    folder = run_folder(spark, "hit_validation_quarantine")
     valid, quarantined = os.path.join(folder, "valid_hits"), os.path.join(folder, "quarantined_hits")
     ingest.write_hit_split(checked, valid, quarantined)
     cols = checked.columns
@@ -74,7 +72,7 @@ def hit_validation_quarantine(spark, root) -> DataFrame:
 def payment_ingest_dedup(spark, root) -> DataFrame:
     """Write the de-duplicated receipts and read them back."""
     cleaned = ingest.clean_payments(_open(spark, root).premium_payments)
-    path = os.path.join(_run_folder(spark, "payment_ingest_dedup"), "payments")
+    path = os.path.join(run_folder(spark, "payment_ingest_dedup"), "payments")
     ingest.write_payments(cleaned, path)
     return spark.read.parquet(path).select(*cleaned.columns)
 
@@ -532,11 +530,6 @@ def premium_profile(spark, root) -> DataFrame:
 # Streams, approximations, models and the month-end run -----------------
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared folder."""
-    return os.path.join(shared_dir(spark), "lifemart", f"{job}-{uuid.uuid4().hex[:12]}")
-
-
 def stream_source(root: str, name: str) -> str:
     """Path that a file stream reads for table ``name``: its folder, or a pattern matching its single file."""
     path = table_path(root, name)
@@ -546,13 +539,13 @@ def stream_source(root: str, name: str) -> str:
 
 
 def portal_activity_stream(spark, root) -> DataFrame:
-    state = _run_folder(spark, "portal_activity_stream")
+    state = run_folder(spark, "portal_activity_stream")
     incremental.run_portal_activity_stream(spark, stream_source(root, "web_hits"), state)
     return incremental.portal_activity_table(spark, _open(spark, root).policy_holders, state)
 
 
 def payment_stream_daily_totals(spark, root) -> DataFrame:
-    state = _run_folder(spark, "payment_stream_daily_totals")
+    state = run_folder(spark, "payment_stream_daily_totals")
     incremental.run_payment_stream(spark, stream_source(root, "premium_payments"), state)
     return incremental.payment_daily_totals_table(spark, state)
 
@@ -566,7 +559,7 @@ def approx_value_quantiles(spark, root) -> DataFrame:
 
 
 def month_end_batch(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return batch.run_month_end(spark, root, _run_folder(spark, "month_end_batch"), as_of)
+    return batch.run_month_end(spark, root, run_folder(spark, "month_end_batch"), as_of)
 
 
 def lapse_risk_model(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

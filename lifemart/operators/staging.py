@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import atexit
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lifemart.session import shared_dir
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the cluster's shared folder and continue from the written copy.
 
-    Used for intermediate results that many blocks of one output read (the
-    month's current policies, coverage facts): they are computed once instead
-    of once per block, the downstream plans stay small, and the written copy
-    survives lost executors. Without a configured checkpoint folder ``df`` is
-    returned unchanged and Spark recomputes it where needed.
+    Used for intermediate results that are read more than once (the month's
+    current policies, coverage facts): they are computed once, later reads
+    take only the columns they need, and the written copy survives lost
+    executors. The folder is removed when the driver process ends.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    path = run_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared folder; what is written there goes when the driver process ends."""
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is None:
+        return
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -55,12 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job outputs: ``spark.checkpoint.dir``, else the warehouse folder."""
-    path = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
-    if not path:
-        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
-    return path
+    """The folder that the driver and all executors share: ``spark.checkpoint.dir``.
+
+    A session in local mode that names none gets a new temporary folder, since
+    one machine does all the work there; on a cluster a missing setting is an
+    error, because executors cannot read each other's local disks.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lifemart-"))
+    return spark.sparkContext.getCheckpointDir()
