@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifemart.llm import quality_rules, token_counts
+from lifemart.llm import html_text, mixing, packing, quality_rules, token_counts
 from lifemart.llm.token_counts import tokenizer_file
 
 
@@ -18,6 +18,22 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), 4096)
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048, end_id=1)
+    return packing.piece_digests(pieces)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often the mix of all sources takes each document's words."""
+    return mixing.mix_sources(table(spark, root, "documents")).drop("spans")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics and the keep-or-reject verdict of every document."""
     judged = quality_rules.judge(table(spark, root, "documents"), table(spark, root, "labels"))
