@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lifemart.llm import html_text, mixing, packing, quality_rules, token_counts
+from pyspark.sql import functions as F
+
+from lifemart.llm import (
+    html_text,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    vector_search,
+)
 from lifemart.llm.token_counts import tokenizer_file
 
 
@@ -13,6 +22,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of every document and whether the sample of good documents keeps it."""
+    return quality_classifier.sample_documents(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), 4096)
@@ -34,6 +48,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(table(spark, root, "documents")).drop("spans")
 
 
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings most similar to every fiftieth one, on a scale of 256 steps a unit."""
+    vectors = vector_search.whole_vectors(table(spark, root, "embeddings"), 256)
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics and the keep-or-reject verdict of every document."""
     judged = quality_rules.judge(table(spark, root, "documents"), table(spark, root, "labels"))
