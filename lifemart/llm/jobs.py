@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lifemart.llm import (
     html_text,
     mixing,
+    near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
@@ -48,6 +49,11 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(table(spark, root, "documents")).drop("spans")
 
 
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
+
+
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings most similar to every fiftieth one, on a scale of 256 steps a unit."""
     vectors = vector_search.whole_vectors(table(spark, root, "embeddings"), 256)
