@@ -12,6 +12,7 @@ from lifemart.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     token_counts,
     vector_search,
 )
@@ -54,6 +55,11 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(table(spark, root, "documents"))
 
 
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    return repeated_passages.repeat_digests(table(spark, root, "documents"))
+
+
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five embeddings most similar to every fiftieth one, on a scale of 256 steps a unit."""
     vectors = vector_search.whole_vectors(table(spark, root, "embeddings"), 256)
