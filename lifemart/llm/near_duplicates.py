@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifemart.llm.components import connected_components
@@ -148,7 +148,7 @@ def outsiders(cells: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's class: id, class_id (the smallest id in it), class_size and kept.
+    """Each document's class: id, class_id (the smallest id in it) and kept.
 
     One document of each class is kept, the one that gives the class its id.
     Documents without words, null texts among them, are each a class of their own,
@@ -174,8 +174,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         found = connected_components(links.unionAll(stage(again)))
     texts_class = copies.join(found.withColumnRenamed("node", "id"), "id", "left")
     texts_class = texts_class.select("key", F.coalesce("root", "id").alias("class_id"))
-    classed = docs.select(F.col(id_col).alias("id")).join(signed.select("id", "key"), "id", "left").join(texts_class, "key", "left")
-    classed = classed.select("id", F.coalesce("class_id", "id").alias("class_id"))
-    sizes = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    out = classed.join(sizes, "class_id")
-    return out.select(F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
+    keys = docs.select(F.col(id_col).alias("id")).join(signed.select("id", "key"), "id", "left")
+    classed = keys.join(texts_class, "key", "left")
+    class_id = F.coalesce("class_id", "id")
+    return classed.select(F.col("id").alias(id_col), class_id.alias("class_id"), (F.col("id") == class_id).alias("kept"))
