@@ -18,6 +18,9 @@ from lifemart.llm import (
 )
 from lifemart.llm.token_counts import tokenizer_file
 
+#: Training sequences have this many tokens at most; each document ends with the token SEQUENCE_END.
+SEQUENCE_TOKENS, SEQUENCE_END = 2048, 1
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet file or folder of table ``name``."""
@@ -35,8 +38,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's pieces in training sequences of 2048 tokens."""
-    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048, end_id=1)
+    """Every document's pieces in training sequences."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer, SEQUENCE_TOKENS, SEQUENCE_END)
     return packing.piece_digests(pieces)
 
 

@@ -224,3 +224,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     )
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["length"])
     return taken.select("doc_id", "size", "source_size", "target", words.alias("taken"), "spans")
+
+
+def mixed_text(text: str, spans: list[tuple[int, int]]) -> str:
+    """The words of ``text`` that lie in ``spans`` (start, length), in order; words taken again follow behind a blank line."""
+    words = [found.span() for found in re.finditer(WORD, text)]
+    edges = np.zeros(len(words) + 1, np.int64)
+    for start, length in spans:
+        edges[start] += 1
+        edges[start + length] -= 1
+    times, parts = np.cumsum(edges[:-1]), []
+    for turn in range(int(times.max(initial=0))):
+        bounds = np.flatnonzero(np.diff(np.concatenate([[0], times > turn, [0]])))
+        runs = zip(bounds[::2].tolist(), bounds[1::2].tolist())
+        parts.append("\n".join(text[words[first][0] : words[last - 1][1]] for first, last in runs))
+    return "\n\n".join(parts)
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, source, n_chars and any other columns) with the texts that the mix takes.
+
+    Documents that it takes nothing from are left out. Rows that share an id and
+    a size get the same words.
+    """
+    spans = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id", "size"])
+    spans = spans.select("doc_id", F.col("size").alias("mixed_size"), F.col("spans").alias("mixed_spans"))
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    joined = docs.join(spans, "doc_id").where(size == F.col("mixed_size"))
+
+    @F.arrow_udf("string")
+    def take(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts, spans)
+        return pa.array((mixed_text(t.as_py(), [(s["start"], s["length"]) for s in each.as_py()]) for t, each in pairs), pa.string())
+
+    mixed = joined.withColumn("text", take("text", "mixed_spans"))
+    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -48,7 +48,7 @@ def window_set(text: bytes) -> np.ndarray:
 
 
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, n_windows, key (a hash of the window set) and signature of every text that has words."""
+    """id, n_windows, key (a hash of the window set) and signature of every text."""
     k = BANDS * BAND_ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +70,7 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signed = texts.mapInArrow(run, f"id {kind}, n_windows long, key long, signature array<int>")
-    return signed.where("n_windows > 0")
+    return texts.mapInArrow(run, f"id {kind}, n_windows long, key long, signature array<int>")
 
 
 def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) -> np.ndarray:
@@ -157,7 +156,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and are kept or dropped together.
     """
     signed = stage(sign(docs, id_col, text_col))
-    copies = signed.groupBy("key").agg(F.min("id").alias("id"))
+    copies = signed.where("n_windows > 0").groupBy("key").agg(F.min("id").alias("id"))
     texts = stage(signed.join(copies, ["key", "id"]).dropDuplicates(["key", "id"]))
     band = lambda b: F.xxhash64(F.lit(b), F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS))
     bands = texts.select("id", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
@@ -174,7 +173,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         found = connected_components(links.unionAll(stage(again)))
     texts_class = copies.join(found.withColumnRenamed("node", "id"), "id", "left")
     texts_class = texts_class.select("key", F.coalesce("root", "id").alias("class_id"))
-    keys = docs.select(F.col(id_col).alias("id")).join(signed.select("id", "key"), "id", "left")
-    classed = keys.join(texts_class, "key", "left")
     class_id = F.coalesce("class_id", "id")
+    classed = signed.join(texts_class, "key", "left")
     return classed.select(F.col("id").alias(id_col), class_id.alias("class_id"), (F.col("id") == class_id).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each class."""
+    classes = near_duplicate_classes(docs, id_col, text_col)
+    return docs.join(classes.where("not kept").select(id_col), id_col, "left_anti").select(docs.columns)

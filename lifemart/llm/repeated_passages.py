@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lifemart.llm.run_length_index import RunLengthIndex
 from lifemart.llm.words import mix
@@ -199,16 +200,19 @@ def _cut_out(text: bytes, ranges: list[dict]) -> tuple[bytes, list[tuple[int, in
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """What is left of every document without its repeated passages.
+    """Documents without their repeated passages.
 
-    Returns the id, n_bytes of the whole text in UTF-8, ``kept`` (the remaining
-    bytes in one piece) and ``spans``: array<struct<start, end>> of removed bytes.
-    All copies of a passage go, the first too. A null text is empty; repeated rows
-    are documents of their own, so their texts repeat each other.
+    In place of the text come n_bytes of the whole text in UTF-8, ``kept`` (the
+    remaining bytes in one piece) and ``spans``: array<struct<start, end>> of
+    removed bytes; other columns stay, except earlier ones with these names. All
+    copies of a passage go, the first too. A null text is empty; repeated rows are
+    documents of their own, so their texts repeat each other.
     """
     text = F.coalesce(text_col, F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"))
-    found = repeated_ranges(texts).groupBy("id", "copy").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    others = [name for name in docs.columns if name not in (text_col, "n_bytes", "kept", "spans")]
+    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"), F.struct(*others).alias("row"))
+    found = repeated_ranges(own.drop("row")).groupBy("id", "copy")
+    found = found.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,12 +224,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 spans = [[{"start": a, "end": b} for a, b in each] for each in spans]
                 spans = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
                 arrays = [rows.column(0), sizes, pa.array(kept, pa.binary()), spans]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "n_bytes", "kept", "spans"])
+                yield pa.RecordBatch.from_arrays(arrays, ["row", "n_bytes", "kept", "spans"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    whole = texts.join(found, ["id", "copy"], "left").select("id", "text", "ranges")
-    out = whole.mapInArrow(run, f"id {kind}, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
-    return out.withColumnRenamed("id", id_col)
+    whole = own.join(found, ["id", "copy"], "left").select("row", "text", "ranges")
+    added = T.StructType.fromDDL("n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
+    out = whole.mapInArrow(run, T.StructType([*whole.select("row").schema, *added]))
+    return out.select("row.*", "n_bytes", "kept", "spans")
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, n_chars and any other columns) with repeated passages cut out of their texts.
+
+    A character that loses some of its bytes to a passage goes with it.
+    """
+
+    @F.arrow_udf("string")
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array((data.as_py().decode("utf-8", "ignore") for data in kept), pa.string())
+
+    left = remove_repeats(docs).withColumn("text", decode("kept"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
