@@ -166,16 +166,16 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("times"), F.min("content").alias("low"), F.max("content").alias("high")
     )
     shared = anchors.where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    shared = stage(runs.join(shared, "anchor"))
+    # Written out first, so that the join can split an anchor that very many runs have.
+    shared = stage(runs.join(stage(shared), "anchor"))
     mixed = shared.where("mixed")
     contents = mixed.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "copy", "start", "n")).alias("one")
     )
     contents = stage(contents)
     many = contents.groupBy("anchor").agg((F.count(F.lit(1)) > MANY).alias("many"))
-    whole = shared.where("not mixed").unionByName(
-        mixed.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"])
-    )
+    twice = contents.where("times > 1").select("anchor", "content")
+    whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content"]))
     # One run stands for all with its text.
     cut = _contexts(contents.join(many, "anchor").select("one.*", "anchor", "many"), texts)
     ranges = ["id", "copy", "start", "n"]
