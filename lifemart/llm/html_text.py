@@ -101,7 +101,7 @@ def read_runs(page: str) -> Iterator[Run]:
             place = 0 if name in ("html", "body") else number  # the page itself is no container
             words = {word for _, *values in _CLUES.findall(found["rest"]) for word in _WORDS.findall("".join(values).lower())}
             own = words | ({name} - {"html", "body", "div"})
-            marked = marked or name in MAIN
+            marked = marked or name in MAIN and not (clues | own) & BOILERPLATE  # comments can be articles too
             if marked and name not in MAIN:
                 own -= {"header"}
             stack.append((name, place, clues | own, marked))
@@ -210,7 +210,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["kind", "name", "marked", "n"])
 
     # At most MAX_LABELLED ids.
-    labelled = pages.join(F.broadcast(sample), pages[id_col] == F.col("sample_id"), "left_semi").select(html_col)
+    both = pages.select(F.col(id_col).alias("page"), F.col(html_col).alias("html"))
+    labelled = both.join(F.broadcast(sample), F.col("page") == F.col("sample_id"), "left_semi").select("html")
     counted = labelled.mapInArrow(count, "kind string, name string, marked boolean, n long")
     # One row per tag or class name on the sampled pages.
     known = counted.groupBy("kind", "name", "marked").agg(F.sum("n")).collect()

@@ -70,7 +70,7 @@ def count_ngrams(docs: DataFrame, target: DataFrame, id_col: str, text_col: str)
                     counts[0] += own
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), *map(pa.array, counts)], ["bucket", "good", "every"])
 
-    marked = docs.join(F.broadcast(target.withColumn("good", F.lit(True))), id_col, "left")
+    marked = docs.select(id_col, text_col).join(F.broadcast(target.withColumn("good", F.lit(True))), id_col, "left")
     texts = marked.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"), "good")
     parts = texts.mapInArrow(run, "bucket long, good long, every long")
     total = np.zeros((2, size))

@@ -242,8 +242,9 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     def decode(kept: pa.Array) -> pa.Array:
         return pa.array((data.as_py().decode("utf-8", "ignore") for data in kept), pa.string())
 
-    left = remove_repeats(docs).withColumn("text", decode("kept"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(name for name in docs.columns if name not in ("text", "n_chars")))
+    left = remove_repeats(docs.select("doc_id", "text", others.alias("others"))).withColumn("text", decode("kept"))
+    return left.select("others.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def frequent_lengths(model_path: str) -> dict[str, int] | None:
     if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
         return None
     words = [piece[1:] for piece in pieces if piece[:1] == SPACE_MARK and SPACE_MARK not in piece[1:]]
-    return dict(zip(words, map(len, model.encode(words, num_threads=1))))
+    lengths = dict(zip(words, map(len, model.encode(words, num_threads=1))))
+    # The empty pre-token is a space behind the last word; alone, the model would take it for an empty text.
+    return lengths | {"": len(model.encode("a ")) - len(model.encode("a"))}
 
 
 _counters: dict[str, TokenCounter | WholeTextCounter] = {}
