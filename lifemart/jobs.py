@@ -408,17 +408,17 @@ def sales_nbv(spark, root) -> DataFrame:
 
 def _facts(t: SourceTables, as_of):
     roster = perf.agent_roster(t.agents, as_of)
-    return roster, perf.performance_facts(_current(t), t.coverages, t.plans, t.margin_history, roster, as_of)
+    return roster, perf.performance_facts(_current(t), t.coverages, t.plans, t.margin_history, as_of)
 
 
 def agent_value_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    _, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_value_kpis(facts, as_of)
+    roster, facts = _facts(_open(spark, root), as_of)
+    return perf.agent_value_kpis(facts, roster, as_of)
 
 
 def agent_volume_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    _, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_volume_kpis(facts, as_of)
+    roster, facts = _facts(_open(spark, root), as_of)
+    return perf.agent_volume_kpis(facts, roster, as_of)
 
 
 def agent_quality_ratios(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -433,20 +433,22 @@ def agent_attrition_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_ticket_size(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_ticket_size(perf.value_wide(facts, as_of), perf.volume_wide(facts, as_of), roster)
+    return perf.agent_ticket_size(
+        perf.value_wide(facts, roster, as_of), perf.volume_wide(facts, roster, as_of), roster
+    )
 
 
 def agent_diversity_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    _, facts = _facts(t, as_of)
+    roster, facts = _facts(t, as_of)
     rels = perf.policy_relationship_detail(_current(t), t.coverages, t.policy_holders)
-    return perf.agent_diversity_kpis(facts, rels, as_of)
+    return perf.agent_diversity_kpis(facts, rels, roster, as_of)
 
 
 def agent_rider_repeat_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    _, facts = _facts(t, as_of)
-    return perf.agent_rider_repeat_kpis(facts, perf.repeat_sales(_current(t)), as_of)
+    roster, facts = _facts(t, as_of)
+    return perf.agent_rider_repeat_kpis(facts, perf.repeat_sales(_current(t)), roster, as_of)
 
 
 def agent_persistency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -455,13 +457,13 @@ def agent_persistency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def monthly_sales_vs_peers(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    _, facts = _facts(_open(spark, root), as_of)
-    return perf.monthly_sales_vs_peers(facts, as_of)
+    roster, facts = _facts(_open(spark, root), as_of)
+    return perf.monthly_sales_vs_peers(facts, roster, as_of)
 
 
 def product_mix_vs_peers(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    _, facts = _facts(_open(spark, root), as_of)
-    return perf.product_mix_vs_peers(facts, as_of)
+    roster, facts = _facts(_open(spark, root), as_of)
+    return perf.product_mix_vs_peers(facts, roster, as_of)
 
 
 def agent_claim_kpis(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -486,7 +488,7 @@ def cross_sell_leads(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_tier_progress(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     roster, facts = _facts(_open(spark, root), as_of)
-    return perf.agent_tier_progress(roster, perf.value_wide(facts, as_of))
+    return perf.agent_tier_progress(roster, perf.value_wide(facts, roster, as_of))
 
 
 def agent_performance_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

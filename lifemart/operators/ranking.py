@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifemart.operators.staging import stage
+
 _LOW_BITS = (1 << 33) - 1
+_COPIES = 16
 
 
 def best_row_per_key(df: DataFrame, keys, order) -> DataFrame:
@@ -51,33 +54,19 @@ def _range_sorted(df: DataFrame, order, n: int) -> DataFrame:
     )
 
 
-def global_index(df: DataFrame, order, partitions: int | None = None, materialize: bool | None = None) -> DataFrame:
+def global_index(df: DataFrame, order, partitions: int | None = None) -> DataFrame:
     """Add ``_gidx`` (0-based position under the total order ``order``) and ``_gtotal`` (row count).
 
     ``order`` should be a total order (include a unique key) for positions
     to be deterministic. Work is spread over ``partitions`` range partitions
     (default: the session's shuffle partitions); an explicit partition count
-    keeps adaptive execution from merging them.
-
-    The per-partition counts and the rows must come from the same range
-    shuffle. With ``spark.checkpoint.dir`` set, the range-partitioned rows are
-    checkpointed there, which fixes the boundaries and survives lost
-    executors. Without it, the count branch references every column, so both
-    branches plan the identical exchange and Spark runs it once and reuses
-    it. ``materialize`` forces one or the other (default: checkpoint when a
-    checkpoint folder is configured).
+    keeps adaptive execution from merging them. The range-partitioned rows are
+    written out, so that their counts and their places come from the same
+    boundaries, lost executors or not.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _range_sorted(df, order, n)
-    if materialize is None:
-        materialize = bool(spark.sparkContext.getCheckpointDir())
-    if materialize:
-        ranged = ranged.checkpoint(eager=True)
-        every_row = F.lit(1)
-    else:
-        every_row = F.when(F.col("_local") >= 0, F.struct(*df.columns))
-    counts = ranged.groupBy("_pid").agg(F.count(every_row).alias("_n"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stage(_range_sorted(df, order, n))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition, so these windows are tiny by construction.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -128,7 +117,12 @@ def average_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     ranks = before.select(
         value, (F.col("_before") + F.lit(1) + F.floor((F.col("_ties") - F.lit(1)) / F.lit(2))).cast("int").alias(out)
     )
-    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
+    # A value that very many rows share (0, say) is spread over several copies of its rank.
+    spread = df.withColumn("_copy", F.pmod(F.monotonically_increasing_id(), F.lit(_COPIES)))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_COPIES - 1).cast("long")))
+    ranks = ranks.select(F.col(value).alias("_value"), out, copies.alias("_of"))
+    same = spread[value].eqNullSafe(ranks["_value"]) & (spread["_copy"] == ranks["_of"])
+    return spread.join(ranks, same, "left").drop("_value", "_of", "_copy")
 
 
 def _running_sum_before(df: DataFrame, idx: str, weight: str) -> DataFrame:

@@ -191,12 +191,20 @@ def _roster_ids(roster: DataFrame, name: str = "writer_id") -> DataFrame:
     return roster.select(F.col("agent_id").alias(name))
 
 
-def performance_facts(current, coverages, plans, history, roster, as_of) -> DataFrame:
-    """Issued coverages of roster writers effective by ``as_of``, with credit, NBV, need and keys."""
-    rows = sales_nbv_detail(current, coverages, plans, history).where(
+def _of_roster(per_writer: DataFrame, roster: DataFrame) -> DataFrame:
+    """Rows of roster writers only.
+
+    Joined after the facts are summed up per writer: before that, the join
+    would bring all rows of an agent with very many sales into one task.
+    """
+    return per_writer.join(_roster_ids(roster), "writer_id")
+
+
+def performance_facts(current, coverages, plans, history, as_of) -> DataFrame:
+    """Issued coverages effective by ``as_of``, with credit, NBV, need and keys."""
+    return sales_nbv_detail(current, coverages, plans, history).where(
         not_in_codes(F.col("policy_status"), config.PERF_NOT_ISSUED) & (F.col("effective_on") <= as_date(as_of))
     )
-    return rows.join(_roster_ids(roster), "writer_id", "left_semi")
 
 
 def _stack_nonempty(wide: DataFrame, horizons, measures, count_measure: str) -> DataFrame:
@@ -204,7 +212,7 @@ def _stack_nonempty(wide: DataFrame, horizons, measures, count_measure: str) ->
     return out.where(F.col(count_measure) > 0).drop(count_measure)
 
 
-def value_wide(facts: DataFrame, as_of) -> DataFrame:
+def value_wide(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writer, one row: issued APE, NBV and coverage count for every horizon (``<measure>__<horizon>``)."""
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
     aggs = []
@@ -214,18 +222,18 @@ def value_wide(facts: DataFrame, as_of) -> DataFrame:
             F.sum(F.when(c, F.col("nbv"))).cast(AMOUNT).alias(col_name("nbv", h)),
             F.count(F.when(c, 1)).alias(col_name("_n", h)),
         ]
-    return facts.groupBy("writer_id").agg(*aggs)
+    return _of_roster(facts.groupBy("writer_id").agg(*aggs), roster)
 
 
-def agent_value_kpis(facts: DataFrame, as_of) -> DataFrame:
+def agent_value_kpis(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writing agent and horizon: issued APE credited and NBV."""
-    return _stack_nonempty(value_wide(facts, as_of), ALL_HORIZONS, ["issued_ape", "nbv"], "_n")
+    return _stack_nonempty(value_wide(facts, roster, as_of), ALL_HORIZONS, ["issued_ape", "nbv"], "_n")
 
 
 VOLUME = ("owners", "insureds", "policies")
 
 
-def volume_wide(facts: DataFrame, as_of) -> DataFrame:
+def volume_wide(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writer, one row: distinct owners, insureds and policies issued for every horizon.
 
     The three distinct counts share one pass: each coverage is tagged as
@@ -247,19 +255,19 @@ def volume_wide(facts: DataFrame, as_of) -> DataFrame:
     per_id = tagged.groupBy("writer_id", F.col("_t.k").alias("k"), F.col("_t.id").alias("id")).agg(
         *[F.max(flag(c)).alias(h) for h, c in flags.items()]
     )
-    per_id = per_id.where(F.col("id").isNotNull())
-    return per_id.groupBy("writer_id").agg(
+    per_writer = per_id.where(F.col("id").isNotNull()).groupBy("writer_id").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("k") == m, F.col(h))), F.lit(0)).cast("long").alias(col_name(m, h))
             for h in flags
             for m in VOLUME
         ]
     )
+    return _of_roster(per_writer, roster)
 
 
-def agent_volume_kpis(facts: DataFrame, as_of) -> DataFrame:
+def agent_volume_kpis(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writing agent and horizon: distinct owners, insureds and policies issued."""
-    out = stack_horizons(volume_wide(facts, as_of), ["writer_id"], ALL_HORIZONS, list(VOLUME))
+    out = stack_horizons(volume_wide(facts, roster, as_of), ["writer_id"], ALL_HORIZONS, list(VOLUME))
     return out.where(F.col("policies") > 0)
 
 
@@ -268,7 +276,7 @@ QUALITY = ("issued", "not_taken", "rejected", "lapsed")
 
 def quality_wide(current, roster, as_of) -> DataFrame:
     """Per roster writer with policies: issued, not-taken, rejected, lapsed and all policy counts per rolling horizon."""
-    pol = current.where(F.col("effective_on") <= as_date(as_of)).join(_roster_ids(roster), "writer_id", "left_semi")
+    pol = current.where(F.col("effective_on") <= as_date(as_of))
     flags = {h: c for h, c in calendar_horizon_flags(F.col("effective_on"), as_of).items() if h in ROLLING}
     s = F.col("status")
     kinds = {
@@ -278,9 +286,10 @@ def quality_wide(current, roster, as_of) -> DataFrame:
         "lapsed": s == "B",
         "_n": F.lit(True),
     }
-    return pol.groupBy("writer_id").agg(
+    per_writer = pol.groupBy("writer_id").agg(
         *[F.count(F.when(c & k, 1)).alias(col_name(name, h)) for h, c in flags.items() for name, k in kinds.items()]
     )
+    return _of_roster(per_writer, roster)
 
 
 def _with_ratios(wide: DataFrame) -> DataFrame:
@@ -310,9 +319,11 @@ def agent_quality_ratios(current: DataFrame, roster: DataFrame, as_of) -> DataFr
 
 
 def agent_attrition_kpis(current: DataFrame, roster: DataFrame, as_of) -> DataFrame:
-    """Per writing agent and rolling horizon with any policy: distinct not-taken, rejected and lapsed policies."""
-    out = _stack_nonempty(quality_wide(current, roster, as_of), ROLLING, ["not_taken", "rejected", "lapsed"], "_n")
-    return out.select("writer_id", "horizon", *[F.col(m).cast("long") for m in ("not_taken", "rejected", "lapsed")])
+    """Per writing agent and rolling horizon with any such policy: distinct not-taken, rejected and lapsed policies."""
+    kinds = ["not_taken", "rejected", "lapsed"]
+    out = stack_horizons(quality_wide(current, roster, as_of), ["writer_id"], ROLLING, kinds)
+    out = out.select("writer_id", "horizon", *[F.col(kind).cast("long") for kind in kinds])
+    return out.where(F.col("not_taken") + F.col("rejected") + F.col("lapsed") > 0)
 
 
 TICKET_HORIZONS = ROLLING + ("prior_year",)
@@ -336,7 +347,7 @@ def agent_ticket_size(value_w: DataFrame, volume_w: DataFrame, roster: DataFrame
     return stack_horizons(wide, ["writer_id"], TICKET_HORIZONS, ["per_policy", "per_owner"])
 
 
-def diversity_wide(facts: DataFrame, relationships: DataFrame, as_of) -> DataFrame:
+def diversity_wide(facts: DataFrame, relationships: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writer, one row: distinct needs (all horizons) and inferred relationships (rolling horizons)."""
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
     rows = facts.join(relationships.select("policy_id", "coverage_no", "inferred"), ["policy_id", "coverage_no"], "left")
@@ -361,18 +372,19 @@ def diversity_wide(facts: DataFrame, relationships: DataFrame, as_of) -> DataFra
         rel = F.coalesce(F.sum(F.when(F.col("k") == "relationships", F.col(h))), F.lit(0)).cast("long")
         cols.append((rel if h in ROLLING else F.lit(None).cast("long")).alias(col_name("relationships", h)))
         cols.append(F.sum(F.when(F.col("k") == "_n", F.col(h))).alias(col_name("_n", h)))
-    return per_val.groupBy("writer_id").agg(*cols)
+    return _of_roster(per_val.groupBy("writer_id").agg(*cols), roster)
 
 
-def agent_diversity_kpis(facts: DataFrame, relationships: DataFrame, as_of) -> DataFrame:
+def agent_diversity_kpis(facts: DataFrame, relationships: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writing agent and horizon: distinct needs sold, and distinct inferred relationships (rolling only)."""
-    return _stack_nonempty(diversity_wide(facts, relationships, as_of), ALL_HORIZONS, ["needs", "relationships"], "_n")
+    wide = diversity_wide(facts, relationships, roster, as_of)
+    return _stack_nonempty(wide, ALL_HORIZONS, ["needs", "relationships"], "_n")
 
 
 RIDER_REPEAT = ("rider_ape", "repeat_ape", "repeat_nbv")
 
 
-def rider_repeat_wide(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
+def rider_repeat_wide(facts: DataFrame, repeats: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writer, one row: rider APE, repeat-sale APE and repeat-sale NBV for every horizon (0 when missing)."""
     rows = facts.join(repeats.where(F.col("is_repeat") == 1).select("policy_id", F.lit(True).alias("_rep")), "policy_id", "left")
     flags = calendar_horizon_flags(F.col("effective_on"), as_of)
@@ -387,12 +399,12 @@ def rider_repeat_wide(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
             F.coalesce(F.sum(F.when(c & rep, F.col("nbv"))).cast(AMOUNT), zero).alias(col_name("repeat_nbv", h)),
             F.count(F.when(c, 1)).alias(col_name("_n", h)),
         ]
-    return rows.groupBy("writer_id").agg(*aggs)
+    return _of_roster(rows.groupBy("writer_id").agg(*aggs), roster)
 
 
-def agent_rider_repeat_kpis(facts: DataFrame, repeats: DataFrame, as_of) -> DataFrame:
+def agent_rider_repeat_kpis(facts: DataFrame, repeats: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Per writing agent and horizon: rider APE, repeat-sale APE and repeat-sale NBV credited (0 when missing)."""
-    return _stack_nonempty(rider_repeat_wide(facts, repeats, as_of), ALL_HORIZONS, list(RIDER_REPEAT), "_n")
+    return _stack_nonempty(rider_repeat_wide(facts, repeats, roster, as_of), ALL_HORIZONS, list(RIDER_REPEAT), "_n")
 
 
 def agent_persistency(current: DataFrame, roster: DataFrame, as_of) -> DataFrame:
@@ -402,13 +414,13 @@ def agent_persistency(current: DataFrame, roster: DataFrame, as_of) -> DataFrame
         F.col("issued_on").isNotNull()
         & not_in_codes(F.col("status"), config.PERF_NOT_ISSUED)
         & (F.col("effective_on") <= a)
-    ).join(_roster_ids(roster), "writer_id", "left_semi")
+    )
     lapsed = (F.col("status") == "B") & (F.col("ended_on") <= a)
     months = F.months_between(F.col("ended_on"), F.col("issued_on"), False)
     # One row per policy in the current table, so plain counts are distinct counts.
     aggs = [F.count(F.lit(1)).alias("issued")]
     aggs += [F.count(F.when(lapsed & (months < n), 1)).alias(f"_l{n}") for n in (14, 20, 26)]
-    agg = pol.groupBy("writer_id").agg(*aggs)
+    agg = _of_roster(pol.groupBy("writer_id").agg(*aggs), roster)
     return agg.select(
         "writer_id",
         F.col("issued").cast("long"),
@@ -421,21 +433,22 @@ def _last_12_months(d, as_of):
     return k.between(0, 11)
 
 
-def monthly_sales_vs_peers(facts: DataFrame, as_of) -> DataFrame:
+def monthly_sales_vs_peers(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Issued APE per agent and calendar month over the last 12 months, with the mean over agents who sold."""
     rows = facts.where(_last_12_months(F.col("effective_on"), as_of))
     per = rows.groupBy("writer_id", F.trunc("effective_on", "month").alias("month")).agg(
         F.sum("credit").cast(AMOUNT).alias("issued_ape")
     )
+    per = _of_roster(per, roster)
     # At most 12 months: the peer table is tiny.
     peers = per.groupBy("month").agg(F.avg(F.col("issued_ape").cast("double")).alias("peer_mean"))
     return per.join(F.broadcast(peers), "month").select("writer_id", "month", "issued_ape", "peer_mean")
 
 
-def product_mix_vs_peers(facts: DataFrame, as_of) -> DataFrame:
+def product_mix_vs_peers(facts: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Twelve-month issued APE per agent and need, with the total over all agents for that need."""
     rows = facts.where(_last_12_months(F.col("effective_on"), as_of))
-    per = rows.groupBy("writer_id", "need").agg(F.sum("credit").cast(AMOUNT).alias("issued_ape"))
+    per = _of_roster(rows.groupBy("writer_id", "need").agg(F.sum("credit").cast(AMOUNT).alias("issued_ape")), roster)
     totals = per.groupBy(F.col("need").alias("_need")).agg(F.sum("issued_ape").cast(AMOUNT).alias("all_agents_ape"))
     return per.join(F.broadcast(totals), per["need"].eqNullSafe(totals["_need"])).select(
         "writer_id", "need", "issued_ape", "all_agents_ape"
@@ -446,8 +459,7 @@ def agent_claim_kpis(claims: DataFrame, current: DataFrame, roster: DataFrame, a
     """Per writing agent: claims received over three years on its policies, approvals and pending claims."""
     a = as_date(as_of)
     recent = claims.where(F.col("received_on").between(F.date_add(F.add_months(a, -36), 1), a))
-    pol = current.select("policy_id", "writer_id").join(_roster_ids(roster), "writer_id", "left_semi")
-    rows = recent.join(pol, "policy_id")
+    rows = recent.join(current.select("policy_id", "writer_id"), "policy_id")
     approved = F.col("status") == "A"
     agg = rows.groupBy("writer_id").agg(
         F.count(F.lit(1)).alias("claims"),
@@ -456,6 +468,7 @@ def agent_claim_kpis(claims: DataFrame, current: DataFrame, roster: DataFrame, a
         F.sum(F.when(approved, F.col("approved_amount"))).cast("decimal(28,2)").alias("approved_amount"),
         F.count(F.when((F.col("status") == "I") & (F.col("received_on") > F.add_months(a, -12)), 1)).alias("pending_1y"),
     )
+    agg = _of_roster(agg, roster)
     return agg.select(
         "writer_id",
         F.col("claims").cast("long"),
@@ -584,12 +597,14 @@ def agent_performance(
     issued sales keep NULL KPIs.
     """
     roster = agent_roster(agents, as_of)
-    facts = stage(performance_facts(current, coverages, plans, history, roster, as_of))
-    value = value_wide(facts, as_of)
-    volume = volume_wide(facts, as_of)
+    facts = stage(performance_facts(current, coverages, plans, history, as_of))
+    # Each is one row per agent and read more than once.
+    value = stage(value_wide(facts, roster, as_of))
+    volume = stage(volume_wide(facts, roster, as_of))
     rels = policy_relationship_detail(current, coverages, holders)
     quality = _with_ratios(quality_wide(current, roster, as_of))
-    diversity = diversity_wide(facts, rels, as_of)
+    diversity = diversity_wide(facts, rels, roster, as_of)
+    repeats = rider_repeat_wide(facts, repeat_sales(current), roster, as_of)
     blocks = [
         _flatten(value, "writer_id", ["issued_ape", "nbv"], ALL_HORIZONS),
         _flatten(volume, "writer_id", list(VOLUME), ALL_HORIZONS),
@@ -597,7 +612,7 @@ def agent_performance(
         _flatten(ticket_wide(value, volume, roster), "writer_id", ["per_policy", "per_owner"], TICKET_HORIZONS),
         _flatten(diversity, "writer_id", ["needs"], ALL_HORIZONS),
         _flatten(diversity, "writer_id", ["relationships"], ROLLING),
-        _flatten(rider_repeat_wide(facts, repeat_sales(current), as_of), "writer_id", list(RIDER_REPEAT), ALL_HORIZONS),
+        _flatten(repeats, "writer_id", list(RIDER_REPEAT), ALL_HORIZONS),
         agent_persistency(current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
         agent_claim_kpis(claims, current, roster, as_of).withColumnRenamed("writer_id", "agent_id"),
         lapse_watchlist(scores, current, roster, as_of)

@@ -9,4 +9,4 @@ ph AS (SELECT 'm1' AS horizon, * FROM pol WHERE k = 0 UNION ALL SELECT 'm3', * F
 qc AS (SELECT writer_id, horizon, count(*) FILTER (WHERE status NOT IN ('A', 'N', 'R')) AS issued,
          count(*) FILTER (WHERE status IN ('A', 'N')) AS not_taken, count(*) FILTER (WHERE status = 'R') AS rejected,
          count(*) FILTER (WHERE status = 'B') AS lapsed FROM ph GROUP BY ALL)
-SELECT writer_id, horizon, not_taken, rejected, lapsed FROM qc
+SELECT writer_id, horizon, not_taken, rejected, lapsed FROM qc WHERE not_taken + rejected + lapsed > 0

@@ -218,12 +218,10 @@ def test_serviced_policy_facts(spark):
     assert rows[2].lapsed == 1 and rows[2].in_force == 0 and rows[2].tenure_months == (d("2001-01-30") - d("2000-01-01")).days // 30
 
 
-def test_global_index_both_paths(spark):
+def test_global_index(spark):
     from lifemart.operators.ranking import global_index
 
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") * 7919 % 101).alias("v"))
-    for materialize in (True, False):
-        out = global_index(df, [F.col("v").desc(), F.col("id")], partitions=7, materialize=materialize)
-        got = {r.id: r._gidx for r in out.collect()}
-        native = df.selectExpr("id", "row_number() over (order by v desc, id) - 1 as i").collect()
-        assert got == {r.id: r.i for r in native}
+    got = {r.id: r._gidx for r in global_index(df, [F.col("v").desc(), F.col("id")], partitions=7).collect()}
+    native = df.selectExpr("id", "row_number() over (order by v desc, id) - 1 as i").collect()
+    assert got == {r.id: r.i for r in native}
