@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifemart.config import DEFAULT_AS_OF
+from lifemart.functions.dates import day_after
 from lifemart.plans import agent_performance as perf
 from lifemart.plans import agent_rfm as rfm
 from lifemart.plans import customer_profile as prof
 from lifemart.plans import customer_value as val
 from lifemart.models import lapse as lapse_model
 from lifemart.models import segments
-from lifemart.plans import approximate, batch, quality
+from lifemart.plans import approximate, batch, portfolio, quality, teams
 from lifemart.sources import ingest
 from lifemart.plans.snapshots import policy_month_image, write_policy_month
 from lifemart.sources.snapshots import latest_scores, scan_snapshot
@@ -64,9 +65,9 @@ def hit_validation_quarantine(spark, root) -> DataFrame:
     folder = run_folder(spark, "hit_validation_quarantine")
     valid, quarantined = os.path.join(folder, "valid_hits"), os.path.join(folder, "quarantined_hits")
     ingest.write_hit_split(checked, valid, quarantined)
-    cols = checked.columns
-    back = spark.read.parquet(valid).withColumn("reason", F.lit(None).cast("string")).select(*cols)
-    return back.unionByName(spark.read.parquet(quarantined).select(*cols))
+    # With their schema given, tables without a single row read as empty.
+    read = spark.read.schema(checked.schema)
+    return read.parquet(valid).unionByName(read.parquet(quarantined))
 
 
 def payment_ingest_dedup(spark, root) -> DataFrame:
@@ -81,6 +82,40 @@ def score_snapshot_with_fallback(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return latest_scores(_open(spark, root).model_scores, as_of)
 
 
+# Portfolio over time ------------------------------------------------------
+
+
+def _current_as_of(t: SourceTables, as_of) -> DataFrame:
+    return ingest.current_policies(t.policies, as_of)
+
+
+def inforce_movement(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return portfolio.inforce_movement(_current_as_of(_open(spark, root), as_of), as_of)
+
+
+def premium_income_forecast(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return portfolio.premium_income_forecast(_current_as_of(t, as_of), t.plans, t.model_scores, as_of)
+
+
+def vip_tier_migration(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return portfolio.vip_tier_migration(_current_as_of(_open(spark, root), as_of), as_of)
+
+
+def lapse_score_backtest(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return portfolio.lapse_score_backtest(t.model_scores, _current_as_of(t, as_of), as_of)
+
+
+def policy_version_history(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the loads known by ``as_of`` as a history table, merge the whole feed into it and read the versions."""
+    policies = _open(spark, root).policies
+    table = os.path.join(run_folder(spark, "policy_version_history"), "policy_loads")
+    ingest.merge_policy_loads(spark, policies.where(F.col("loaded_at") < day_after(as_of)), table)
+    ingest.merge_policy_loads(spark, policies, table)
+    return portfolio.policy_versions(ingest.read_current_table(spark, table))
+
+
 # Customer profile --------------------------------------------------------
 
 
@@ -160,6 +195,21 @@ def agent_sales(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return rfm.agent_sales(_current(t), t.coverages, as_of)
 
 
+def agent_first_year_commission(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return rfm.agent_first_year_commission(_current(t), t.coverages, t.commission_entries, as_of)
+
+
+def agent_sales_outcomes(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return rfm.agent_sales_outcomes(_current(t), t.coverages, t.plans, as_of)
+
+
+def team_sales_rollup(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return teams.team_sales_rollup(t.agents, rfm.agent_sales(_current(t), t.coverages, as_of))
+
+
 def agent_need_breadth(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return rfm.agent_need_breadth(_current(t), t.coverages, t.plans, as_of)
@@ -348,6 +398,21 @@ def customer_holdings(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return val.customer_holdings(detail, cur, t.agents, val.owner_rollup(cur, as_of), as_of)
 
 
+def owner_servicing_profile(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return val.owner_servicing_profile(_current(t), t.coverages, t.agents, as_of)
+
+
+def customer_lifetime_value(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    cur = stage(_current(t))
+    detail = val.coverage_nbv_detail(cur, t.coverages, t.agents, t.plans, t.margin_history, as_of)
+    ltv = stage(val.policy_ltv(detail, val.premium_schedule(cur, as_of), cur))
+    risk = val.risk_adjusted_ltv(ltv, t.claims, t.model_scores, as_of)
+    owners = val.pure_agency_owners(cur, t.agents, as_of)
+    return val.customer_lifetime_value(owners, ltv, risk, cur, t.model_scores, as_of)
+
+
 def customer_recency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)

@@ -111,7 +111,9 @@ def _sales_coverages(current: DataFrame, coverages: DataFrame, as_of) -> DataFra
     # Repeated coverage rows are exact copies, so filtering before de-duplicating is equivalent and
     # lets the date filter reach the scan.
     cov = distinct_coverages(coverages.where(F.col("effective_on") <= as_date(as_of)))
-    pol = current.select("policy_id", "writer_id", "owner_id", F.col("status").alias("policy_status"), "pay_mode")
+    pol = current.select(
+        "policy_id", "writer_id", "owner_id", F.col("status").alias("policy_status"), "pay_mode", "issued_on", "ended_on"
+    )
     return cov.join(pol, "policy_id").withColumn(
         "issued", not_in_codes(F.col("policy_status"), config.RFM_NOT_ISSUED)
     )
@@ -444,6 +446,70 @@ def agent_winback(winbacks: DataFrame) -> DataFrame:
     )
 
 
+def coverage_commissions(facts: DataFrame, commissions: DataFrame) -> DataFrame:
+    """First-year commission of the writing agent on each coverage that has any: policy_id, coverage_no, fyc.
+
+    ``facts`` has one row per coverage with its policy's writer. Ledger entries
+    name the insured, plan and version; where coverages of a policy share all
+    three, the one with the lowest number gets the whole sum.
+    """
+    keys = ["policy_id", "insured_id", "plan_id", "version", "writer_id"]
+    earned = (
+        commissions.where(
+            (F.col("entry_code") == "commission")
+            & (F.col("account") == "first_year")
+            & F.col("extract_type").isin("N", "X")
+            & F.col("side").isin("D", "C")
+        )
+        .dropDuplicates(["entry_id"])
+        .groupBy("policy_id", "insured_id", "plan_id", "version", F.col("agent_id").alias("writer_id"))
+        .agg(F.sum(F.when(F.col("side") == "D", F.col("amount")).otherwise(-F.col("amount"))).alias("fyc"))
+    )
+    credited = facts.groupBy(*keys).agg(F.min("coverage_no").alias("coverage_no"))
+    return credited.join(earned, keys).select("policy_id", "coverage_no", F.col("fyc").cast("decimal(38,2)").alias("fyc"))
+
+
+def agent_first_year_commission(current: DataFrame, coverages: DataFrame, commissions: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: first-year commission in total, on base coverages and on riders."""
+    facts = _sales_coverages(current, coverages, as_of)
+    earned = facts.join(coverage_commissions(facts, commissions), ["policy_id", "coverage_no"])
+    sums = []
+    for h, cond in trailing_horizon_flags(F.col("effective_on"), as_of).items():
+        part = lambda test: F.coalesce(F.sum(F.when(cond & test, F.col("fyc"))), F.lit(0)).cast("decimal(38,2)")
+        base = F.coalesce(F.col("kind") == "B", F.lit(False))
+        sums += [
+            F.count(F.when(cond, 1)).alias(col_name("_n", h)),
+            part(F.lit(True)).alias(col_name("fyc", h)),
+            part(base).alias(col_name("fyc_base", h)),
+            part(~base).alias(col_name("fyc_rider", h)),
+        ]
+    wide = earned.groupBy("writer_id").agg(*sums)
+    out = stack_horizons(wide, ["writer_id"], SALES_HORIZONS, ["fyc", "fyc_base", "fyc_rider", "_n"])
+    return out.where(F.col("_n") > 0).drop("_n")
+
+
+def agent_sales_outcomes(current: DataFrame, coverages: DataFrame, plans: DataFrame, as_of) -> DataFrame:
+    """Per writing agent and horizon: coverages and APE not taken or rejected, and issued coverages per need."""
+    facts = _sales_coverages(current, coverages, as_of)
+    facts = facts.join(F.broadcast(plans.select("plan_id", "need")), "plan_id", "left")  # a fixed reference table
+    ended, ape = ended_by(F.col("ended_on"), as_of), annual_premium(F.col("premium"), F.col("pay_mode"))
+    outcomes = {
+        "not_taken": in_codes(F.col("policy_status"), config.STATUS_NOT_TAKEN) & ended,
+        "rejected": in_codes(F.col("policy_status"), config.STATUS_REJECTED) & ended,
+    }
+    sums = []
+    for h, cond in trailing_horizon_flags(F.col("effective_on"), as_of).items():
+        sums.append(F.count(F.when(cond, 1)).alias(col_name("_n", h)))
+        for name, test in outcomes.items():
+            sums.append(F.count(F.when(cond & test, 1)).alias(col_name(name, h)))
+            sums.append(F.sum(F.when(cond & test, ape)).cast("decimal(38,6)").alias(col_name(f"{name}_ape", h)))
+        for need in config.NEEDS:
+            sums.append(F.count(F.when(cond & F.col("issued") & (F.col("need") == need), 1)).alias(col_name(need, h)))
+    names = ["not_taken", "not_taken_ape", "rejected", "rejected_ape", *config.NEEDS]
+    out = stack_horizons(facts.groupBy("writer_id").agg(*sums), ["writer_id"], SALES_HORIZONS, [*names, "_n"])
+    return out.where(F.col("_n") > 0).drop("_n")
+
+
 def coverage_sales_facts(
     current: DataFrame, coverages: DataFrame, roles: DataFrame, plans: DataFrame, commissions: DataFrame, as_of
 ) -> DataFrame:
@@ -455,20 +521,11 @@ def coverage_sales_facts(
     whether the owner still holds an active owner link.
     """
     a = as_date(as_of)
-    facts = _sales_coverages(current, coverages, as_of).join(
-        current.select("policy_id", "issued_on"), "policy_id"
-    )
+    facts = _sales_coverages(current, coverages, as_of)
+    fyc = coverage_commissions(facts, commissions)
     need = plans.select("plan_id", "need")
     facts = facts.join(F.broadcast(need), "plan_id", "left")
-    fyc = (
-        commissions.dropDuplicates(["entry_id"])
-        .where((F.col("entry_code") == "commission") & (F.col("account") == "first_year") & F.col("agent_id").isNotNull())
-        .groupBy("policy_id", "insured_id", "plan_id", "version", F.col("agent_id").alias("writer_id"))
-        .agg(
-            F.sum(F.when(F.col("side") == "D", F.col("amount")).otherwise(-F.col("amount"))).alias("fyc")
-        )
-    )
-    facts = facts.join(fyc, ["policy_id", "insured_id", "plan_id", "version", "writer_id"], "left")
+    facts = facts.join(fyc, ["policy_id", "coverage_no"], "left")
     owners = (
         roles.where((F.col("status") == "A") & (F.col("role") == "O"))
         .select("policy_id", F.col("client_id").alias("owner_id"))

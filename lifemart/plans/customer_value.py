@@ -371,20 +371,23 @@ def risk_adjusted_ltv(ltv: DataFrame, claims: DataFrame, scores: DataFrame, as_o
     )
 
 
+def vip_tier(total_ape: Column, long_policies: Column) -> Column:
+    """VIP tier of an owner by total APE in reporting currency; silver also needs a policy in force ten years."""
+    return (
+        F.when(total_ape >= config.VIP_ELITE, "elite")
+        .when(total_ape >= config.VIP_PLATINUM, "platinum")
+        .when(total_ape >= config.VIP_GOLD, "gold")
+        .when((total_ape >= config.VIP_SILVER) & (long_policies > 0), "silver")
+        .otherwise("other")
+    )
+
+
 def vip_segment(rollup: DataFrame) -> DataFrame:
     """Per in-force owner: VIP tier by total APE in reporting currency; silver also needs a policy in force ten years."""
     agg = rollup.where(F.col("any_in_force") == 1).select(
         "owner_id", (F.col("in_force_ape").cast("double") / FX).alias("total_ape"), "long_policies"
     )
-    t = F.col("total_ape")
-    tier = (
-        F.when(t >= config.VIP_ELITE, "elite")
-        .when(t >= config.VIP_PLATINUM, "platinum")
-        .when(t >= config.VIP_GOLD, "gold")
-        .when((t >= config.VIP_SILVER) & (F.col("long_policies") > 0), "silver")
-        .otherwise("other")
-    )
-    return agg.withColumn("tier", tier)
+    return agg.withColumn("tier", vip_tier(F.col("total_ape"), F.col("long_policies")))
 
 
 def adjusted_income(holders: DataFrame, current: DataFrame, as_of) -> DataFrame:
@@ -683,3 +686,73 @@ def customer_value(
     ]
     out = attach_features(spine, blocks, "owner_id")
     return out.select(a.alias("image_date"), "*")
+
+
+def customer_lifetime_value(
+    owners: DataFrame, ltv: DataFrame, risk_ltv: DataFrame, current: DataFrame, scores: DataFrame, as_of
+) -> DataFrame:
+    """Per pure agency owner: lifetime value before and after claims and lapse risk, shortest term, lapse deciles.
+
+    ``owners``, ``ltv`` and ``risk_ltv`` come from ``pure_agency_owners``,
+    ``policy_ltv`` and ``risk_adjusted_ltv``.
+    """
+    deciles = latest_scores(scores.where(F.col("model").isin("lapse", "early_lapse")), as_of)
+    deciles = deciles.groupBy(F.col("entity_id").alias("policy_id")).agg(
+        *[F.min(F.when(F.col("model") == m, F.col("decile").cast("int"))).alias(f"{m}_decile") for m in ("lapse", "early_lapse")]
+    )
+    policies = (
+        ltv.join(risk_ltv.drop("p_lapse"), "policy_id", "left")
+        .join(current.select("policy_id", "owner_id", "term_years"), "policy_id")
+        .join(deciles, "policy_id", "left")
+    )
+    sums = ["ape", "rider_ape", "riders", "ltv", "earned", "future", "claims", "adj_total", "adj_earned", "adj_future"]
+    lowest = {"shortest_term": "term_years", "lapse_decile": "lapse_decile", "early_lapse_decile": "early_lapse_decile"}
+    # Summed up per owner first, so that an owner of very many policies is one row in the join.
+    per_owner = policies.groupBy("owner_id").agg(
+        *[F.sum(name).alias(name) for name in sums], *[F.min(name).cast("int").alias(out) for out, name in lowest.items()]
+    )
+    found = per_owner.join(owners.select("owner_id"), "owner_id")
+    return found.select(
+        "owner_id",
+        *sums[:3],
+        F.when(F.col("ape") != 0, F.col("ltv") / F.col("ape")).alias("margin"),
+        *sums[3:],
+        *lowest,
+        flag((F.col("lapse_decile") < 4) | (F.col("early_lapse_decile") < 4)).alias("lapse_prone"),
+    )
+
+
+def owner_servicing_profile(current: DataFrame, coverages: DataFrame, agents: DataFrame, as_of) -> DataFrame:
+    """Per owner of live agency business: coverages by payment method, and who services them."""
+    a = as_date(as_of)
+    agency = agents.where(F.col("channel") == "Agency")
+    last_day = F.when(F.col("terminated_on") <= a, F.col("terminated_on")).otherwise(a)
+    years = F.when(~F.col("class_code").isin("04", "05", "97", "98"), F.datediff(last_day, "joined_on") / F.lit(365.25))
+    servicers = agency.join(agent_tier_flags(agents), "agent_id").select(
+        F.col("agent_id").alias("servicer_id"), "is_mdrt", "is_cot", "is_tot", years.alias("years")
+    )
+    policies = current.where((F.col("effective_on") <= a) & ~F.col("status").isin("6", "8"))
+    live = distinct_coverages(coverages.where(in_codes(F.col("status"), config.IN_FORCE))).groupBy("policy_id")
+    # One row per policy before the agents are joined.
+    rows = (
+        policies.join(live.agg(F.count(F.lit(1)).alias("n")), "policy_id")
+        .join(agency.select(F.col("agent_id").alias("writer_id")), "writer_id")
+        .join(servicers, "servicer_id")
+    )
+    method, known = fold_code(F.col("pay_method")), ["cash", "cheque", "transfer"]
+    count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("long")
+    other = method.isNull() | ~F.lower(method).isin(known)
+    per_owner = rows.groupBy("owner_id").agg(
+        F.sum("n").cast("long").alias("coverages"),
+        *[count(F.lower(method) == name).alias(name) for name in known],
+        count(other).alias("other_method"),
+        F.max(flag(F.col("servicer_id") == F.col("writer_id"))).alias("same_agent"),
+        *[F.max(f"is_{name}").alias(f"has_{name}") for name in ("mdrt", "cot", "tot")],
+        (F.sum(F.col("years") * F.col("n")) / F.sum(F.when(F.col("years").isNotNull(), F.col("n")))).alias("servicer_years"),
+    )
+    orphans = orphan_status(current, agents, as_of).groupBy("owner_id").agg(F.max("owner_unassigned").alias("_unassigned"))
+    out = per_owner.join(orphans, "owner_id", "left")
+    return out.withColumn("owner_unassigned", F.coalesce("_unassigned", F.lit(0))).select(
+        "owner_id", "coverages", *known, "other_method", "same_agent", "has_mdrt", "has_cot", "has_tot",
+        "owner_unassigned", "servicer_years",
+    )

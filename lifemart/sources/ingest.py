@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,27 +137,43 @@ def write_payments(payments: DataFrame, path: str) -> None:
 
 
 def _latest_version(spark, table_root: str) -> int | None:
-    """Highest committed ``version=<n>`` folder of a versioned table, or None when there is none.
+    """Highest complete ``version=<n>`` folder of a versioned table, or None when there is none.
 
-    A failed write leaves only hidden temporary files in its folder, so
-    partition discovery sees committed versions only.
+    A version is complete once its writer has left its ``_SUCCESS`` file. Any
+    error other than a missing table is raised, so that trouble with storage
+    never passes for an empty table.
     """
-    try:
-        versions = spark.read.parquet(table_root).select("version").distinct()
-    except AnalysisException:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return None
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    done = lambda n: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}/version={n}/_SUCCESS"))
+    return max(filter(done, versions), default=None)
 
 
 def read_current_table(spark, table_root: str) -> DataFrame | None:
-    """The latest committed version of the current policy table, or None before the first upsert."""
+    """The latest committed version of a versioned table, or None before the first write."""
     version = _latest_version(spark, table_root)
     if version is None:
         return None
     return spark.read.parquet(f"{table_root}/version={version}")
 
 
+def merge_policy_loads(spark, feed: DataFrame, table_root: str) -> int:
+    """Add a feed to the table of all policy loads at ``table_root``; returns the committed version.
+
+    Each load (policy_id, loaded_at) is held once, so the same feed again
+    changes nothing and feeds may arrive in any order.
+    """
+    known = read_current_table(spark, table_root)
+    loads = (feed if known is None else known.unionByName(feed)).dropDuplicates(["policy_id", "loaded_at"])
+    version = (_latest_version(spark, table_root) or 0) + 1
+    loads.write.mode("overwrite").parquet(f"{table_root}/version={version}")
+    return version
+
+
 def upsert_current_policies(spark, feed: DataFrame, table_root: str) -> int:
     """Merge a policy feed into the current policy table at ``table_root``; returns the committed version.
 
