@@ -138,12 +138,12 @@ def first_policy(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def portal_activity(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    return prof.portal_activity(t.policy_holders, t.web_hits, as_of)
+    return prof.portal_activity(t.policy_holders, prof.web_activity(t.web_hits, as_of))
 
 
 def app_activity(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    return prof.app_activity(t.policy_holders, t.web_hits, as_of)
+    return prof.app_activity(t.policy_holders, prof.web_activity(t.web_hits, as_of))
 
 
 def dependant_count(spark, root) -> DataFrame:
@@ -163,7 +163,9 @@ def customer_lifecycle(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def customer_profile_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    return prof.customer_profile(t.policy_holders, t.policy_roles, stage(_current(t)), t.web_hits, t.nation, as_of)
+    activity = stage(prof.web_activity(t.web_hits, as_of))
+    current = stage(_current_as_of(t, as_of))
+    return prof.customer_profile(t.policy_holders, t.policy_roles, current, activity, t.nation, as_of)
 
 
 # Agent RFM ---------------------------------------------------------------
@@ -279,14 +281,9 @@ def coverage_sales_facts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_rfm_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
+    current = stage(_current_as_of(t, as_of))
     return rfm.agent_rfm(
-        t.agents,
-        stage(_current(t)),
-        stage(ingest.current_policies(t.policies, as_of)),
-        t.coverages,
-        t.plans,
-        t.claims,
-        as_of,
+        t.agents, current, t.coverages, t.policy_roles, t.plans, t.claims, t.commission_entries, as_of
     )
 
 
@@ -415,19 +412,21 @@ def customer_lifetime_value(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def customer_recency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
-    app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+    activity = stage(prof.web_activity(t.web_hits, as_of))
+    portal = prof.portal_activity(t.policy_holders, activity)
+    app = prof.app_activity(t.policy_holders, activity)
     return val.customer_recency(val.owner_rollup(_current(t), as_of), portal, app, as_of)
 
 
 def customer_value_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
-    app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+    activity = stage(prof.web_activity(t.web_hits, as_of))
+    portal = prof.portal_activity(t.policy_holders, activity)
+    app = prof.app_activity(t.policy_holders, activity)
     return val.customer_value(
         t.policy_holders,
         t.agents,
-        stage(_current(t)),
+        stage(_current_as_of(t, as_of)),
         t.coverages,
         t.plans,
         t.margin_history,
@@ -558,8 +557,9 @@ def agent_tier_progress(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_performance_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
+    current = stage(_current_as_of(t, as_of))
     return perf.agent_performance(
-        t.agents, stage(_current(t)), t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
+        t.agents, current, t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
     )
 
 
@@ -650,6 +650,7 @@ def customer_value_clusters(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     holdings = live.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("policies"), F.sum("face_amount").alias("face")
     )
-    portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
-    app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+    activity = stage(prof.web_activity(t.web_hits, as_of))
+    portal = prof.portal_activity(t.policy_holders, activity)
+    app = prof.app_activity(t.policy_holders, activity)
     return segments.value_segments(segments.owner_features(owners, income, owner_ltv, holdings, portal, app))

@@ -570,19 +570,29 @@ def _wide(df: DataFrame, key: str, horizon_col: str, measures, horizons) -> Data
     )
 
 
+def agent_linked_owners(current: DataFrame, roles: DataFrame, as_of) -> DataFrame:
+    """Per servicing agent: clients with an active owner link to a policy it services."""
+    links = roles.where((F.col("status") == "A") & (F.col("role") == "O")).select("policy_id", "client_id")
+    served = current.where(F.col("effective_on") <= as_date(as_of)).select("policy_id", "servicer_id")
+    pairs = served.join(links, "policy_id").groupBy("servicer_id", "client_id").agg(F.lit(1).alias("one"))
+    return pairs.groupBy("servicer_id").agg(F.count("one").alias("linked_owners"))
+
+
 def agent_rfm(
     agents: DataFrame,
     current: DataFrame,
-    current_as_of: DataFrame,
     coverages: DataFrame,
+    roles: DataFrame,
     plans: DataFrame,
     claims: DataFrame,
+    commissions: DataFrame,
     as_of,
 ) -> DataFrame:
     """Month-end agent RFM table: one row per agent joined by ``as_of``.
 
     The profile is joined with the sales blocks (as writer) and the service
     blocks (as servicer); agents without sales or a book keep NULLs there.
+    ``current`` holds the policies as known at the end of the reporting day.
     Coverages are de-duplicated and written once, then shared by the sales,
     need, lapse and maturity blocks.
     """
@@ -602,19 +612,31 @@ def agent_rfm(
     breadth = _wide(
         agent_need_breadth(current, coverages, plans, as_of), "writer_id", "horizon", ["need_breadth"], SALES_HORIZONS
     )
+    earned = _wide(
+        agent_first_year_commission(current, coverages, commissions, as_of),
+        "writer_id",
+        "horizon",
+        ["fyc", "fyc_base", "fyc_rider"],
+        SALES_HORIZONS,
+    )
+    outcomes = agent_sales_outcomes(current, coverages, plans, as_of)
+    counts = [name for name in outcomes.columns if name not in ("writer_id", "horizon")]
+    outcomes = _wide(outcomes, "writer_id", "horizon", counts, SALES_HORIZONS)
     writer_blocks = [
-        b.withColumnRenamed("writer_id", "agent_id") for b in (sales, breadth, agent_activeness(current, as_of))
+        b.withColumnRenamed("writer_id", "agent_id")
+        for b in (sales, breadth, earned, outcomes, agent_activeness(current, as_of))
     ]
     servicer_blocks = [
         b.withColumnRenamed("servicer_id", "agent_id")
         for b in (
-            agent_book(current_as_of, as_of),
+            agent_book(current, as_of),
             agent_lapsed_customers(current, coverages, as_of),
             agent_maturing_customers(current, coverages, as_of),
             agent_claiming_customers(current, claims, as_of),
-            agent_new_customers(current_as_of, as_of),
+            agent_new_customers(current, as_of),
             agent_upsell(current, as_of),
             agent_winback(winback_policies(current, as_of)),
+            agent_linked_owners(current, roles, as_of),
         )
     ]
     out = attach_features(profile, writer_blocks + servicer_blocks, "agent_id")

@@ -1,9 +1,9 @@
 """The month-end run: build and write the four feature tables for one reporting date.
 
-The run first writes the month's current policy views (latest load overall,
-and as known at the end of the reporting day) to the output folder, which
-cuts the lineage every table shares and means the raw feed is merged once,
-not once per table. Each table is then written with partition overwrite on
+All tables are built from the policies as known at the end of the reporting
+day, so loads that arrive later never change a past month. The run first
+writes that view and the logins' web activity to the output folder: the policy
+feed is merged once and the hit log read once, not once per table. Each table is then written with partition overwrite on
 ``image_date``. A table whose month partition already exists is skipped
 unless ``force`` is set, so a run stopped half-way resumes with the tables
 it had not finished; rerunning a finished month is a no-op, and a forced
@@ -39,11 +39,10 @@ def _month_written(spark: SparkSession, path: str, as_of) -> bool:
         return False
 
 
-def _stage_current(spark: SparkSession, policies: DataFrame, as_of, out_root: str) -> tuple[DataFrame, DataFrame]:
-    views = {
-        "current_policies": current_policies(policies),
-        "current_policies_as_of": current_policies(policies, as_of),
-    }
+def _stage_shared(t: SourceTables, as_of, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """The month's policies and web activity, written once for all tables."""
+    spark = t.spark
+    views = {"policies": current_policies(t.policies, as_of), "web_activity": prof.web_activity(t.web_hits, as_of)}
     staged = []
     for name, df in views.items():
         path = os.path.join(out_root, "_staging", name)
@@ -52,15 +51,17 @@ def _stage_current(spark: SparkSession, policies: DataFrame, as_of, out_root: st
     return staged[0], staged[1]
 
 
-def build_output(name: str, t: SourceTables, current: DataFrame, current_as_of: DataFrame, as_of) -> DataFrame:
+def build_output(name: str, t: SourceTables, current: DataFrame, activity: DataFrame, as_of) -> DataFrame:
     """One of the four feature tables for ``as_of`` as a DataFrame."""
     if name == "customer_profile":
-        return prof.customer_profile(t.policy_holders, t.policy_roles, current, t.web_hits, t.nation, as_of)
+        return prof.customer_profile(t.policy_holders, t.policy_roles, current, activity, t.nation, as_of)
     if name == "agent_rfm":
-        return rfm.agent_rfm(t.agents, current, current_as_of, t.coverages, t.plans, t.claims, as_of)
+        return rfm.agent_rfm(
+            t.agents, current, t.coverages, t.policy_roles, t.plans, t.claims, t.commission_entries, as_of
+        )
     if name == "customer_value":
-        portal = prof.portal_activity(t.policy_holders, t.web_hits, as_of)
-        app = prof.app_activity(t.policy_holders, t.web_hits, as_of)
+        portal = prof.portal_activity(t.policy_holders, activity)
+        app = prof.app_activity(t.policy_holders, activity)
         return val.customer_value(
             t.policy_holders,
             t.agents,
@@ -88,10 +89,10 @@ def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: b
     t = SourceTables(spark, root)
     pending = [n for n in OUTPUTS if force or not _month_written(spark, os.path.join(out_root, n), as_of)]
     if pending:
-        current, current_as_of = _stage_current(spark, t.policies, as_of, out_root)
+        current, activity = _stage_shared(t, as_of, out_root)
 
         def build_and_write(name: str) -> None:
-            write_snapshot(build_output(name, t, current, current_as_of, as_of), os.path.join(out_root, name))
+            write_snapshot(build_output(name, t, current, activity, as_of), os.path.join(out_root, name))
 
         # The tables are independent; building and writing them from parallel
         # threads lets the scheduler fill idle executors while one table waits

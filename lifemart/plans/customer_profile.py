@@ -16,7 +16,7 @@ from lifemart.functions.rules import flag
 from lifemart.functions.text import fold_code, trim_space
 from lifemart.operators.joins import attach_features
 from lifemart.operators.ranking import best_row_per_key
-from lifemart.sources.ingest import user_hits
+from lifemart.sources.ingest import valid_user_hits
 
 ACTIVE_ROLES = ("O", "I", "T")
 
@@ -124,51 +124,47 @@ def first_policy(current: DataFrame, as_of) -> DataFrame:
     )
 
 
-def login_activity(hits: DataFrame) -> DataFrame:
-    """Per login: first hit, last hit other than the first, and hit count.
+def web_activity(hits: DataFrame, as_of) -> DataFrame:
+    """Per product and login, up to the reporting day: first and last valid hit, hits, first, last and active days.
 
-    The latest hit other than the earliest one is the overall latest hit
-    whenever there are two or more hits, so one map-side-combined aggregate
-    answers it; a shared login with millions of hits costs one row per task.
+    One pass over the log serves portal and app. Days come first, so that a
+    shared login with very many hits is one row per day and task.
     """
-    return hits.groupBy("login").agg(
-        F.min("hit_at").alias("registered_at"),
-        F.max("hit_at").alias("_last"),
-        F.count(F.lit(1)).alias("hits"),
-    ).select(
-        "login",
-        "registered_at",
-        F.when(F.col("hits") > 1, F.col("_last")).alias("last_login_at"),
-        "hits",
+    valid = valid_user_hits(hits, as_of)
+    per_day = valid.groupBy("product", "login", F.to_date("hit_at").alias("day")).agg(
+        F.min("hit_at").alias("first_at"), F.max("hit_at").alias("last_at"), F.count(F.lit(1)).alias("hits")
+    )
+    return per_day.groupBy("product", "login").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("hits").alias("hits"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
     )
 
 
-def portal_activity(holders: DataFrame, hits: DataFrame, as_of) -> DataFrame:
-    """Per portal account: registration (first valid portal hit) and last login, up to the reporting day."""
-    per_login = login_activity(user_hits(hits, "portal", as_of))
+def _accounts(holders: DataFrame, activity: DataFrame, product: str) -> DataFrame:
     accounts = holders.where(F.col("portal_login").isNotNull()).select("client_id", "portal_login")
-    return accounts.join(per_login, accounts["portal_login"] == per_login["login"]).select(
-        "client_id", "portal_login", "registered_at", "last_login_at", "hits"
-    )
+    logins = activity.where(F.col("product") == product)
+    return accounts.join(logins, accounts["portal_login"] == logins["login"])
+
+
+def portal_activity(holders: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per portal account: registration (first valid portal hit), last login other than it, and hits.
+
+    ``activity`` comes from ``web_activity``. The latest hit other than the
+    first is the latest of all whenever there are two or more.
+    """
+    last = F.when(F.col("hits") > 1, F.col("last_at")).alias("last_login_at")
+    rows = _accounts(holders, activity, "portal")
+    return rows.select("client_id", "portal_login", F.col("first_at").alias("registered_at"), last, "hits")
 
 
-def app_activity(holders: DataFrame, hits: DataFrame, as_of) -> DataFrame:
+def app_activity(holders: DataFrame, activity: DataFrame) -> DataFrame:
     """Per app user: first and last active day (a day after the first) and number of active days."""
-    days = user_hits(hits, "app", as_of).select("login", F.to_date("hit_at").alias("day"))
-    # Distinct (login, day) first: later aggregates see at most one row per active day.
-    per_day = days.distinct()
-    per_login = per_day.groupBy("login").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("_last"),
-        F.count(F.lit(1)).alias("active_days"),
-    )
-    accounts = holders.where(F.col("portal_login").isNotNull()).select("client_id", "portal_login")
-    return accounts.join(per_login, accounts["portal_login"] == per_login["login"]).select(
-        "client_id",
-        "first_day",
-        F.when(F.col("_last") > F.col("first_day"), F.col("_last")).alias("last_login_day"),
-        "active_days",
-    )
+    last = F.when(F.col("last_day") > F.col("first_day"), F.col("last_day")).alias("last_login_day")
+    return _accounts(holders, activity, "app").select("client_id", "first_day", last, "active_days")
 
 
 def dependant_count(roles: DataFrame) -> DataFrame:
@@ -225,14 +221,15 @@ def customer_profile(
     holders: DataFrame,
     roles: DataFrame,
     current: DataFrame,
-    hits: DataFrame,
+    activity: DataFrame,
     provinces: DataFrame,
     as_of,
 ) -> DataFrame:
     """Month-end customer profile: one row per client with an active policy role.
 
     Demographics, address, lifecycle, first / latest / last ended policy,
-    dependants and portal and app engagement, stamped with ``image_date``.
+    dependants and portal and app engagement (``activity``, from
+    ``web_activity``), stamped with ``image_date``.
     """
     summary = customer_policy_summary(roles, current)
     # Every client with an active policy role keeps a row, even without a client record.
@@ -252,7 +249,7 @@ def customer_profile(
         "last_effective",
     )
     life = customer_lifecycle(holders, summary, as_of)
-    address = customer_address(holders, roles, provinces).drop("address")
+    address = customer_address(holders, roles, provinces)
     picks = owner_policy_picks(current, as_of).select(
         F.col("owner_id").alias("client_id"),
         F.col("_first.policy_id").alias("first_policy_id"),
@@ -268,12 +265,12 @@ def customer_profile(
         F.col("_ended.channel_code").alias("last_ended_channel"),
     )
     deps = dependant_count(roles).withColumnRenamed("owner_id", "client_id")
-    portal = portal_activity(holders, hits, as_of).select(
+    portal = portal_activity(holders, activity).select(
         "client_id",
         F.col("registered_at").alias("portal_registered_at"),
         F.col("last_login_at").alias("portal_last_login_at"),
     )
-    app = app_activity(holders, hits, as_of).select(
+    app = app_activity(holders, activity).select(
         "client_id", F.col("first_day").alias("app_first_day"), F.col("last_login_day").alias("app_last_login_day")
     )
     profile = attach_features(

@@ -655,7 +655,9 @@ def customer_value(
             F.min("p_lapse").alias("min_p_lapse"),
         )
     )
-    deciles = value_deciles(owners, income, owner_value(risk, current)).drop("income", "value")
+    deciles = value_deciles(owners, income, owner_value(risk, current)).drop("income")
+    # The deciles rank the value of all an owner's policies, not only those in force.
+    deciles = deciles.withColumnRenamed("value", "ranked_value")
     timeliness = payment_timeliness(current, payments, as_of)
     pay_habits = timeliness.groupBy("owner_id").agg(
         F.max("owner_ever_late").alias("ever_late"),
@@ -667,7 +669,12 @@ def customer_value(
     vip = vip_segment(rollup).select("owner_id", "total_ape", "tier")
     gap = protection_gap(rollup, income, roles)
     propensity = best_propensity(scores, as_of).withColumnRenamed("client_id", "owner_id")
-    spine = pure_agency_owners(current, agents, as_of).join(owners, "owner_id", "left_semi")
+    pure = stage(pure_agency_owners(current, agents, as_of))
+    spine = pure.join(owners, "owner_id", "left_semi")
+    risks = customer_lifetime_value(pure, ltv, risk, current, scores, as_of)
+    servicing = owner_servicing_profile(current, coverages, agents, as_of)
+    methods = {name: f"{name}_coverages" for name in ("cash", "cheque", "transfer")}
+    renamed = {"coverages": "agency_coverages", "other_method": "other_method_coverages"} | methods
     blocks = [
         customer_holdings(detail, current, agents, rollup, as_of),
         owner_ltv,
@@ -683,6 +690,8 @@ def customer_value(
         first_two_products(current, as_of),
         owner_exposure(rollup),
         customer_recency(rollup, portal, app, as_of),
+        risks.select("owner_id", "shortest_term", "lapse_decile", "early_lapse_decile", "lapse_prone"),
+        servicing.withColumnsRenamed(renamed),
     ]
     out = attach_features(spine, blocks, "owner_id")
     return out.select(a.alias("image_date"), "*")

@@ -99,26 +99,28 @@ def validate_hits(hits: DataFrame, pages=config.PORTAL_PAGES, host=config.PORTAL
     )
 
 
-def user_hits(hits: DataFrame, product: str, as_of=None, portal_rules: bool = True) -> DataFrame:
-    """Distinct valid hits of one product with the trimmed login, cut at the end of the ``as_of`` day.
+def valid_user_hits(hits: DataFrame, as_of=None) -> DataFrame:
+    """Valid hits of users (hit_id, product, login, hit_at), each once, cut at the end of the ``as_of`` day.
 
     Portal hits must also come from an allowed page and host.
     """
-    # Repeated hit rows are exact copies: filter first so the predicates reach the scan.
+    allowed = F.lower(F.col("page")).isin(list(config.PORTAL_PAGES)) & (F.lower(F.col("host")) == config.PORTAL_HOST)
     h = hits.where(
-        (F.col("product") == product)
-        & (F.col("excluded") == 0)
+        (F.col("excluded") == 0)
         & ~F.col("source").isin(list(config.EXCLUDED_SOURCES))
         & F.col("visitor_high").isNotNull()
         & F.col("visitor_low").isNotNull()
+        & ((F.col("product") != "portal") | allowed)
     )
-    if product == "portal" and portal_rules:
-        h = h.where(
-            F.lower(F.col("page")).isin(list(config.PORTAL_PAGES)) & (F.lower(F.col("host")) == config.PORTAL_HOST)
-        )
     if as_of is not None:
         h = h.where(F.col("hit_at") < day_after(as_of).cast("timestamp_ntz"))
-    return distinct_hits(h.select("hit_id", trim_space(F.col("login_id")).alias("login"), "hit_at"))
+    # Repeated rows are exact copies. Comparing whole rows lets later filters reach the scan.
+    return h.select("hit_id", "product", trim_space(F.col("login_id")).alias("login"), "hit_at").distinct()
+
+
+def user_hits(hits: DataFrame, product: str, as_of=None) -> DataFrame:
+    """Valid hits of one product (hit_id, login, hit_at)."""
+    return valid_user_hits(hits, as_of).where(F.col("product") == product).drop("product")
 
 
 def write_hit_split(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:

@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lifemart.plans.customer_profile import portal_activity
+from lifemart.plans.customer_profile import portal_activity, web_activity
 from lifemart.sources.ingest import distinct_payments
 from lifemart.streaming import incremental as inc
 
@@ -35,7 +35,7 @@ def test_portal_stream_restart_and_repeats(spark, sf001, scratch):
     holders = spark.read.parquet(os.path.join(sf001, "policy_holders.parquet"))
     hits = spark.read.parquet(os.path.join(sf001, "web_hits.parquet"))
     streamed = sorted(tuple(r) for r in inc.portal_activity_table(spark, holders, state).collect())
-    batch = sorted(tuple(r) for r in portal_activity(holders, hits, "2100-12-31").collect())
+    batch = sorted(tuple(r) for r in portal_activity(holders, web_activity(hits, "2100-12-31")).collect())
     assert streamed == batch
 
 
