@@ -58,3 +58,23 @@ def test_payment_stream_matches_batch(spark, sf001, scratch):
         .collect()
     }
     assert got == want
+
+
+def test_stream_folds_its_batches(spark, sf001, scratch, monkeypatch):
+    """A restart between folding and reading changes nothing, and few folders are left to read."""
+    monkeypatch.setattr(inc, "FOLD_EVERY", 3)
+    monkeypatch.setattr(inc, "FILES_PER_BATCH", 1)
+    feed, state = os.path.join(scratch, "payments"), os.path.join(scratch, "state")
+    _split(os.path.join(sf001, "premium_payments.parquet"), os.path.join(scratch, "all"), 8)
+    os.makedirs(feed)
+    for i in range(8):
+        shutil.copy(os.path.join(scratch, "all", f"part-{i}.parquet"), feed)
+        if i in (4, 7):
+            inc.run_payment_stream(spark, feed, state)
+    got = {(r.paid_on, r.payments, r.amount) for r in inc.payment_daily_totals_table(spark, state).collect()}
+    pays = distinct_payments(spark.read.parquet(os.path.join(sf001, "premium_payments.parquet")))
+    days = pays.groupBy("paid_on").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    assert got == {tuple(row) for row in days.collect()}
+    newest = max(int(name.split("=")[1]) for name in os.listdir(os.path.join(state, "versions")))
+    behind = [name for name in os.listdir(os.path.join(state, "batches")) if int(name.split("=")[1]) > newest]
+    assert newest >= 5 and len(behind) < 3
