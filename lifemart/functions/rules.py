@@ -6,6 +6,8 @@ none of them needs a Python UDF.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -56,7 +58,7 @@ def adjusted_ape(days: Column, pay_mode: Column, premium: Column, ape: Column) -
 
 def single_premium_credit(days: Column, premium: Column) -> Column:
     """Single-premium plans are credited a tenth of the premium unless cancelled within 21 days."""
-    return F.when(days.isNotNull() & (days <= 21), F.lit(0)).otherwise(premium * F.lit(0.1)).cast(AMOUNT)
+    return F.when(days.isNotNull() & (days <= 21), F.lit(0)).otherwise(premium * F.lit(Decimal("0.1"))).cast(AMOUNT)
 
 
 def declared_relationship(code: Column) -> Column:

@@ -632,7 +632,7 @@ def month_end_batch(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def lapse_risk_model(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return lapse_model.lapse_risk_scores(
-        _current(t), t.coverages, t.policy_holders, t.agents, t.premium_payments, as_of
+        t.policies, t.coverages, t.policy_holders, t.agents, t.premium_payments, as_of
     )
 
 

@@ -11,27 +11,19 @@ from lifemart.functions.text import trim_space
 from lifemart.sources.ingest import current_policies
 
 
-def approx_daily_active_logins(hits: DataFrame, method: str = "distinct", rsd: float = 0.01) -> DataFrame:
-    """Distinct logged-in users per day and product.
-
-    ``method='distinct'`` (default) counts in two map-side-combined steps:
-    first one row per (day, product, login), then a count per (day,
-    product). It is exact, so it meets any error bound, and a shared login
-    with millions of hits still ships one row per task and day.
-    ``method='sketch'`` uses HyperLogLog++ with relative error ``rsd``; it is
-    cheaper on very large days, but a register collision on a day with a few
-    dozen users already costs several per cent.
+def approx_daily_active_logins(hits: DataFrame, size: int = 14) -> DataFrame:
+    """Distinct logged-in users per day and product, estimated with a sketch of 2 ** ``size`` cells.
+
+    Sketches merge before the shuffle, so one small value per task and day moves,
+    however many users there are. Counts of some thousand users are nearly
+    exact; the relative error stays within about two per cent beyond.
     """
     login = trim_space(F.col("login_id"))
     rows = hits.where((F.col("excluded") == 0) & login.isNotNull() & (login != "")).select(
         F.to_date("hit_at").alias("day"), "product", login.alias("login")
     )
-    if method == "sketch":
-        return rows.groupBy("day", "product").agg(
-            F.approx_count_distinct("login", rsd).cast("double").alias("logins")
-        )
-    per_login = rows.distinct()
-    return per_login.groupBy("day", "product").agg(F.count(F.lit(1)).cast("double").alias("logins"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("login", size))
+    return rows.groupBy("day", "product").agg(sketch.cast("double").alias("logins"))
 
 
 def approx_value_quantiles(policies: DataFrame, accuracy: int = 10000) -> DataFrame:

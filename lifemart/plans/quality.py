@@ -43,18 +43,15 @@ def duplicate_policy_keys(policies: DataFrame) -> DataFrame:
 def control_totals_of(name: str, df: DataFrame, money: str | None) -> DataFrame:
     """Row, distinct-key, repeated-row, null-key and money totals of one table (one row)."""
     first = df.columns[0]
-    totals = df.agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Copies are counted where they are read; every total follows from the distinct rows and their counts.
+    once = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
+    times = F.col("_times")
+    both = once.agg(
+        F.coalesce(F.sum(times), F.lit(0)).alias("rows"),
         F.countDistinct(first).alias("distinct_keys"),
-        F.count(F.when(F.col(first).isNull(), 1)).alias("null_first"),
-        (F.sum(money) if money else F.lit(None)).cast("decimal(38,2)").alias("money"),
-        F.lit(None).cast("long").alias("_distinct"),
-    )
-    # Distinct whole rows: one shuffle on all columns, combined map-side.
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    # Two one-row results folded into one row without a join.
-    both = totals.unionByName(distinct_rows, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("rows", "distinct_keys", "null_first", "money", "_distinct")]
+        F.coalesce(F.sum(F.when(F.col(first).isNull(), times)), F.lit(0)).alias("null_first"),
+        (F.sum(F.col(money) * times.cast("decimal(18,0)")) if money else F.lit(None)).cast("decimal(38,2)").alias("money"),
+        F.count(F.lit(1)).alias("_distinct"),
     )
     return both.select(
         F.lit(name).alias("table_name"),
@@ -110,8 +107,11 @@ def exact_summary(values: DataFrame, group: str, value: str, row_key: str) -> Da
             )
         ).alias("_w"),
     ).select(group, "_w.*")
-    lo = local.select(group, F.col("_i").alias("lo"), F.col("_v").alias("v_lo"))
-    hi = local.select(group, F.col("_i").alias("hi"), F.col("_v").alias("v_hi"))
+    # Six positions per group at most: the values there are picked without moving the rest.
+    places = wanted.select(group, F.explode(F.array("lo", "hi")).alias("_i")).distinct()
+    at = local.join(F.broadcast(places), [group, "_i"])
+    lo = at.select(group, F.col("_i").alias("lo"), F.col("_v").alias("v_lo"))
+    hi = at.select(group, F.col("_i").alias("hi"), F.col("_v").alias("v_hi"))
     picked = wanted.join(lo, [group, "lo"]).join(hi, [group, "hi"]).select(
         group, "q", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("_qv")
     )
