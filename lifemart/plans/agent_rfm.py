@@ -208,9 +208,10 @@ def agent_activeness(current: DataFrame, as_of) -> DataFrame:
 
 def policy_commissions(entries: DataFrame, plans: DataFrame) -> DataFrame:
     """Per (policy, agent): first-year commission and renewal commission (debits minus credits)."""
-    rows = entries.dropDuplicates(["entry_id"]).where(
+    # Repeated entries are exact copies: filtering first lets the predicates reach the scan.
+    rows = entries.where(
         (F.col("entry_code") == "commission") & F.col("extract_type").isin("N", "X") & F.col("agent_id").isNotNull()
-    )
+    ).dropDuplicates(["entry_id"])
     known = plans.select("plan_id", "version")
     rows = rows.join(F.broadcast(known), ["plan_id", "version"], "left_semi")
     signed = F.when(F.col("side") == "D", F.col("amount")).when(F.col("side") == "C", -F.col("amount"))
@@ -316,7 +317,7 @@ def agent_maturing_customers(current: DataFrame, coverages: DataFrame, as_of) ->
     pol = current.where((F.col("effective_on") <= a) & F.col("servicer_id").isNotNull()).select(
         "policy_id", "servicer_id", "owner_id"
     )
-    cov = distinct_coverages(coverages).select("policy_id", "expiry_on")
+    cov = coverages.select("policy_id", "expiry_on")  # copies cannot change a maximum
     spans = {n: F.col("expiry_on").between(month_end_back(as_of, n), month_end_ahead(as_of, n)) for n in (3, 6, 12)}
     per_owner = (
         pol.join(cov, "policy_id", "left")

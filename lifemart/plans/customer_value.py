@@ -282,7 +282,7 @@ def _key_cols():
 def family_flags(current: DataFrame, coverages: DataFrame, as_of) -> DataFrame:
     """Per owner: which family members are insured on policies issued by ``as_of`` (owners with any only)."""
     pol = current.where(F.col("issued_on") <= as_date(as_of)).select("policy_id", "owner_id")
-    cov = distinct_coverages(coverages).select("policy_id", "relationship")
+    cov = coverages.select("policy_id", "relationship")  # copies cannot change a maximum
     rel = F.col("relationship")
     agg = pol.join(cov, "policy_id").groupBy("owner_id").agg(
         *[F.max(flag(rel.isin(list(codes)))).alias(name) for name, codes in config.FAMILY_CODES.items()]
