@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +15,17 @@ def stage(df: DataFrame) -> DataFrame:
     Used for intermediate results that are read more than once (the month's
     current policies, coverage facts): they are computed once, later reads
     take only the columns they need, and the written copy survives lost
-    executors. The folder is removed when the driver process ends.
+    executors.
     """
-    path = run_folder(df.sparkSession, "stage")
+    path = f"{run_folder(df.sparkSession, 'stage')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name under the shared folder; what is written there goes when the driver process ends."""
-    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    atexit.register(_remove, spark, path)
-    return path
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    if spark.sparkContext._jsc is None:
-        return
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    """A new folder under the shared folder; it is removed when the driver process ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return folder.toString()

@@ -762,6 +762,14 @@ def owner_servicing_profile(current: DataFrame, coverages: DataFrame, agents: Da
     orphans = orphan_status(current, agents, as_of).groupBy("owner_id").agg(F.max("owner_unassigned").alias("_unassigned"))
     out = per_owner.join(orphans, "owner_id", "left")
     return out.withColumn("owner_unassigned", F.coalesce("_unassigned", F.lit(0))).select(
-        "owner_id", "coverages", *known, "other_method", "same_agent", "has_mdrt", "has_cot", "has_tot",
-        "owner_unassigned", "servicer_years",
-    )
+        "owner_id",
+        "coverages",
+        *known,
+        "other_method",
+        "same_agent",
+        "has_mdrt",
+        "has_cot",
+        "has_tot",
+        "owner_unassigned",
+        "servicer_years",
+    )

@@ -72,7 +72,7 @@ def test_facts_are_summed_before_the_roster_is_joined(spark):
     facts = spark.range(1000).select(
         (F.col("id") % 3).alias("writer_id"), F.lit("2026-12-05").cast("date").alias("effective_on"),
         F.lit(1).cast("decimal(18,2)").alias("credit"), F.lit(1).cast("decimal(18,2)").alias("nbv"),
-    )
+    )
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
@@ -94,7 +94,7 @@ def test_teams_end_in_circles(spark):
     rows = team_members(spark.createDataFrame(links, "agent_id long, manager_id long")).collect()
     assert {tuple(row) for row in rows} == {
         (1, 2, 1), (1, 3, 1), (1, 4, 2), (3, 4, 1), (6, 5, 1), (7, 5, 2), (7, 6, 1), (5, 6, 2), (5, 7, 1), (6, 7, 2),
-    }
+    }
 
 
 def test_lifetime_value_sums_the_policy_tables(spark, sf001):
