@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +26,26 @@ from lifemart.llm.token_counts import tokenizer_file
 SEQUENCE_TOKENS, SEQUENCE_END = 2048, 1
 
 
+_shared: set[str] = set()
+
+
+def share_library(spark: SparkSession) -> None:
+    """Send this library to the Python workers of ``spark``, once per application.
+
+    Most text operators run Python in their tasks, and workers elsewhere, or
+    started in another folder, could not import it. A library that itself comes
+    from an archive is on the workers already.
+    """
+    context, package = spark.sparkContext, os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if context.applicationId not in _shared and os.path.isdir(package):
+        target = os.path.join(tempfile.mkdtemp(prefix="lifemart-"), "lifemart")
+        context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+    _shared.add(context.applicationId)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet file or folder of table ``name``."""
+    share_library(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

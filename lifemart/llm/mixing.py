@@ -56,7 +56,11 @@ def fill_targets(sizes: list[int], weights: list[float], most: float = MAX_PASSE
 
 
 def permute(index: np.ndarray, size: int, key: int, backwards: bool = False) -> np.ndarray:
-    """Places of ``index`` in a pseudorandom order of 0 to ``size`` - 1 (a Feistel network; results beyond ``size`` go round again)."""
+    """Places of ``index`` in a pseudorandom order of 0 to ``size`` - 1.
+
+    A Feistel network reorders the next power of four; results beyond ``size``
+    go through it again.
+    """
     half = np.uint64(max(1, (int(size - 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     keys = mix(np.arange(4, dtype=np.uint64) + np.uint64(4 * key % 2**64))
@@ -215,7 +219,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     last = F.floor((F.col("begin") + F.col("size") - 1) / BLOCK_WORDS)
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), last))
     parts = placed.withColumn("block", F.explode_outer(blocks))
-    drawn = parts.join(draw_slots(spark, shares, seed), ["source_no", "block"], "left")
+    # Spark takes the slots, made from a short list of shards, for a small table and would broadcast them.
+    drawn = parts.join(draw_slots(spark, shares, seed).hint("merge"), ["source_no", "block"], "left")
     start = F.greatest(F.col("block") * BLOCK_WORDS, F.col("begin"))
     end = F.least(F.col("block") * BLOCK_WORDS + F.col("words"), F.col("begin") + F.col("size"))
     span = F.struct("shard", "slot", (start - F.col("begin")).alias("start"), (end - start).alias("length"))
@@ -254,8 +259,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def take(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts, spans)
-        return pa.array((mixed_text(t.as_py(), [(s["start"], s["length"]) for s in each.as_py()]) for t, each in pairs), pa.string())
+        places = ([(s["start"], s["length"]) for s in each.as_py()] for each in spans)
+        return pa.array((mixed_text(text.as_py(), own) for text, own in zip(texts, places)), pa.string())
 
     mixed = joined.withColumn("text", take("text", "mixed_spans"))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

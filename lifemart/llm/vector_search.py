@@ -88,8 +88,8 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int) -> DataFr
     number = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # Every block of queries meets every shard: the search is over all rows.
-    asked = queries.select("id", "vector", F.lit(True).alias("asks"), number(blocks).alias("block"), every(shards).alias("shard"))
-    held = candidates.select("id", "vector", F.lit(False).alias("asks"), every(blocks).alias("block"), number(shards).alias("shard"))
+    asked = queries.select("id", "vector", number(blocks).alias("block"), every(shards).alias("shard"))
+    held = candidates.select("id", "vector", every(blocks).alias("block"), number(shards).alias("shard"))
 
     def answer(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
@@ -104,7 +104,8 @@ def nearest_vectors(candidates: DataFrame, queries: DataFrame, k: int) -> DataFr
         columns = zip(*hits) if hits else ((), (), ())
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    cells = asked.unionByName(held).groupBy("shard", "block", F.size("vector"))
+    both = asked.withColumn("asks", F.lit(True)).unionByName(held.withColumn("asks", F.lit(False)))
+    cells = both.groupBy("shard", "block", F.size("vector"))
     found = cells.applyInArrow(answer, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

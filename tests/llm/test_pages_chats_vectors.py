@@ -82,7 +82,7 @@ def test_events_fold_into_final_messages(spark):
         (1, "q", 1, "message", "user", "Helo"), (1, "q", 9, "edit", None, "Hello"), (1, "a", 2, "delta", "assistant", "Go "),
         (1, "a", 3, "delta", None, "away"), (1, "a", 4, "regenerate", None, None), (1, "a", 6, "delta", None, "there"),
         (1, "a", 5, "delta", None, "Hi "), (2, "x", None, None, None, None),
-    ]
+    ]
     schema = "conv_id long, message_id string, seq long, kind string, role string, text string"
     rows = chat_format.fold_events(spark.createDataFrame(log, schema).repartition(3)).collect()
     assert {tuple(row) for row in rows} == {(1, 1, "user", "Hello"), (1, 2, "assistant", "Hi there"), (2, None, None, "")}

@@ -17,7 +17,7 @@ PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
 ODD = [
     None, "", " ", "  two  spaces ", "a▁b ▁", "line\nbreak\r\n\ttab", "<s>x</s> <unk> <|endoftext|>", "日本語 текст 👍🏽",
     "x" * 5000, " " * 3000 + "end", "\x00\x01", "I'LL we'll", "½ ﬁ   　.",
-]
+]
 
 
 def test_counts_equal_the_library(documents, prose):
