@@ -15,7 +15,7 @@ from lifemart import config
 from lifemart.functions.dates import as_date, quarter_label, whole_years_365
 from lifemart.functions.rules import flag, in_codes
 from lifemart.functions.text import fold_code, fold_name, trim_space
-from lifemart.operators.joins import attach_features
+from lifemart.operators.joins import attach_features, join_roles
 from lifemart.operators.ranking import best_row_per_key, exact_ntile, top_k_per_key
 from lifemart.operators.staging import stage
 from lifemart.plans.customer_profile import dependant_count
@@ -164,20 +164,17 @@ def orphan_status(current: DataFrame, agents: DataFrame, as_of) -> DataFrame:
     """Per in-force policy of an in-scope agent: original, reassigned or orphaned; and per owner, any unassigned."""
     a = as_date(as_of)
     pol = in_force_policies(current, as_of, config.IN_FORCE_STRICT)
-    wrt = agents.select(F.col("agent_id").alias("writer_id"), F.col("class_code").alias("_wcls"))
-    srv = agents.select(
-        F.col("agent_id").alias("servicer_id"), F.col("class_code").alias("_scls"), F.col("terminated_on").alias("_sterm")
-    )
-    scoped = (
-        pol.join(wrt, "writer_id")
-        .join(srv, "servicer_id")
-        .where(F.col("_wcls").isin(list(config.ORPHAN_WRITER_CLASSES)) & F.col("_scls").isin(list(config.ORPHAN_SERVICER_CLASSES)))
+    roles = {"writer_id": "writer", "servicer_id": "servicer"}
+    scoped = join_roles(pol, agents, "agent_id", roles, ["class_code", "terminated_on"]).where(
+        F.col("writer_class_code").isin(list(config.ORPHAN_WRITER_CLASSES))
+        & F.col("servicer_class_code").isin(list(config.ORPHAN_SERVICER_CLASSES))
     )
+    class_code, left_on = F.col("servicer_class_code"), F.col("servicer_terminated_on")
     status = (
-        F.when(F.col("_sterm").isNotNull() & (F.col("_sterm") <= a), "orphaned")
-        .when((F.col("_scls") == "01") & (F.col("servicer_id") == F.col("writer_id")), "original")
-        .when(F.col("_scls") == "01", "reassigned")
-        .when(F.col("_scls") == "04", "orphaned_collector")
+        F.when(left_on.isNotNull() & (left_on <= a), "orphaned")
+        .when((class_code == "01") & (F.col("servicer_id") == F.col("writer_id")), "original")
+        .when(class_code == "01", "reassigned")
+        .when(class_code == "04", "orphaned_collector")
         .otherwise("orphaned_manager")
     )
     rows = scoped.select("policy_id", "owner_id", status.alias("orphan_status"))

@@ -9,6 +9,7 @@ from lifemart import config
 from lifemart.functions.dates import as_date, month_index
 from lifemart.functions.rules import flag, in_codes, in_force_at
 from lifemart.operators.ranking import best_row_per_key
+from lifemart.operators.windows import sequence_events, state_transitions
 from lifemart.plans.customer_value import lapse_probability, vip_tier
 from lifemart.sources.snapshots import latest_scores
 
@@ -141,16 +142,18 @@ def policy_versions(loads: DataFrame) -> DataFrame:
     """
     once = loads.dropDuplicates(["policy_id", "loaded_at"])
     content = F.struct(*(name for name in loads.columns if name != "loaded_at"))
-    by_load = Window.partitionBy("policy_id").orderBy("loaded_at")  # a policy is loaded a few times
-    before = F.lag(content).over(by_load)
+    loaded = [F.col("loaded_at")]  # a policy is loaded a few times
+    once = state_transitions(once.withColumn("content", content), "policy_id", loaded, "content", "status")
+    once = sequence_events(once, "policy_id", loaded, "version_no")
+    before = F.col("prev_content")
     return once.select(
         "policy_id",
         F.col("loaded_at").alias("known_from"),
-        F.lead("loaded_at").over(by_load).alias("known_to"),
-        F.row_number().over(by_load).alias("version_no"),
+        F.lead("loaded_at").over(Window.partitionBy("policy_id").orderBy("loaded_at")).alias("known_to"),
+        F.col("version_no").cast("int").alias("version_no"),
         "status",
         "ended_on",
         "servicer_id",
-        F.lag("status").over(by_load).alias("previous_status"),
-        flag(before.isNotNull() & ~before.eqNullSafe(content)).alias("is_changed"),
+        F.col("prev_status").alias("previous_status"),
+        flag(before.isNotNull() & ~before.eqNullSafe(F.col("content"))).alias("is_changed"),
     ).withColumn("is_current", flag(F.col("known_to").isNull()))

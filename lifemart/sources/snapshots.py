@@ -89,13 +89,15 @@ def scan_by_era(archive: DataFrame, live: DataFrame, period: str, cutover, renam
 def scan_csv_typed(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """CSV with a header and a declared schema; rows that do not parse under it are dropped.
 
-    Spark only parses the columns a query reads, so a malformed value in an
-    unread column does not drop its row.
+    Spark only parses the columns that a query reads. The filter, which every
+    row passes, reads all of them, so that a malformed value drops its row
+    whatever is selected later.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "DROPMALFORMED")
         .option("enforceSchema", True)
         .csv(path)
     )
+    return rows.where(F.hash(*rows.columns) % 2 >= -1)

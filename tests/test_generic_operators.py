@@ -113,6 +113,9 @@ def test_files_and_tables(spark, scratch):
     assert scan_csv_header(spark, os.path.join(folder, "scores_202103.csv")).count() == 2
     typed = scan_csv_typed(spark, os.path.join(folder, "scores_202103.csv"), "id long, score double")
     assert typed.count() == 2
+    with open(os.path.join(folder, "bad.csv"), "w") as fh:
+        fh.write("id,score\n1,0.1\n2,high\n")  # made up: a value that is no number
+    assert [r.id for r in scan_csv_typed(spark, os.path.join(folder, "bad.csv"), "id long, score double").select("id").collect()] == [1]
     got = sql_over_views(spark, {"s": typed}, "SELECT count(*) AS n FROM s WHERE score > :x", {"x": 0.25}).first().n
     assert got == 1
     out = os.path.join(scratch, "orc")
