@@ -26,16 +26,23 @@ from lifemart.llm.token_counts import tokenizer_file
 SEQUENCE_TOKENS, SEQUENCE_END = 2048, 1
 
 
+#: Rows that go to a Python worker at once. Texts are long: Spark's own default would take ten times the memory.
+ROWS_PER_BATCH = "1000"
+BATCH_SETTING, BATCH_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
 _shared: set[str] = set()
 
 
-def share_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers of ``spark``, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers of ``spark``, once per application, and keep their batches small.
 
     Most text operators run Python in their tasks, and workers elsewhere, or
     started in another folder, could not import it. A library that itself comes
-    from an archive is on the workers already.
+    from an archive is on the workers already. A batch size that the session
+    sets itself stays.
     """
+    if spark.conf.get(BATCH_SETTING) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, ROWS_PER_BATCH)
     context, package = spark.sparkContext, os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     if context.applicationId not in _shared and os.path.isdir(package):
         target = os.path.join(tempfile.mkdtemp(prefix="lifemart-"), "lifemart")
@@ -45,7 +52,7 @@ def share_library(spark: SparkSession) -> None:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet file or folder of table ``name``."""
-    share_library(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -82,9 +82,9 @@ def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) ->
     sets = [window_set(text) for text in texts]
     sizes = np.array(list(map(len, sets)))
     _, places = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(places, np.cumsum(sizes)[:-1])
-    label = np.arange(len(sets))
     own = np.zeros(places.max() + 1, bool)
+    sets = np.split(places.astype(np.int32), np.cumsum(sizes)[:-1])
+    label = np.arange(len(sets))
     asking = np.flatnonzero(asks)
     for i in asking:
         likely = (signed == signed[i]).mean(axis=1) >= SURE_SHARE

@@ -33,7 +33,7 @@ from lifemart.operators.staging import stage
 LENGTH = 200
 GRAM = 32
 #: Distinct texts around one anchor that one index may hold.
-MANY = 4096
+MANY = 2048
 #: Bytes that an index takes in before the next one begins.
 INDEX_BYTES = 500_000
 
@@ -73,8 +73,8 @@ def find_runs(data: bytes) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         ends = np.append(starts[1:], len(anchors))
         texts = _stretch_hashes(sums, starts, ends + LENGTH - 1) + (ends - starts).astype(np.uint64)
-        columns = [starts + begin, ends - starts, grams[anchors[starts]].view(np.int64), (texts >> np.uint64(32)).astype(np.int64)]
-        found.append(np.stack(columns, axis=1))
+        names = grams[anchors[starts]].view(np.int64), (texts >> np.uint64(32)).astype(np.int64)
+        found.append(np.stack([starts + begin, ends - starts, *names], axis=1))
     return np.concatenate(found)
 
 
@@ -210,7 +210,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(text_col, F.lit("")).cast("binary")
     others = [name for name in docs.columns if name not in (text_col, "n_bytes", "kept", "spans")]
-    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"), F.struct(*others).alias("row"))
+    named = F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")
+    own = docs.select(*named, F.struct(*others).alias("row"))
     found = repeated_ranges(own.drop("row")).groupBy("id", "copy")
     found = found.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 

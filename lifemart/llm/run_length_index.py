@@ -13,7 +13,7 @@ import numpy as np
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+    return np.unique(values, return_inverse=True)[1].astype(np.int32)
 
 
 class RunLengthIndex:
@@ -43,7 +43,7 @@ class RunLengthIndex:
     @staticmethod
     def _paired(values: np.ndarray, step: int, base: int) -> np.ndarray:
         """One number for each value and the one ``step`` places on."""
-        paired = values * base
+        paired = values.astype(np.int64) * base
         paired[:-step] += values[step:] + 1
         return paired
 

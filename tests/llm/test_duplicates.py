@@ -115,7 +115,7 @@ def unrepeated(texts, length=200):
     return out
 
 
-@pytest.mark.parametrize("many", [4096, 2])
+@pytest.mark.parametrize("many", [2048, 2])
 def test_repeats_equal_brute_force(documents, prose, monkeypatch, many):
     monkeypatch.setattr(repeated_passages, "MANY", many)
     monkeypatch.setattr(repeated_passages, "_PART", 3000)
