@@ -30,9 +30,9 @@ MAX_LABELLED = 2000
 MAIN = {"article", "main"}
 #: Elements whose content is never text to read.
 SILENT = "script style noscript template iframe svg math object canvas audio video head title select button textarea"
-#: Element names, roles and words in class names or ids that mean boilerplate on pages of any site.
+#: Elements, roles and words in class names or ids that mean boilerplate on pages of any site.
 BOILERPLATE = set(
-    "nav menu navbar navigation breadcrumb breadcrumbs pagination aside sidebar complementary footer contentinfo header"
+    "<nav> <aside> <footer> <header> <form> nav menu navbar navigation breadcrumb breadcrumbs pagination aside sidebar complementary footer contentinfo header"
     " banner masthead form search login signup newsletter subscribe ad ads advert adverts advertisement sponsor sponsored"
     " promo cookie cookies consent gdpr notice notices alert popup modal overlay comment comments reply replies disqus"
     " share sharing social related recommended widget toolbar".split()
@@ -74,8 +74,9 @@ class Run:
 def read_runs(page: str) -> Iterator[Run]:
     """The text runs and tags of ``page`` in order, each with the containers that it lies in.
 
-    ``clues`` are the names, roles, class and id words of those containers; a
-    header inside a marked main text belongs to that text.
+    ``clues`` are the class, id and role words of those containers, and their
+    names as tags (``<nav>``), so that a class called table says nothing about
+    tables; a header inside a marked main text belongs to that text.
     """
     stack: list[tuple[str, int, frozenset[str], bool]] = [("", 0, frozenset(), False)]
     at = number = 0
@@ -100,10 +101,10 @@ def read_runs(page: str) -> Iterator[Run]:
             _, _, clues, marked = stack[-1]
             place = 0 if name in ("html", "body") else number  # the page itself is no container
             words = {word for _, *values in _CLUES.findall(found["rest"]) for word in _WORDS.findall("".join(values).lower())}
-            own = words | ({name} - {"html", "body", "div"})
+            own = words | {f"<{name}>"}
             marked = marked or name in MAIN and not (clues | own) & BOILERPLATE  # comments can be articles too
             if marked and name not in MAIN:
-                own -= {"header"}
+                own -= {"header", "<header>"}
             stack.append((name, place, clues | own, marked))
             yield run(None, name)
         else:
@@ -130,8 +131,9 @@ def count_labelled(page: str) -> Counter:
             counts["tag", run.name, run.marked] += 1
         elif words := len(run.text.split()):
             counts["word", "", run.marked] += words
-            for clue in run.clues - MAIN:
-                counts["clue", clue, run.marked] += words
+            for clue in run.clues:
+                if clue not in MAIN and not clue.startswith("<"):  # lists and tables stand in menus and in texts
+                    counts["clue", clue, run.marked] += words
     return counts if any(key[2] for key in counts) else Counter()
 
 

@@ -45,6 +45,16 @@ def test_main_text_of_marked_and_unmarked_pages(pages):
         assert (row.text, row.n_chars) == (row.expected, len(row.expected)), row.page_id
 
 
+def test_lists_and_tables_of_an_article_stay(spark, prose):
+    # Made-up pages: all have a list in their menu, only the last has one in its article.
+    article = "<article><p>{0}</p><ul><li>first of all</li><li>second</li></ul><table><tr><td>cell</td></tr></table><p>{1}</p></article>"
+    one, two = prose(150), prose(80)
+    rows = [(i, PAGE.format(MARKED.format(prose(5), prose(60), prose(20)))) for i in range(150)]
+    table = spark.createDataFrame([*rows, (150, PAGE.format(article.format(one, two)))], "page_id long, html string")
+    [row] = extract_main_text(table).where("page_id = 150").collect()
+    assert row.text.split("\n") == [one, "first of all", "second", "cell", two]
+
+
 def test_main_text_without_labelled_pages(pages):
     assert extract_main_text(pages.limit(0)).count() == 0
     page = PAGE.format(UNMARKED.format("Head", "some words that say something", "end"))
