@@ -48,13 +48,13 @@ def window_set(text: bytes) -> np.ndarray:
 
 
 def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, n_windows, key (a hash of the window set) and signature of every text."""
+    """id, copy (a hash of the text), n_windows, key (a hash of the window set) and signature of every text."""
     k = BANDS * BAND_ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
-                ids, texts = batch.column(0).slice(at, 100), batch.column(1).slice(at, 100)
+                ids, copies, texts = (column.slice(at, 100) for column in batch.columns)
                 sets = [window_set(text.as_py()) for text in texts]
                 sizes = np.array(list(map(len, sets)))
                 elements = np.concatenate(sets)
@@ -65,12 +65,14 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     pa.array(np.arange(len(sets) + 1, dtype=np.int32) * k), pa.array(signed.view(np.int32).ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes.astype(np.int64)), pa.array(keys), lists], ["id", "n_windows", "key", "signature"]
+                    [ids, copies, pa.array(sizes.astype(np.int64)), pa.array(keys), lists],
+                    ["id", "copy", "n_windows", "key", "signature"],
                 )
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(text_col, F.lit("")).cast("binary")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_windows long, key long, signature array<int>")
+    return texts.mapInArrow(run, f"id {kind}, copy long, n_windows long, key long, signature array<int>")
 
 
 def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) -> np.ndarray:
@@ -104,7 +106,6 @@ def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) ->
 
 def link_cells(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) inside each cell of ``members``: cell, part, id, signature and whether the text asks."""
-    kind = members.schema["id"].dataType.simpleString()
 
     def link(cell: pa.Table) -> pa.Table:
         ids = cell["id"]
@@ -113,7 +114,7 @@ def link_cells(members: DataFrame, docs: DataFrame) -> DataFrame:
         linked = np.flatnonzero(first != np.arange(len(first)))
         return pa.table({"a": ids.take(linked), "b": ids.take(first[linked])})
 
-    return members.join(docs, "id").groupBy("cell", "part").applyInArrow(link, f"a {kind}, b {kind}")
+    return members.join(docs, "id").groupBy("cell", "part").applyInArrow(link, "a long, b long")
 
 
 def deal_out(texts: DataFrame, groups: DataFrame, bands: DataFrame) -> DataFrame:
@@ -146,39 +147,59 @@ def outsiders(cells: DataFrame, found: DataFrame) -> DataFrame:
     return held.unionByName(asks).groupBy("id", "cell", "part").agg(F.max("asks").alias("asks"))
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's class: id, class_id (the smallest id in it) and kept.
+def classify_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, copy (a hash of the text), class_id and kept of every row.
 
-    One document of each class is kept, the one that gives the class its id.
-    Documents without words, null texts among them, are each a class of their own,
-    and so are texts that resemble no other. Texts of fewer than five words are
-    alike only if their words are equal. Rows that share an id are one document
-    and are kept or dropped together.
+    Texts are known by their hashes until the classes are found, so ids may be
+    null or occur more than once.
     """
-    signed = stage(sign(docs, id_col, text_col))
-    copies = signed.where("n_windows > 0").groupBy("key").agg(F.min("id").alias("id"))
-    texts = stage(signed.join(copies, ["key", "id"]).dropDuplicates(["key", "id"]))
+    signed = stage(sign(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
+    # Null ids come last.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy", "row")).alias("first")
+    copies = stage(signed.where("n_windows > 0").groupBy("key").agg(first))
+    texts = stage(signed.join(copies.select("first.row"), "row").select(F.col("copy").alias("id"), "n_windows", "signature"))
     band = lambda b: F.xxhash64(F.lit(b), F.slice("signature", b * BAND_ROWS + 1, BAND_ROWS))
     bands = texts.select("id", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     bands = stage(bands.join(shared, "band"))
     groups = connected_components(bands.select(F.col("id").alias("a"), "b"))
     cells = stage(deal_out(texts, groups.withColumnRenamed("node", "id"), bands.drop("b")))
-    whole = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(text_col, F.lit("")).cast("binary")
+    whole = docs.select(F.xxhash64(text).alias("id"), text.alias("text")).dropDuplicates(["id"])
     signature = texts.select("id", "signature")
     links = stage(link_cells(cells.withColumn("asks", F.lit(True)).join(signature, "id"), whole))
     found = connected_components(links)
     if not cells.where("parts > 1").isEmpty():
         again = link_cells(outsiders(cells, found).join(signature, "id"), whole)
         found = connected_components(links.unionAll(stage(again)))
-    texts_class = copies.join(found.withColumnRenamed("node", "id"), "id", "left")
-    texts_class = texts_class.select("key", F.coalesce("root", "id").alias("class_id"))
-    class_id = F.coalesce("class_id", "id")
-    classed = signed.join(texts_class, "key", "left")
-    return classed.select(F.col("id").alias(id_col), class_id.alias("class_id"), (F.col("id") == class_id).alias("kept"))
+    linked = copies.withColumn("node", F.col("first.copy")).join(found, "node", "left")
+    linked = linked.select("key", "first", F.coalesce("root", "node").alias("root"))
+    heads = linked.groupBy("root").agg(F.min("first").alias("head"))
+    classed = signed.join(linked.join(heads, "root").select("key", "head"), "key", "left")
+    alone = F.col("head").isNull()
+    class_id = F.when(alone, F.col("id")).otherwise(F.col("head.id"))
+    return classed.select("id", "copy", class_id.alias("class_id"), (alone | (F.col("row") == F.col("head.row"))).alias("kept"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's class: id, class_id (the smallest id in it) and kept.
+
+    One row of each class is kept, one that gives the class its id. Documents
+    without words, null texts among them, are each a class of their own, and so
+    are texts that resemble no other. Texts of fewer than five words are alike
+    only if their words are equal. Rows that share an id, or have none, are
+    documents of their own; a class has a null id only if all its rows do.
+    """
+    return classify_rows(docs, id_col, text_col).select(F.col("id").alias(id_col), "class_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class."""
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    return docs.join(classes.where("not kept").select(id_col), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each class, also where rows are equal, share an id or have none."""
+    rows = classify_rows(docs, id_col, text_col).groupBy(F.xxhash64("id").alias("name"), "copy")
+    rows = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("kept").alias("n_kept"))
+    fewer = stage(rows.where("n_kept < n"))
+    copy = F.xxhash64(F.coalesce(text_col, F.lit("")).cast("binary"))
+    own = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_col).alias("name"), copy.alias("copy"))
+    whole = own.join(fewer, ["name", "copy"], "left_anti")
+    one = own.join(fewer.where("n_kept > 0"), ["name", "copy"], "left_semi").dropDuplicates(["name", "copy"])
+    return whole.unionByName(one).select("row.*")

@@ -64,6 +64,18 @@ def test_one_document_of_each_class_stays(documents, family):
     assert sorted(row.doc_id for row in left.collect()) == sorted(set(classes(family)))
 
 
+def test_one_row_of_repeated_rows_stays_whole(spark, prose):
+    one, two, three, four = (prose(90) for _ in range(4))
+    rows = [(1, one), (1, one), (1, one), (2, two), (2, three), (3, three + " end"), (None, four), (None, four), (None, prose(70))]
+    table = spark.createDataFrame([(*row, len(row[1])) for row in rows], "doc_id long, text string, n_chars long").repartition(3)
+    classed = near_duplicates.near_duplicate_classes(table).collect()
+    assert len(classed) == len(rows) and sum(row.kept for row in classed) == 5
+    left = near_duplicates.drop_near_duplicates(table)
+    expected = sorted([one, two, three, four, rows[-1][1]])
+    assert sorted(row.text for row in left.collect()) == expected
+    assert sorted(row.text for row in repeated_passages.drop_repeats(left).collect()) == expected
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     rng = np.random.default_rng(2)
     agree, expected = [], []
