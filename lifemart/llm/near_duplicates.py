@@ -11,7 +11,8 @@ similarity of 0.8 or more, or if a chain of such pairs joins them.
    the window sets themselves decide. A group that outgrows ``CELL_SIZE`` is
    dealt out by bands instead, and a band that is still too large in parts.
    Whatever such parts leave outside the band's largest class is then compared
-   with all of them, so no pair of candidates goes unseen.
+   with all of the band, two blocks at a time, so no pair of candidates goes
+   unseen.
 
 A cell returns at most one link per text, never its pairs.
 """
@@ -76,7 +77,7 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) -> np.ndarray:
-    """The first member of each text's class, comparing texts that ask with all others.
+    """The first member of each text's class, comparing texts that ask with those that don't, or all if all ask.
 
     Texts in one class already are not compared, so dense groups settle after few
     comparisons.
@@ -91,7 +92,7 @@ def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) ->
     for i in asking:
         likely = (signed == signed[i]).mean(axis=1) >= SURE_SHARE
         likely &= label != label[i]
-        likely[asking[asking <= i]] = False  # has been compared
+        likely[asking if len(asking) < len(sets) else asking[: i + 1]] = False  # are compared elsewhere, or have been
         others = np.flatnonzero(likely)
         if not len(others):
             continue
@@ -118,33 +119,43 @@ def link_cells(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def deal_out(texts: DataFrame, groups: DataFrame, bands: DataFrame) -> DataFrame:
-    """Cells of the texts that have candidates: id, cell, part and parts (more than 1 where a band is too large)."""
-    weight = F.sum(F.col("n_windows") + 1000)
-    grouped = texts.join(groups, "id")
-    sizes = grouped.groupBy("root").agg(weight.alias("size"))
+    """Cells of the texts that have candidates: id, size, cell, part and parts (more than 1 where a band is too large)."""
+    weight = F.sum("size")
+    grouped = texts.select("id", (F.col("n_windows") + 1000).alias("size")).join(groups, "id")
+    sizes = grouped.groupBy("root").agg(weight.alias("total"))
     sized = grouped.join(sizes, "root")
-    whole = sized.where(F.col("size") <= CELL_SIZE)
-    whole = whole.select("id", F.xxhash64(F.lit("group"), "root").alias("cell"), F.lit(0).alias("part"), F.lit(1).alias("parts"))
-    large = sized.where(F.col("size") > CELL_SIZE).select("id", "n_windows").join(bands, "id")
+    cell = F.xxhash64(F.lit("group"), "root").alias("cell")
+    whole = sized.where(F.col("total") <= CELL_SIZE)
+    whole = whole.select("id", "size", cell, F.lit(0).alias("part"), F.lit(1).alias("parts"))
+    large = sized.where(F.col("total") > CELL_SIZE).select("id", "size").join(bands, "id")
     parts = large.groupBy("band").agg(F.ceil(weight / CELL_SIZE).cast("int").alias("parts"))
     dealt = large.join(parts, "band")
     part = F.pmod(F.xxhash64("id", "band"), F.col("parts")).cast("int")
-    return whole.unionByName(dealt.select("id", F.col("band").alias("cell"), part.alias("part"), "parts"))
+    return whole.unionByName(dealt.select("id", "size", F.col("band").alias("cell"), part.alias("part"), "parts"))
 
 
 def outsiders(cells: DataFrame, found: DataFrame) -> DataFrame:
-    """What to compare once more: in each cell of several parts, texts outside its largest class with every part."""
+    """What to compare once more in cells of several parts: id, cell, part and asks.
+
+    The texts outside a cell's largest class are dealt into blocks, those inside
+    into blocks behind them. Each pair of blocks is a part of its own, but for
+    pairs inside the largest class, so no part outgrows two blocks and no pair of
+    texts is in two parts. The texts of the first block ask.
+    """
     split = cells.where("parts > 1").join(found.withColumnRenamed("node", "id"), "id", "left")
     split = split.withColumn("root", F.coalesce("root", "id"))
     classes = split.groupBy("cell", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = classes.groupBy("cell").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
-    outside = split.join(largest, "cell").where("root <> main")
-    asks = outside.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = asks.select("cell", F.col("to").alias("part")).distinct()
-    held = split.join(met, ["cell", "part"]).select("id", "cell", "part", F.lit(False).alias("asks"))
-    asks = asks.select("id", "cell", F.col("to").alias("part"), F.lit(True).alias("asks"))
-    # A text that asks in its own part is there once.
-    return held.unionByName(asks).groupBy("id", "cell", "part").agg(F.max("asks").alias("asks"))
+    split = split.join(largest, "cell").withColumn("outside", F.col("root") != F.col("main"))
+    blocks = lambda inside: F.ceil(F.sum(F.when(inside, F.col("size"))) / CELL_SIZE)
+    counts = split.groupBy("cell").agg(blocks(F.col("outside")).alias("n_out"), blocks(~F.col("outside")).alias("n_in"))
+    split = split.join(counts.where("n_out > 0"), "cell")
+    deal = lambda n: F.pmod(F.xxhash64("cell", "id"), F.col(n))
+    block = F.when(F.col("outside"), deal("n_out")).otherwise(F.col("n_out") + deal("n_in"))
+    last = F.col("n_out") - 1 + F.when(F.col("outside"), F.col("n_in")).otherwise(0)
+    met = split.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    part = F.least("block", "other") * (F.col("n_out") + F.col("n_in")) + F.greatest("block", "other")
+    return met.select("id", "cell", part.alias("part"), (F.col("block") <= F.col("other")).alias("asks"))
 
 
 def classify_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -57,6 +57,22 @@ def test_classes_equal_all_pairs(documents, family, monkeypatch, cell_size):
     assert len(found) == len(family) and all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_texts_without_a_large_class_meet_once_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_SIZE", 20_000)
+    cells = spark.range(150).selectExpr("id", "1000L AS size", "7L AS cell", "int(id % 8) AS part", "8 AS parts")
+    found = spark.createDataFrame([(i, 0) for i in range(30)], "node long, root long")
+    groups = {}
+    for row in near_duplicates.outsiders(cells, found).collect():
+        groups.setdefault(row.part, []).append((row.id, row.asks))
+    assert max(map(len, groups.values())) < 75
+    met = Counter()
+    for group in groups.values():
+        alike = all(asks for _, asks in group)
+        met.update(tuple(sorted((a, b))) for (a, x), (b, y) in combinations(group, 2) if alike or x != y)
+    assert set(met) >= {(a, b) for a, b in combinations(range(150), 2) if b >= 30}
+    assert set(met.values()) == {1}
+
+
 def test_one_document_of_each_class_stays(documents, family):
     table = documents(family)
     left = near_duplicates.drop_near_duplicates(table)
