@@ -6,8 +6,8 @@ settled exactly, in steps that leave less and less text to look at:
 
 1. The rarest-looking ``GRAM`` bytes of each stretch are its anchor. Equal
    stretches have equal anchors, and neighbouring stretches mostly share theirs,
-   so a text becomes a short list of runs: an anchor's hash and a hash of all the
-   text around it that its stretches cover.
+   so a text becomes a short list of runs: an anchor's hash and a 128-bit hash of
+   all the text around it that its stretches cover.
 2. Runs with an anchor that occurs once are unique; runs whose whole text occurs
    twice are repeated from end to end.
 3. Only runs that agree in part are left, where copies begin, end or differ. Their
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,8 @@ def _running_sums(data: bytes) -> np.ndarray:
 
 
 def find_runs(data: bytes) -> np.ndarray:
-    """Runs of stretches with one anchor: rows of start, number of stretches, anchor hash and text hash (32 bits)."""
-    found = [np.empty((0, 4), np.int64)]
+    """Runs of stretches with one anchor: rows of start, number of stretches, anchor hash and the halves of a 128-bit text hash."""
+    found = [np.empty((0, 5), np.int64)]
     for begin in range(0, len(data) - LENGTH + 1, _PART):
         part = data[begin : begin + _PART + LENGTH - 1]
         sums, places = _running_sums(part), np.arange(len(part) - GRAM + 1)
@@ -72,9 +73,9 @@ def find_runs(data: bytes) -> np.ndarray:
         anchors = (least & low).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
         ends = np.append(starts[1:], len(anchors))
-        texts = _stretch_hashes(sums, starts, ends + LENGTH - 1) + (ends - starts).astype(np.uint64)
-        names = grams[anchors[starts]].view(np.int64), (texts >> np.uint64(32)).astype(np.int64)
-        found.append(np.stack([starts + begin, ends - starts, *names], axis=1))
+        bounds = zip(starts.tolist(), (ends + LENGTH - 1).tolist())
+        texts = np.frombuffer(b"".join([xxhash.xxh3_128_digest(part[a:b]) for a, b in bounds]), np.int64).reshape(-1, 2)
+        found.append(np.stack([starts + begin, ends - starts, grams[anchors[starts]].view(np.int64), *texts.T], axis=1))
     return np.concatenate(found)
 
 
@@ -89,7 +90,7 @@ def repeated_starts(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """All runs of all texts: id, copy, start, n, anchor, content."""
+    """All runs of all texts: id, copy, start, n, anchor, and content and check, the halves of the text's hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,11 +101,11 @@ def _runs(texts: DataFrame) -> DataFrame:
                 columns = [pa.array(c) for c in np.concatenate(found).T]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(owner), rows.column(1).take(owner), *columns],
-                    ["id", "copy", "start", "n", "anchor", "content"],
+                    ["id", "copy", "start", "n", "anchor", "content", "check"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, copy long, start long, n long, anchor long, content long")
+    return texts.mapInArrow(run, f"id {kind}, copy long, start long, n long, anchor long, content long, check long")
 
 
 def _contexts(partial: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,20 +163,21 @@ def _match_by_count(contexts: DataFrame) -> DataFrame:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Every start of a repeated stretch, as ranges: id, copy, start, n. ``texts`` has id, copy and text."""
     runs = _runs(texts)
+    differ = lambda name: F.min(name) != F.max(name)
     anchors = runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), F.min("content").alias("low"), F.max("content").alias("high")
+        F.count(F.lit(1)).alias("times"), (differ("content") | differ("check")).alias("mixed")
     )
-    shared = anchors.where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+    shared = anchors.where("times > 1").select("anchor", "mixed")
     # Written out first, so that the join can split an anchor that very many runs have.
     shared = stage(runs.join(stage(shared), "anchor"))
     mixed = shared.where("mixed")
-    contents = mixed.groupBy("anchor", "content").agg(
+    contents = mixed.groupBy("anchor", "content", "check").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "copy", "start", "n")).alias("one")
     )
     contents = stage(contents)
     many = contents.groupBy("anchor").agg((F.count(F.lit(1)) > MANY).alias("many"))
-    twice = contents.where("times > 1").select("anchor", "content")
-    whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content"]))
+    twice = contents.where("times > 1").select("anchor", "content", "check")
+    whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content", "check"]))
     # One run stands for all with its text.
     cut = _contexts(contents.join(many, "anchor").select("one.*", "anchor", "many"), texts)
     ranges = ["id", "copy", "start", "n"]

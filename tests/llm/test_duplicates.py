@@ -160,6 +160,17 @@ def test_repeats_equal_brute_force(documents, prose, monkeypatch, many):
     assert {r.doc_id: r.text for r in left.collect()} == {i: kept.decode("utf-8", "ignore") for i, *_, kept in expected}
 
 
+def test_texts_whose_short_hashes_are_equal_stay(documents):
+    # Made-up licence lines; the numbers of each pair give the same 32-bit hash.
+    line = (
+        " is free to copy, to change and to give away, for any use and in any form, as long as this line stays where it"
+        " stands and names those who wrote the text, the year, and the place in which i"
+    )
+    texts = [f"{n:08}{line}" for n in (4663, 100872, 14415, 119024, 19453, 194744)]
+    found = repeated_passages.drop_repeats(documents(texts)).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert near_duplicates.near_duplicate_classes(none).count() == 0
