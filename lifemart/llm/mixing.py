@@ -170,13 +170,13 @@ def draw_slots(spark, shares: list[Share], seed: int) -> DataFrame:
 def place_documents(sized: DataFrame, shares: DataFrame) -> DataFrame:
     """Add source_no, source_size, target and ``begin``, the number of words before a document in its source.
 
-    Within a source, documents are ordered by a hash of their id. Places are
+    Within a source, documents are ordered by a hash of their id and text. Places are
     summed up in chunks of about ``CHUNK_DOCS`` documents and then over the chunks.
     """
     # One row per source.
     placed = sized.join(F.broadcast(shares), sized["source"].eqNullSafe(shares["named"])).drop("named", "docs")
-    placed = placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks"))).drop("chunks")
-    chunk = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "size")
+    placed = placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "copy"), F.col("chunks"))).drop("chunks")
+    chunk = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "copy")
     chunks = placed.groupBy("source_no", "chunk").agg(F.sum("size").alias("chunk_size"))
     source = Window.partitionBy("source_no").orderBy("chunk")
     starts = chunks.select("source_no", "chunk", (F.sum("chunk_size").over(source) - F.col("chunk_size")).alias("start"))
@@ -197,12 +197,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     (words), source_size, target (words to take from the source), taken (words
     taken, repeats counted) and ``spans``: array<struct<shard, slot, start,
     length>> of the document's words in the mix. Documents without words, null
-    texts among them, are never taken from; repeated rows are documents of their
-    own.
+    texts among them, are never taken from; repeated rows and rows with a null id
+    are documents of their own.
     """
+    return take_words(docs, weights, seed).drop("copy")
+
+
+def take_words(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 20) -> DataFrame:
+    """The columns of ``mix_sources`` and ``copy``, a hash of the text that tells rows without an id apart."""
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = stage(docs.select("doc_id", "source", size.alias("size")))
+    sized = stage(docs.select("doc_id", F.xxhash64("text").alias("copy"), "source", size.alias("size")))
     # One row per source: the recipe is as long as the list of sources.
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("size")).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
@@ -224,11 +229,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     start = F.greatest(F.col("block") * BLOCK_WORDS, F.col("begin"))
     end = F.least(F.col("block") * BLOCK_WORDS + F.col("words"), F.col("begin") + F.col("size"))
     span = F.struct("shard", "slot", (start - F.col("begin")).alias("start"), (end - start).alias("length"))
-    taken = drawn.groupBy("doc_id", "size", "source_no", "source_size", "target", "begin").agg(
+    taken = drawn.groupBy("doc_id", "copy", "size", "source_no", "source_size", "target", "begin").agg(
         F.sort_array(F.collect_list(F.when(F.col("words").isNotNull() & (end > start), span))).alias("spans")
     )
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["length"])
-    return taken.select("doc_id", "size", "source_size", "target", words.alias("taken"), "spans")
+    return taken.select("doc_id", "copy", "size", "source_size", "target", words.alias("taken"), "spans")
 
 
 def mixed_text(text: str, spans: list[tuple[int, int]]) -> str:
@@ -249,13 +254,15 @@ def mixed_text(text: str, spans: list[tuple[int, int]]) -> str:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, source, n_chars and any other columns) with the texts that the mix takes.
 
-    Documents that it takes nothing from are left out. Rows that share an id and
-    a size get the same words.
+    Documents that it takes nothing from are left out. Rows that share a text and
+    an id, or a text and no id, get the same words.
     """
-    spans = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id", "size"])
-    spans = spans.select("doc_id", F.col("size").alias("mixed_size"), F.col("spans").alias("mixed_spans"))
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
-    joined = docs.join(spans, "doc_id").where(size == F.col("mixed_size"))
+    # Hashes are never null, so rows without an id meet their spans too.
+    names = F.xxhash64("doc_id").alias("mixed_id"), F.col("copy").alias("mixed_copy")
+    spans = take_words(docs).where("taken > 0").select(*names, F.col("spans").alias("mixed_spans"))
+    spans = spans.dropDuplicates(["mixed_id", "mixed_copy"])
+    named = docs.withColumns({"mixed_id": F.xxhash64("doc_id"), "mixed_copy": F.xxhash64("text")})
+    joined = named.join(spans, ["mixed_id", "mixed_copy"])
 
     @F.arrow_udf("string")
     def take(texts: pa.Array, spans: pa.Array) -> pa.Array:

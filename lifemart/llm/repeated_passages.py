@@ -207,12 +207,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     In place of the text come n_bytes of the whole text in UTF-8, ``kept`` (the
     remaining bytes in one piece) and ``spans``: array<struct<start, end>> of
     removed bytes; other columns stay, except earlier ones with these names. All
-    copies of a passage go, the first too. A null text is empty; repeated rows are
-    documents of their own, so their texts repeat each other.
+    copies of a passage go, the first too. A null text is empty; repeated rows and
+    rows with a null id are documents of their own, so their texts repeat each other.
     """
     text = F.coalesce(text_col, F.lit("")).cast("binary")
     others = [name for name in docs.columns if name not in (text_col, "n_bytes", "kept", "spans")]
-    named = F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")
+    # Hashes are never null, so rows without an id are found again too.
+    named = F.xxhash64(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")
     own = docs.select(*named, F.struct(*others).alias("row"))
     found = repeated_ranges(own.drop("row")).groupBy("id", "copy")
     found = found.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))

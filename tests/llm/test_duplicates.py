@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lifemart.llm import near_duplicates, repeated_passages
+from lifemart.llm import mixing, near_duplicates, repeated_passages
 from lifemart.llm.components import connected_components
 from lifemart.llm.dart_minhash import signatures
 from lifemart.llm.run_length_index import RunLengthIndex
@@ -171,6 +172,17 @@ def test_texts_whose_short_hashes_are_equal_stay(documents):
     assert sorted(row.text for row in found) == sorted(texts)
 
 
+def test_documents_without_an_id_are_cut_and_mixed(spark, prose):
+    passage, texts = prose(60), [prose(50) for _ in range(6)]
+    rows = [(None if i < 4 else i, f"{text} {passage}", "web") for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    left = repeated_passages.drop_repeats(table)
+    expected = sorted(kept.decode().strip() for *_, kept in unrepeated([text for _, text, _ in rows]))
+    assert sorted(row.text.strip() for row in left.collect()) == expected
+    mixed = mixing.mix_documents(left).collect()
+    assert sorted(row.text for row in mixed) == expected
+
+
 def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     assert near_duplicates.near_duplicate_classes(none).count() == 0
