@@ -29,7 +29,7 @@ MAX_LABELLED = 2000
 
 MAIN = {"article", "main"}
 #: Elements whose content is never text to read.
-SILENT = "script style noscript template iframe svg math object canvas audio video head title select button textarea"
+SILENT = "script style noscript template iframe svg math object canvas audio video title select button textarea"
 #: Elements, roles and words in class names or ids that mean boilerplate on pages of any site.
 BOILERPLATE = set(
     "<nav> <aside> <footer> <header> <form> nav menu navbar navigation breadcrumb breadcrumbs pagination aside sidebar complementary footer contentinfo header"
@@ -57,9 +57,27 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _CLUES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Class names such as has-sidebar say what stands elsewhere on the page.
+_LAYOUT = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]*")
 _WORDS = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Container:
+    """An element around others: its place in ``Page.containers`` comes last in ``path``, behind those around it.
+
+    ``clues`` are its class and role words and its name as a tag (``<nav>``), so
+    that a class called table says nothing about tables; ``anchors`` are the
+    words of its id.
+    """
+
+    name: str
+    path: tuple[int, ...]
+    clues: frozenset[str] = frozenset()
+    anchors: frozenset[str] = frozenset()
+    words: int = 0
+
+
 @dataclass
 class Run:
     """A stretch of text or, if ``text`` is None, one tag called ``name``."""
@@ -67,50 +85,84 @@ class Run:
     text: str | None
     name: str
     path: tuple[int, ...]
-    clues: frozenset[str]
-    marked: bool
 
 
-def read_runs(page: str) -> Iterator[Run]:
-    """The text runs and tags of ``page`` in order, each with the containers that it lies in.
+def read_page(page: str) -> tuple[list[Container], list[Run]]:
+    """The containers of ``page``, the page itself first, and its text runs and tags in order."""
+    containers, runs = [Container("", (0,))], []
+    stack = [("", 0)]
+    at = 0
 
-    ``clues`` are the class, id and role words of those containers, and their
-    names as tags (``<nav>``), so that a class called table says nothing about
-    tables; a header inside a marked main text belongs to that text.
-    """
-    stack: list[tuple[str, int, frozenset[str], bool]] = [("", 0, frozenset(), False)]
-    at = number = 0
-
-    def run(text: str | None, name: str = "") -> Run:
-        return Run(text, name, tuple(entry[1] for entry in stack), stack[-1][2], stack[-1][3])
+    def add(text: str | None, name: str = "") -> None:
+        path = containers[stack[-1][1]].path
+        runs.append(Run(text, name, path))
+        if text is not None:
+            words = len(text.split())
+            for place in path:
+                containers[place].words += words
 
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            yield run(page[at : found.start()])
+            add(page[at : found.start()])
         at = found.end()
         name = (found["name"] or "").lower()
         if not name:
             continue
         if found["end"]:
-            yield run(None, name)
+            add(None, name)
             if any(entry[0] == name for entry in stack):
                 while stack.pop()[0] != name:
                     pass
+            continue
+        if name in ("html", "body"):  # the page itself, whatever its class says
+            stack.append((name, stack[-1][1]))
         elif name in CONTAINER:
-            number += 1
-            _, _, clues, marked = stack[-1]
-            place = 0 if name in ("html", "body") else number  # the page itself is no container
-            words = {word for _, *values in _CLUES.findall(found["rest"]) for word in _WORDS.findall("".join(values).lower())}
-            own = words | {f"<{name}>"}
-            marked = marked or name in MAIN and not (clues | own) & BOILERPLATE  # comments can be articles too
-            if marked and name not in MAIN:
-                own -= {"header", "<header>"}
-            stack.append((name, place, clues | own, marked))
-            yield run(None, name)
-        else:
-            yield run(None, name)
+            words: dict[bool, set[str]] = {True: set(), False: set()}
+            for kind, *values in _CLUES.findall(found["rest"]):
+                words[kind.lower() == "id"].update(_WORDS.findall(_LAYOUT.sub(" ", "".join(values).lower())))
+            path = (*containers[stack[-1][1]].path, len(containers))
+            stack.append((name, len(containers)))
+            containers.append(Container(name, path, frozenset(words[False] | {f"<{name}>"}), frozenset(words[True])))
+        add(None, name)
     if at < len(page):
-        yield run(page[at:])
+        add(page[at:])
+    return containers, runs
+
+
+def find_places(containers: list[Container], boilerplate: frozenset[str]) -> tuple[set[int], set[int]]:
+    """The containers in marked main texts, and those that are boilerplate or lie in it.
+
+    A clue counts only where it does not hide the main text. Inside a marked text,
+    ids are names of its sections, a header belongs to the text, and a class says
+    nothing about a container with most of the words. Elsewhere a container stays
+    if all marked texts lie in such ones and it has more words than stand openly,
+    or if next to nothing is left without it.
+    """
+    clued, mains = set(), set()
+    for i, own in enumerate(containers[1:], 1):
+        around = [place for place in own.path[:-1] if place in mains]
+        if around:
+            named = own.clues & boilerplate - {"header", "<header>"}
+            hint = any(clue.startswith("<") for clue in named) or named and 2 * own.words <= containers[around[-1]].words
+        else:
+            hint = (own.clues | own.anchors) & boilerplate
+        if hint:
+            clued.add(i)
+        elif own.name in MAIN:
+            mains.add(i)
+    while True:
+        hidden = {i for i, own in enumerate(containers) if not clued.isdisjoint(own.path)}
+        outer = [i for i in hidden if hidden.isdisjoint(containers[i].path[:-1])]
+        if mains - hidden or not outer:
+            break
+        largest = max(outer, key=lambda i: (any(i in containers[m].path for m in mains), containers[i].words))
+        words, total = containers[largest].words, containers[0].words
+        bare = total - sum(containers[i].words for i in outer)
+        marked = any(largest in containers[m].path for m in mains)
+        if not (marked and words > bare or words > 2 * (total - words) and words > 10 * bare):
+            break
+        clued.remove(largest)
+    return {i for i, own in enumerate(containers) if i not in hidden and not mains.isdisjoint(own.path)}, hidden
 
 
 @dataclass(frozen=True)
@@ -126,14 +178,17 @@ class Weights:
 def count_labelled(page: str) -> Counter:
     """Words, tags and words under each clue, inside and outside the marked main text; nothing if none is marked."""
     counts: Counter = Counter()
-    for run in read_runs(page):
+    containers, runs = read_page(page)
+    inside, _ = find_places(containers, frozenset(BOILERPLATE))
+    for run in runs:
+        marked = run.path[-1] in inside
         if run.text is None:
-            counts["tag", run.name, run.marked] += 1
+            counts["tag", run.name, marked] += 1
         elif words := len(run.text.split()):
-            counts["word", "", run.marked] += words
-            for clue in run.clues:
+            counts["word", "", marked] += words
+            for clue in frozenset().union(*(containers[i].clues | containers[i].anchors for i in run.path)):
                 if clue not in MAIN and not clue.startswith("<"):  # lists and tables stand in menus and in texts
-                    counts["clue", clue, run.marked] += words
+                    counts["clue", clue, marked] += words
     return counts if any(key[2] for key in counts) else Counter()
 
 
@@ -161,7 +216,9 @@ def learn_weights(counts: dict[tuple[str, str, bool], int]) -> Weights:
 
 def main_text(page: str, weights: Weights) -> str:
     """The blocks of the best-scoring stretch of ``page``, one per line."""
-    runs = [run for run in read_runs(page) if not run.clues & weights.boilerplate]
+    containers, runs = read_page(page)
+    marked, hidden = find_places(containers, weights.boilerplate)
+    runs = [run for run in runs if run.path[-1] not in hidden]
     scores = dict(weights.tags)
     best, total, start, span = 0.0, 0.0, 0, (0, 0)
     for i, run in enumerate(runs):
@@ -175,9 +232,12 @@ def main_text(page: str, weights: Weights) -> str:
             best, span = total, (start, i + 1)
     if not best:
         return ""
-    # The stretch grows to the edges of the innermost container around it, so that short first and last lines stay.
+    # The stretch grows to the edges of the innermost container around it, or of the marked text that this lies in, so
+    # that short first and last lines stay.
     paths = [run.path for run in runs[slice(*span)] if run.text is not None and run.text.strip()]
     around = [a for a, b in zip(min(paths), max(paths)) if a == b][-1]
+    if around in marked:
+        around = [i for i in containers[around].path if containers[i].name in MAIN and i in marked][-1]
     if around:
         inside = [i for i, run in enumerate(runs) if around in run.path]
         span = min(inside[0], span[0]), max(inside[-1] + 1, span[1])

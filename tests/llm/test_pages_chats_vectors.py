@@ -55,6 +55,22 @@ def test_lists_and_tables_of_an_article_stay(spark, prose):
     assert row.text.split("\n") == [one, "first of all", "second", "cell", two]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><nav>one two</nav><div>{0}</div></body>",
+        "<nav>one two</nav><div class='content no-sidebar'>{0}</div>",
+        "<form id=page><nav>one two</nav><div>{0}</div><footer>three</footer></form>",
+        "<form><nav>one two</nav><article>{0}</article><section id=comments><article class=comment>So</article></section></form>",
+        "<nav>one two</nav><article><section id='search'>{0}</section></article>",
+        "<html><head><meta charset=utf-8><title>T</title><body><p>{0}</p></body></html>",
+    ],
+)
+def test_clues_never_hide_the_main_text(page):
+    text = "some words that say something about finding things"  # made up, like the pages
+    assert main_text(page.format(text), Weights()) == text
+
+
 def test_main_text_without_labelled_pages(pages):
     assert extract_main_text(pages.limit(0)).count() == 0
     page = PAGE.format(UNMARKED.format("Head", "some words that say something", "end"))
