@@ -167,6 +167,7 @@ def fit_sampler(
     weighed = docs.select(id_col, sampler.weight(text_col).alias("weight"))
     weights = stage(weighed.withColumn("noisy_weight", sampler.noisy(F.col("weight"), id_col)))
     held = weights.join(F.broadcast(sample.where("not (is_good and for_model)")), id_col).where("weight is not null")
+    held = held.groupBy(id_col, "is_good").agg(F.min("weight").alias("weight"))  # documents may share an id
     rows = held.select("weight", "is_good").toPandas()  # at most MAX_LABELLED rows
     cut = best_cut(rows["weight"].to_numpy(float), rows["is_good"].to_numpy(bool))
     k = weights.where(F.col("weight") >= cut).count()

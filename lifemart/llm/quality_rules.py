@@ -243,12 +243,14 @@ def judge(
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    # At most MAX_LABELLED rows of an id and a flag.
+    # At most MAX_LABELLED rows: one for an id and a flag, however many documents share the id.
     known = (
         measured.where(~failed)
         .join(F.broadcast(sample), id_col)
+        .groupBy(id_col, "bad")
+        .agg(F.min(F.struct(*(value.alias(name) for name, value in columns.items()))).alias("rates"))
         .orderBy(id_col, "bad")
-        .select("bad", *(value.alias(name) for name, value in columns.items()))
+        .select("bad", "rates.*")
         .toPandas()
     )
     rows = {name: known[name].to_numpy(float) for name in columns}

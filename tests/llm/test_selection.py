@@ -152,3 +152,14 @@ def test_empty_tables(documents, labelled):
     assert mixing.mix_sources(none).count() == 0
     assert quality_rules.judge(none, labelled[2]).count() == 0
     assert quality_classifier.sample_documents(none, labelled[2]).count() == 0
+
+
+def test_a_labelled_id_counts_once_however_many_rows_share_it(spark, documents, prose, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_rules, "learn_rules", lambda rows, bad: seen.append(len(bad)) or [])
+    monkeypatch.setattr(quality_classifier, "best_cut", lambda weights, good: seen.append(len(good)) or 0.0)
+    table = documents([prose(200) for _ in range(60)]).withColumn("doc_id", F.col("doc_id") % 6)
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(6)], "doc_id long, quality int, toxic int")
+    quality_rules.judge(table, labels)
+    quality_classifier.fit_sampler(table, labels)
+    assert seen[0] == 6 and 3 <= seen[1] <= 6
