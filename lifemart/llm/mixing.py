@@ -35,6 +35,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
 BLOCK_WORDS = 1024
 SHARD_SLOTS = 16_384
+#: Slots that one draw chooses from.
+DRAW_SLOTS = 900_000_000
 #: Documents whose places in their source are summed up in one group.
 CHUNK_DOCS = 4096
 
@@ -114,6 +116,19 @@ def pass_key(seed: int, number: int, passes: int) -> int:
     return (seed * 1_000_003 + number) * (MAX_PASSES + 1) + passes
 
 
+def draw_counts(own: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of each source are among ``size`` slots drawn without replacement from ``own``.
+
+    numpy draws from fewer than 10^9 slots. More are dealt into equal groups, and
+    each group gives its share of the draw.
+    """
+    groups = int(own.sum()) // DRAW_SLOTS + 1
+    edges = np.array([[int(n) * g // groups for n in own] for g in range(groups + 1)], np.int64)
+    ends = [size * int(edge.sum()) // max(1, int(own.sum())) for edge in edges]
+    draws = zip(np.diff(edges, axis=0), np.diff(ends))
+    return sum(rng.multivariate_hypergeometric(group, int(n), method="marginals") for group, n in draws)
+
+
 def shard_counts(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source in all shards before ``shard`` and in it.
 
@@ -127,10 +142,7 @@ def shard_counts(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple
         middle = (low + high) // 2
         total = int(own.sum())
         size = total * (middle - low) // (high - low)
-        if total < 10**9:
-            draw = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(own, size, method="marginals")
-        else:  # numpy's limit; chance would move such counts by less than a ten-thousandth
-            draw = np.array([int(n) * size // total for n in own], np.int64)
+        draw = draw_counts(own, size, np.random.default_rng([seed, low, high]))
         if shard < middle:
             own, high = draw, middle
         else:

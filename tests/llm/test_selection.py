@@ -163,3 +163,11 @@ def test_a_labelled_id_counts_once_however_many_rows_share_it(spark, documents,
     quality_rules.judge(table, labels)
     quality_classifier.fit_sampler(table, labels)
     assert seen[0] == 6 and 3 <= seen[1] <= 6
+
+
+def test_counts_of_very_many_slots_are_drawn_at_random():
+    slots = np.array([2 * 10**9, 2 * 10**9])
+    counts = np.array([mixing.shard_counts(slots, 2, 0, seed)[1] for seed in range(300)])
+    assert (counts.sum(axis=1) == 2 * 10**9).all()
+    assert counts[:, 0].mean() == pytest.approx(10**9, abs=5000)
+    assert counts[:, 0].std() == pytest.approx((2 * 10**9 / 8) ** 0.5, rel=0.2)
