@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifemart.llm import (
+    benchmark_overlap,
+    collocations,
+    filter_audit,
     html_text,
     mixing,
     near_duplicates,
@@ -104,3 +107,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     judged = quality_rules.judge(table(spark, root, "documents"), table(spark, root, "labels"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together far more often than chance."""
+    return collocations.rank_phrases(table(spark, root, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats questions or answers of the benchmark."""
+    found = benchmark_overlap.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return benchmark_overlap.item_digests(found)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    failed = filter_audit.failed_filters(table(spark, root, "documents"))
+    return filter_audit.audit_orders(failed, table(spark, root, "labels"))

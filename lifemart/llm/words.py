@@ -6,12 +6,32 @@ A word is a run of bytes other than the six ASCII white-space characters
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import xxhash
 
 #: Odd multipliers, one for each place in a window, so that a window's hash depends on word order.
 _PLACES = np.array([xxhash.xxh3_64_intdigest(bytes([place])) | 1 for place in range(32)], dtype=np.uint64)
 
+#: Bytes of a text that are split into words at once.
+_SLICE = 1 << 22
+
+
+def word_numbers(text: bytes, numbers: Mapping[bytes, int]) -> np.ndarray:
+    """What ``numbers`` gives for each word of ``text``.
+
+    A long text is split slice by slice, since a list of its words would take ten times its size.
+    """
+    parts, begin = [np.empty(0, np.int64)], 0
+    while begin < len(text):
+        end = text.find(b" ", begin + _SLICE)
+        end = end if end >= 0 else len(text)
+        words = text[begin:end].split()
+        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+        begin = end
+    return np.concatenate(parts)
+
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of ``words``, the same on every machine."""
