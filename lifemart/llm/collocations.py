@@ -37,7 +37,7 @@ LONGEST = 5
 #: prefixes in a group, none grows to twice the average but once in 100,000 groups.
 GROUP_SUFFIXES, PREFIX_SUFFIXES = 100_000, 3_000
 #: Words that are counted together before they leave a task.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 #: A filter has two to this power bits, 8 MB.
 FILTER_BITS = 26
 

@@ -177,7 +177,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     contents = stage(contents)
     many = contents.groupBy("anchor").agg((F.count(F.lit(1)) > MANY).alias("many"))
     twice = contents.where("times > 1").select("anchor", "content", "check")
-    whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content", "check"]))
+    whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content", "check"], "left_semi"))
     # One run stands for all with its text.
     cut = _contexts(contents.join(many, "anchor").select("one.*", "anchor", "many"), texts)
     ranges = ["id", "copy", "start", "n"]
@@ -216,7 +216,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = F.xxhash64(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")
     own = docs.select(*named, F.struct(*others).alias("row"))
     found = repeated_ranges(own.drop("row")).groupBy("id", "copy")
-    found = found.agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    # Equal rows give equal ranges; one of each is enough for all of them.
+    found = found.agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
