@@ -118,6 +118,29 @@ INCOME_CAP = 20000.0
 INCOME_FLOOR = 43.0
 
 
+#: The insurer's calendar is this many hours ahead of UTC, in which hits are logged.
+UTC_OFFSET_HOURS = 8
+
+#: Statuses of policies whose premiums fall due, and the first day from which receipts are matched to them.
+PREMIUM_PAYING = ("1", "2", "3", "5")
+SETTLEMENT_START = "2024-01-01"
+
+#: Insured spouses and children belong to the owner's household.
+HOUSEHOLD_RELATIONSHIPS = ("02", "03")
+
+#: Names of sales campaigns hold this.
+SALES_CAMPAIGNS = "MIL-"
+
+#: Categories of basic training and school education, which the training counts leave out.
+EXCLUDED_TRAINING = {
+    "exam": ("MIT", "MITBASIC", "MITPRODUCT"),
+    "course": (
+        "ABO", "BABO", "BCOL", "BUNI", "COL", "EFNA", "FABO", "FCOL", "FUNI", "HIG", "IABO", "ICOL", "IUNI",
+        "MIT", "MIT CERT", "MITB", "MITP", "UNI",
+    ),
+}
+
+
 @dataclass(frozen=True)
 class AgentRankScale:
     """Orders rank codes for the rank-jump feature.

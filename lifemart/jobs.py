@@ -21,10 +21,12 @@ from lifemart.plans import customer_profile as prof
 from lifemart.plans import customer_value as val
 from lifemart.models import lapse as lapse_model
 from lifemart.models import segments
-from lifemart.plans import approximate, batch, portfolio, quality, teams
+from lifemart.plans import approximate, batch, contacts, households, images, portfolio, quality, references, retention
+from lifemart.plans import scorecards, settlement, teams
 from lifemart.sources import ingest
 from lifemart.plans.snapshots import policy_month_image, write_policy_month
 from lifemart.sources.snapshots import latest_scores, scan_snapshot
+from lifemart.operators.joins import attach_features
 from lifemart.operators.staging import run_folder, stage
 from lifemart.sources.tables import SourceTables, table_path
 from lifemart.streaming import incremental
@@ -164,13 +166,60 @@ def customer_lifecycle(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def customer_profile_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     activity = stage(prof.web_activity(t.web_hits, as_of))
-    current = stage(_current_as_of(t, as_of))
-    return prof.customer_profile(t.policy_holders, t.policy_roles, current, activity, t.nation, as_of)
+    return batch.build_output("customer_profile", t, stage(_current_as_of(t, as_of)), activity, as_of)
+
+
+def customer_services(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return contacts.customer_services(t.policy_holders, t.code_labels, t.system_entries, as_of)
+
+
+def customer_segment_flags(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return images.customer_segment_flags(t.monthly_images, t.policy_holders, as_of)
+
+
+def questionnaire_income(spark, root) -> DataFrame:
+    """Income stated on application forms, together with the income that clients declared."""
+    t = _open(spark, root)
+    return contacts.customer_income(contacts.questionnaire_income(t.application_answers, t.code_labels), t.policy_holders)
+
+
+def legacy_portal_activity(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return contacts.legacy_portal_activity(_open(spark, root).system_entries, as_of)
+
+
+def household_portfolio(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return households.household_portfolio(_current_as_of(t, as_of), t.coverages, as_of)
+
+
+def digital_retention(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return retention.digital_retention(_open(spark, root).web_hits, as_of)
 
 
 # Agent RFM ---------------------------------------------------------------
 
 
+def agent_rank_spells(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return images.agent_rank_spells(t.monthly_images, t.agents, as_of)
+
+
+def agent_training(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return contacts.agent_training(t.system_entries, t.code_labels, as_of)
+
+
+def agent_scorecard_backfill(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the scorecards of the last twelve month-ends into a fresh history table and read them back."""
+    path = os.path.join(run_folder(spark, "agent_scorecard_backfill"), "scorecards")
+    loads, ends = _open(spark, root).policies, scorecards.month_ends(as_of)
+    scorecards.backfill_scorecards(spark, loads, path, ends)
+    expected = scorecards.agent_scorecards(loads, ends)
+    return spark.read.schema(expected.schema).parquet(path).select(*expected.columns)
+
+
 def status_as_of(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return rfm.status_as_of(ingest.current_policies(t.policies, as_of), as_of)
@@ -185,7 +234,9 @@ def agent_rank_jump(spark, root) -> DataFrame:
 
 
 def agent_profile(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return rfm.agent_profile(_open(spark, root).agents, as_of)
+    t = _open(spark, root)
+    ranks = images.present_ranks(t.monthly_images, t.agents, as_of).drop("rank_code")
+    return attach_features(rfm.agent_profile(t.agents, as_of), [ranks], "agent_id")
 
 
 def agent_activeness(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -281,10 +332,7 @@ def coverage_sales_facts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_rfm_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    current = stage(_current_as_of(t, as_of))
-    return rfm.agent_rfm(
-        t.agents, current, t.coverages, t.policy_roles, t.plans, t.claims, t.commission_entries, as_of
-    )
+    return batch.build_output("agent_rfm", t, stage(_current_as_of(t, as_of)), None, as_of)
 
 
 # Customer value ----------------------------------------------------------
@@ -421,23 +469,7 @@ def customer_recency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def customer_value_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     activity = stage(prof.web_activity(t.web_hits, as_of))
-    portal = prof.portal_activity(t.policy_holders, activity)
-    app = prof.app_activity(t.policy_holders, activity)
-    return val.customer_value(
-        t.policy_holders,
-        t.agents,
-        stage(_current_as_of(t, as_of)),
-        t.coverages,
-        t.plans,
-        t.margin_history,
-        t.claims,
-        t.premium_payments,
-        t.model_scores,
-        t.policy_roles,
-        portal,
-        app,
-        as_of,
-    )
+    return batch.build_output("customer_value", t, stage(_current_as_of(t, as_of)), activity, as_of)
 
 
 # Agent performance -------------------------------------------------------
@@ -557,10 +589,18 @@ def agent_tier_progress(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def agent_performance_month_end(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
-    current = stage(_current_as_of(t, as_of))
-    return perf.agent_performance(
-        t.agents, current, t.coverages, t.plans, t.margin_history, t.claims, t.model_scores, t.policy_holders, as_of
-    )
+    return batch.build_output("agent_performance", t, stage(_current_as_of(t, as_of)), None, as_of)
+
+
+def campaign_response(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    sales = val.coverage_nbv_detail(_current_as_of(t, as_of), t.coverages, t.agents, t.plans, t.margin_history, as_of)
+    return contacts.campaign_response(t.policy_holders, t.system_entries, sales, as_of)
+
+
+def instalment_settlement(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _open(spark, root)
+    return settlement.instalment_settlement(_current_as_of(t, as_of), t.plans, t.premium_payments, as_of)
 
 
 # Reconciliation ----------------------------------------------------------
@@ -581,6 +621,12 @@ SOURCE_TABLES = (
 )
 
 
+def broken_references(spark, root) -> DataFrame:
+    t = _open(spark, root)
+    names = {name for name, _ in references.REFERENCES} | {n for used in references.REFERENCES.values() for n in used}
+    return references.broken_references({name: t.read(name) for name in sorted(names)})
+
+
 def duplicate_policy_keys(spark, root) -> DataFrame:
     return quality.duplicate_policy_keys(_open(spark, root).policies)
 

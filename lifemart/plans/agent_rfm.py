@@ -644,27 +644,6 @@ def agent_rfm(
     return out.select(as_date(as_of).alias("image_date"), "*")
 
 
-def agent_training(results: DataFrame, exams: DataFrame, courses: DataFrame, excluded=()) -> DataFrame:
-    """Per agent: graded exams and graded courses outside the excluded categories, and their total.
-
-    ``results`` (agent_id, item_id, kind 'exam' or 'course', grade);
-    ``exams`` and ``courses`` (item_id, category). An exam whose category is
-    unknown does not count. The total is NULL only when both counts are.
-    """
-    graded = results.where(F.col("grade").isNotNull())
-    ex = graded.where(F.col("kind") == "exam").join(exams.select("item_id", "category"), "item_id")
-    ex = ex.where(~F.col("category").isin(list(excluded)) if excluded else F.lit(True))
-    co = graded.where(F.col("kind") == "course").join(courses.select("item_id", "category"), "item_id", "left")
-    co = co.where(F.col("category").isNull() | ~F.col("category").isin(list(excluded)) if excluded else F.lit(True))
-    e = ex.groupBy("agent_id").agg(F.count(F.lit(1)).alias("exams"))
-    c = co.groupBy("agent_id").agg(F.count(F.lit(1)).alias("courses"))
-    both = e.join(c, "agent_id", "full")
-    total = F.when(F.col("exams").isNull() & F.col("courses").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("exams"), F.lit(0)) + F.coalesce(F.col("courses"), F.lit(0))
-    )
-    return both.select("agent_id", "exams", "courses", total.cast("long").alias("training_total"))
-
-
 def serviced_policy_facts(current: DataFrame, commissions: DataFrame, as_of, family_plans=()) -> DataFrame:
     """Per policy with a servicing agent, effective by ``as_of``: the facts behind the service blocks.
 

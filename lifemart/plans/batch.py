@@ -7,25 +7,32 @@ feed is merged once and the hit log read once, not once per table. Each table is
 ``image_date``. A table whose month partition already exists is skipped
 unless ``force`` is set, so a run stopped half-way resumes with the tables
 it had not finished; rerunning a finished month is a no-op, and a forced
-rerun replaces the month without touching other months.
+rerun replaces the month without touching other months. Rows, missing values and a checksum are
+totalled while a table is written and compared with what can be read back; the run
+stops if they differ, and keeps them beside the table otherwise.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifemart.functions.dates import as_date
+from lifemart.operators.joins import attach_features
 from lifemart.plans import agent_performance as perf
 from lifemart.plans import agent_rfm as rfm
+from lifemart.plans import contacts
 from lifemart.plans import customer_profile as prof
 from lifemart.plans import customer_value as val
+from lifemart.plans.images import present_ranks
 from lifemart.sources.ingest import current_policies
-from lifemart.sources.snapshots import write_snapshot
+from lifemart.sources.snapshots import write_snapshot, write_verified
 from lifemart.sources.tables import SourceTables
 
 OUTPUTS = ("customer_profile", "agent_rfm", "customer_value", "agent_performance")
@@ -54,11 +61,17 @@ def _stage_shared(t: SourceTables, as_of, out_root: str) -> tuple[DataFrame, Dat
 def build_output(name: str, t: SourceTables, current: DataFrame, activity: DataFrame, as_of) -> DataFrame:
     """One of the four feature tables for ``as_of`` as a DataFrame."""
     if name == "customer_profile":
-        return prof.customer_profile(t.policy_holders, t.policy_roles, current, activity, t.nation, as_of)
+        services = contacts.customer_services(t.policy_holders, t.code_labels, t.system_entries, as_of).drop("email")
+        stated = contacts.questionnaire_income(t.application_answers, t.code_labels)
+        income = contacts.customer_income(stated, t.policy_holders).drop("declared_income")
+        profile = prof.customer_profile(t.policy_holders, t.policy_roles, current, activity, t.nation, as_of)
+        return attach_features(profile, [services, income], "client_id")
     if name == "agent_rfm":
-        return rfm.agent_rfm(
+        features = rfm.agent_rfm(
             t.agents, current, t.coverages, t.policy_roles, t.plans, t.claims, t.commission_entries, as_of
         )
+        training = contacts.agent_training(t.system_entries, t.code_labels, as_of)
+        return attach_features(features, [present_ranks(t.monthly_images, t.agents, as_of), training], "agent_id")
     if name == "customer_value":
         portal = prof.portal_activity(t.policy_holders, activity)
         app = prof.app_activity(t.policy_holders, activity)
@@ -75,6 +88,8 @@ def build_output(name: str, t: SourceTables, current: DataFrame, activity: DataF
             t.policy_roles,
             portal,
             app,
+            t.monthly_images,
+            t.system_entries,
             as_of,
         )
     if name == "agent_performance":
@@ -84,6 +99,12 @@ def build_output(name: str, t: SourceTables, current: DataFrame, activity: DataF
     raise ValueError(f"unknown output {name}")
 
 
+def control_values(out: DataFrame) -> dict[str, Column]:
+    """What the month's control totals add up: rows, missing values, and a hash of every row."""
+    missing = reduce(add, (F.col(name).isNull().cast("int") for name in out.columns))
+    return {"rows": F.lit(1), "missing": missing, "checksum": F.xxhash64(*out.columns)}
+
+
 def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: bool = False) -> DataFrame:
     """Build and write the four month-end tables under ``out_root``; returns rows written per table."""
     t = SourceTables(spark, root)
@@ -92,7 +113,8 @@ def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: b
         current, activity = _stage_shared(t, as_of, out_root)
 
         def build_and_write(name: str) -> None:
-            write_snapshot(build_output(name, t, current, activity, as_of), os.path.join(out_root, name))
+            out = build_output(name, t, current, activity, as_of)
+            write_verified(out, os.path.join(out_root, name), [as_of], control_values(out))
 
         # The tables are independent; building and writing them from parallel
         # threads lets the scheduler fill idle executors while one table waits

@@ -38,7 +38,7 @@ def customer_address(holders: DataFrame, roles: DataFrame, provinces: DataFrame)
     """
     clients = holders.join(active_roles(roles).select("client_id"), "client_id", "left_semi")
     pc = F.col("postcode")
-    ok = F.coalesce(pc.rlike("^[0-9]{6}$"), F.lit(False))
+    ok = F.coalesce(pc.rlike(r"^[0-9]{6}\z"), F.lit(False))
     coded = clients.select(
         "client_id",
         "address",
@@ -313,59 +313,3 @@ def merge_backfilled_logins(activity: DataFrame, backfill: DataFrame, as_of) ->
         .otherwise("real")
         .alias("source"),
     )
-
-
-def questionnaire_income(answers: DataFrame, questions: DataFrame, income_pattern: str = "%INCOME%") -> DataFrame:
-    """Largest numeric income answer per client from application questionnaires.
-
-    ``questions`` pairs an income question code with the question code whose
-    answer holds the client id (columns income_question, client_question);
-    ``answers`` is long (application_id, question_code, answer). Both answers
-    are matched within one application. Non-numeric answers are ignored.
-    """
-    pairs = questions.where(F.col("income_question").like(income_pattern))
-    income = answers.join(
-        F.broadcast(pairs), answers["question_code"] == pairs["income_question"]
-    ).select("application_id", "client_question", F.col("answer").alias("_income"))
-    clients = answers.select(
-        "application_id", F.col("question_code").alias("client_question"), F.col("answer").alias("_client")
-    )
-    matched = income.join(clients, ["application_id", "client_question"])
-    value = trim_space(F.col("_income")).try_cast("decimal(38,6)").try_cast("long")
-    return (
-        matched.select(trim_space(F.col("_client")).try_cast("long").alias("client_id"), value.alias("_v"))
-        .where(F.col("client_id").isNotNull() & F.col("_v").isNotNull())
-        .groupBy("client_id")
-        .agg(F.max("_v").alias("questionnaire_income"))
-    )
-
-
-def customer_income(questionnaire: DataFrame, holders: DataFrame, combine: str = "max") -> DataFrame:
-    """Per client: questionnaire income combined with the declared (non-zero) monthly income.
-
-    ``combine`` is 'max' (default) or 'sum'; a missing side counts as absent,
-    not as zero.
-    """
-    declared = holders.where(F.col("monthly_income").isNotNull() & (F.col("monthly_income") != 0)).select(
-        "client_id", F.col("monthly_income").cast("double").alias("declared_income")
-    )
-    both = questionnaire.join(declared, "client_id", "full")
-    q = F.col("questionnaire_income").cast("double")
-    d = F.col("declared_income")
-    value = F.greatest(q, d) if combine == "max" else F.coalesce(q, F.lit(0.0)) + F.coalesce(d, F.lit(0.0))
-    return both.select("client_id", "questionnaire_income", "declared_income", value.alias("income"))
-
-
-def legacy_portal_activity(accounts: DataFrame, users: DataFrame, logins: DataFrame) -> DataFrame:
-    """Per client: the legacy portal account with the highest user id, and the last login traced to it.
-
-    ``accounts`` (client_id, account_id, email), ``users`` (user_id, email),
-    ``logins`` (user_id, login_at). A user belongs to an account through the
-    folded e-mail address.
-    """
-    acc = accounts.select("client_id", "account_id", F.lower(trim_space(F.col("email"))).alias("_email"))
-    usr = users.select("user_id", F.lower(trim_space(F.col("email"))).alias("_email"))
-    linked = acc.join(usr, "_email")
-    best = best_row_per_key(linked, "client_id", [F.col("user_id").desc(), F.col("account_id").asc()])
-    last = logins.groupBy("user_id").agg(F.max("login_at").alias("last_login_at"))
-    return best.join(last, "user_id", "left").select("client_id", "account_id", "user_id", "last_login_at")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from lifemart import config
 from lifemart.functions.dates import as_date, quarter_label, whole_years_365
+from lifemart.functions.numbers import exact_sum
 from lifemart.functions.rules import flag, in_codes
 from lifemart.functions.text import fold_code, fold_name, trim_space
 from lifemart.operators.joins import attach_features, join_roles
 from lifemart.operators.ranking import best_row_per_key, exact_ntile, top_k_per_key
 from lifemart.operators.staging import stage
+from lifemart.plans.contacts import campaign_response
 from lifemart.plans.customer_profile import dependant_count
+from lifemart.plans.images import customer_segment_flags
 from lifemart.sources.ingest import distinct_coverages, distinct_payments
 from lifemart.sources.schemas import MARGIN_COLUMNS
 from lifemart.sources.snapshots import latest_scores
@@ -95,10 +98,11 @@ def _pick(name: Column, prefix: str = "") -> Column:
 def coverage_nbv_detail(
     current: DataFrame, coverages: DataFrame, agents: DataFrame, plans: DataFrame, history: DataFrame, as_of
 ) -> DataFrame:
-    """Per live coverage: margin column and margin, NBV and APE in reporting currency, plus policy keys and kind."""
+    """Per coverage of a policy effective by ``as_of``: margin column, margin, NBV and APE in reporting currency, policy keys."""
     a = as_date(as_of)
-    cov = distinct_coverages(coverages.where(F.col("effective_on") <= a))
-    pol = current.select("policy_id", "owner_id", "writer_id", "servicer_id", "channel_code", "pay_mode")
+    cov = distinct_coverages(coverages)
+    pol = current.where(F.col("effective_on") <= a)
+    pol = pol.select("policy_id", "owner_id", "writer_id", "servicer_id", "channel_code", "pay_mode")
     loc = agents.select(F.col("agent_id").alias("writer_id"), F.col("location").alias("_loc"))
     base = cov.join(pol, "policy_id").join(loc, "writer_id", "left")
     base = base.withColumn("margin_column", margin_column(F.col("_loc"), F.col("channel_code")))
@@ -313,10 +317,10 @@ def policy_ltv(nbv_detail: DataFrame, schedule: DataFrame, current: DataFrame) -
     """Per policy: APE, rider APE and count, margin, lifetime value and its earned and future parts."""
     rider = F.col("kind") == "R"
     per_policy = nbv_detail.groupBy("policy_id").agg(
-        F.sum("ape").alias("ape"),
-        F.sum(F.when(rider, F.col("ape"))).alias("rider_ape"),
+        exact_sum("ape").alias("ape"),
+        exact_sum(F.when(rider, F.col("ape"))).alias("rider_ape"),
         F.count(F.when(rider, 1)).cast("long").alias("riders"),
-        F.sum("nbv").alias("ltv"),
+        exact_sum("nbv").alias("ltv"),
     )
     terms = schedule.select("policy_id", "years_paid").join(current.select("policy_id", "term_years"), "policy_id")
     joined = per_policy.join(terms, "policy_id", "left")
@@ -454,7 +458,7 @@ def owner_value(risk_ltv: DataFrame, current: DataFrame) -> DataFrame:
     return (
         risk_ltv.join(current.select("policy_id", "owner_id"), "policy_id")
         .groupBy("owner_id")
-        .agg(F.sum("adj_total").alias("value"))
+        .agg(exact_sum("adj_total").alias("value"))
     )
 
 
@@ -512,7 +516,7 @@ def customer_holdings(nbv_detail: DataFrame, current: DataFrame, agents: DataFra
             F.min("effective_on").alias("_first"),
             F.count(F.when(F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_cash_rows"),
             F.count(F.when(~F.lower(F.col("pay_method")).contains("cash"), 1)).cast("long").alias("pay_other_rows"),
-            F.avg(F.datediff(a, F.col("_agent_joined")) / F.lit(365.25)).alias("mean_agent_tenure_years"),
+            (F.avg(F.datediff(a, F.col("_agent_joined"))) / F.lit(365.25)).alias("mean_agent_tenure_years"),
         )
     )
     s = F.col("status")
@@ -590,30 +594,6 @@ def customer_recency(rollup: DataFrame, portal: DataFrame, app: DataFrame, as_of
     )
 
 
-def campaign_response(targets: DataFrame, nbv_detail: DataFrame, pattern: str) -> DataFrame:
-    """Per customer: targeted by a campaign whose name matches ``pattern`` (SQL LIKE), and APE and NBV sold.
-
-    ``targets`` holds (client_id, campaign, target_on); sales count when a
-    policy of the client started on or after the targeting date.
-    """
-    t = targets.where(F.col("campaign").like(pattern))
-    first = t.groupBy("client_id").agg(F.min("target_on").alias("_since"), F.countDistinct("campaign").alias("campaigns"))
-    sold = (
-        nbv_detail.select(F.col("owner_id").alias("client_id"), "effective_on", "ape", "nbv")
-        .join(first.select("client_id", "_since"), "client_id")
-        .where(F.col("effective_on") >= F.col("_since"))
-        .groupBy("client_id")
-        .agg(F.sum("ape").alias("campaign_ape"), F.sum("nbv").alias("campaign_nbv"))
-    )
-    return first.join(sold, "client_id", "left").select(
-        "client_id",
-        F.lit(1).alias("targeted"),
-        F.col("campaigns").cast("long"),
-        F.coalesce(F.col("campaign_ape"), F.lit(0.0)).alias("campaign_ape"),
-        F.coalesce(F.col("campaign_nbv"), F.lit(0.0)).alias("campaign_nbv"),
-    )
-
-
 def customer_value(
     holders: DataFrame,
     agents: DataFrame,
@@ -627,6 +607,8 @@ def customer_value(
     roles: DataFrame,
     portal: DataFrame,
     app: DataFrame,
+    images: DataFrame,
+    entries: DataFrame,
     as_of,
 ) -> DataFrame:
     """Month-end customer value table: one row per in-force owner whose agency book is purely agency-written."""
@@ -643,12 +625,12 @@ def customer_value(
         .join(live.select("policy_id", "owner_id"), "policy_id")
         .groupBy("owner_id")
         .agg(
-            F.sum("ltv").alias("ltv"),
-            F.sum("earned").alias("ltv_earned"),
-            F.sum("future").alias("ltv_future"),
-            F.sum("adj_total").alias("risk_ltv"),
-            F.sum("adj_earned").alias("risk_ltv_earned"),
-            F.sum("adj_future").alias("risk_ltv_future"),
+            exact_sum("ltv").alias("ltv"),
+            exact_sum("earned").alias("ltv_earned"),
+            exact_sum("future").alias("ltv_future"),
+            exact_sum("adj_total").alias("risk_ltv"),
+            exact_sum("adj_earned").alias("risk_ltv_earned"),
+            exact_sum("adj_future").alias("risk_ltv_future"),
             F.min("p_lapse").alias("min_p_lapse"),
         )
     )
@@ -689,6 +671,8 @@ def customer_value(
         customer_recency(rollup, portal, app, as_of),
         risks.select("owner_id", "shortest_term", "lapse_decile", "early_lapse_decile", "lapse_prone"),
         servicing.withColumnsRenamed(renamed),
+        customer_segment_flags(images, holders, as_of).withColumnRenamed("client_id", "owner_id"),
+        campaign_response(holders, entries, detail, as_of).withColumnRenamed("client_id", "owner_id"),
     ]
     out = attach_features(spine, blocks, "owner_id")
     return out.select(a.alias("image_date"), "*")
@@ -715,7 +699,7 @@ def customer_lifetime_value(
     lowest = {"shortest_term": "term_years", "lapse_decile": "lapse_decile", "early_lapse_decile": "early_lapse_decile"}
     # Summed up per owner first, so that an owner of very many policies is one row in the join.
     per_owner = policies.groupBy("owner_id").agg(
-        *[F.sum(name).alias(name) for name in sums], *[F.min(name).cast("int").alias(out) for out, name in lowest.items()]
+        *[(F.sum(name) if name == "riders" else exact_sum(name)).alias(name) for name in sums], *[F.min(name).cast("int").alias(out) for out, name in lowest.items()]
     )
     found = per_owner.join(owners.select("owner_id"), "owner_id")
     return found.select(
@@ -733,9 +717,9 @@ def owner_servicing_profile(current: DataFrame, coverages: DataFrame, agents: Da
     a = as_date(as_of)
     agency = agents.where(F.col("channel") == "Agency")
     last_day = F.when(F.col("terminated_on") <= a, F.col("terminated_on")).otherwise(a)
-    years = F.when(~F.col("class_code").isin("04", "05", "97", "98"), F.datediff(last_day, "joined_on") / F.lit(365.25))
+    days = F.when(~F.col("class_code").isin("04", "05", "97", "98"), F.datediff(last_day, "joined_on"))
     servicers = agency.join(agent_tier_flags(agents), "agent_id").select(
-        F.col("agent_id").alias("servicer_id"), "is_mdrt", "is_cot", "is_tot", years.alias("years")
+        F.col("agent_id").alias("servicer_id"), "is_mdrt", "is_cot", "is_tot", days.alias("days")
     )
     policies = current.where((F.col("effective_on") <= a) & ~F.col("status").isin("6", "8"))
     live = distinct_coverages(coverages.where(in_codes(F.col("status"), config.IN_FORCE))).groupBy("policy_id")
@@ -754,7 +738,7 @@ def owner_servicing_profile(current: DataFrame, coverages: DataFrame, agents: Da
         count(other).alias("other_method"),
         F.max(flag(F.col("servicer_id") == F.col("writer_id"))).alias("same_agent"),
         *[F.max(f"is_{name}").alias(f"has_{name}") for name in ("mdrt", "cot", "tot")],
-        (F.sum(F.col("years") * F.col("n")) / F.sum(F.when(F.col("years").isNotNull(), F.col("n")))).alias("servicer_years"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum(F.when(F.col("days").isNotNull(), F.col("n"))) / 365.25).alias("servicer_years"),
     )
     orphans = orphan_status(current, agents, as_of).groupBy("owner_id").agg(F.max("owner_unassigned").alias("_unassigned"))
     out = per_owner.join(orphans, "owner_id", "left")

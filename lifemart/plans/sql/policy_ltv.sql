@@ -1,7 +1,7 @@
 WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY loaded_at DESC) AS rn FROM policies) WHERE rn = 1), cv AS (SELECT DISTINCT ON (policy_id, coverage_no) * FROM coverages),
 b AS (SELECT c.policy_id, c.coverage_no, c.kind, c.plan_id, c.premium, c.effective_on, p.channel_code, p.pay_mode, a.location
       FROM cv c JOIN cur p ON p.policy_id = c.policy_id LEFT JOIN agents a ON a.agent_id = p.writer_id
-      WHERE c.effective_on <= {as_of}),
+      WHERE p.effective_on <= {as_of}),
 m AS (SELECT b.*,
         CASE WHEN location IS NULL THEN
           CASE channel_code WHEN 'BK' THEN 'margin_bank' WHEN 'AF' THEN 'margin_affinity' WHEN 'AG' THEN 'margin_agency'

@@ -220,6 +220,38 @@ MODEL_SCORES = _schema(
     ("scored_at", TimestampNTZType()),
 )
 
+# What codes stand for, in one table for all fields.
+CODE_LABELS = _schema(("field", StringType()), ("code", StringType()), ("label", StringType()))
+
+# Features of clients and agents as they were at each month-end.
+MONTHLY_IMAGES = _schema(
+    ("entity_id", LongType()),
+    ("entity_kind", StringType()),
+    ("period", DateType()),
+    ("city", StringType()),
+    ("address", StringType()),
+    ("occupation_code", StringType()),
+    ("life_stage", StringType()),
+    ("rank_code", StringType()),
+)
+
+# Entries of smaller systems: service registrations, campaigns, training, the former portal.
+SYSTEM_ENTRIES = _schema(
+    ("entry_id", LongType()),
+    ("kind", StringType()),
+    ("party_id", LongType()),
+    ("code", StringType()),
+    ("value", StringType()),
+    ("entered_at", TimestampNTZType()),
+)
+
+APPLICATION_ANSWERS = _schema(
+    ("application_id", LongType()),
+    ("application_type", StringType()),
+    ("question_code", StringType()),
+    ("answer", StringType()),
+)
+
 # Geographic code table: one row per province code.
 NATION = _schema(
     ("n_nationkey", IntegerType()),
@@ -240,5 +272,9 @@ SOURCE_SCHEMAS = {
     "web_hits": WEB_HITS,
     "commission_entries": COMMISSION_ENTRIES,
     "model_scores": MODEL_SCORES,
+    "code_labels": CODE_LABELS,
+    "monthly_images": MONTHLY_IMAGES,
+    "system_entries": SYSTEM_ENTRIES,
+    "application_answers": APPLICATION_ANSWERS,
     "nation": NATION,
 }

@@ -95,6 +95,22 @@ class SourceTables:
     def model_scores(self) -> DataFrame:
         return self.read("model_scores")
 
+    @cached_property
+    def code_labels(self) -> DataFrame:
+        return self.read("code_labels")
+
+    @cached_property
+    def monthly_images(self) -> DataFrame:
+        return self.read("monthly_images")
+
+    @cached_property
+    def system_entries(self) -> DataFrame:
+        return self.read("system_entries")
+
+    @cached_property
+    def application_answers(self) -> DataFrame:
+        return self.read("application_answers")
+
     @cached_property
     def nation(self) -> DataFrame:
         return self.read("nation")

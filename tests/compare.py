@@ -21,6 +21,10 @@ TABLES = (
     "web_hits",
     "commission_entries",
     "model_scores",
+    "code_labels",
+    "monthly_images",
+    "system_entries",
+    "application_answers",
     "nation",
 )
 
