@@ -12,11 +12,12 @@ pages: those whose authors marked the main text with an ``article`` or
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ MAX_LABELLED = 2000
 
 MAIN = {"article", "main"}
 #: Elements whose content is never text to read.
-SILENT = "script style noscript template iframe svg math object canvas audio video title select button textarea"
+SILENT = "script style noscript template iframe svg audio video title select button textarea"
 #: Elements, roles and words in class names or ids that mean boilerplate on pages of any site.
 BOILERPLATE = set(
     "<nav> <aside> <footer> <header> <form> nav menu navbar navigation breadcrumb breadcrumbs pagination aside sidebar complementary footer contentinfo header"
@@ -40,7 +41,8 @@ BOILERPLATE = set(
 #: Elements that do not end a block of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr br".split()
+    " span strike strong sub sup time tt u var wbr br"
+    " math mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover semantics".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that open containers; others, such as paragraphs, are often left unclosed and say nothing about their place.
@@ -50,7 +52,8 @@ CONTAINER = set(
 )
 
 _NAME = r"[a-zA-Z][^\s/>]*"
-_REST = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# Only a quote behind an equals sign begins a value; elsewhere it is a stray character.
+_REST = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT.replace(' ', '|')})(?=[\s/>]){_REST}>.*?(?:</(?P=silent)\s*>|\Z)"
     rf"|<(?P<end>/?)(?P<name>{_NAME})(?P<rest>{_REST})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -64,42 +67,42 @@ _WORDS = re.compile(r"[a-z]+")
 
 @dataclass
 class Container:
-    """An element around others: its place in ``Page.containers`` comes last in ``path``, behind those around it.
+    """An element around others; containers are numbered in page order, and ``end`` is the last one inside.
 
-    ``clues`` are its class and role words and its name as a tag (``<nav>``), so
-    that a class called table says nothing about tables; ``anchors`` are the
-    words of its id.
+    ``clues`` are the words of its classes and roles, ``classes`` these as a whole and
+    its name as a tag (``<nav>``), so that a class called table says nothing about
+    tables; ``anchors`` are the words of its id.
     """
 
     name: str
-    path: tuple[int, ...]
+    parent: int
+    end: int
     clues: frozenset[str] = frozenset()
+    classes: frozenset[str] = frozenset()
     anchors: frozenset[str] = frozenset()
     words: int = 0
 
 
 @dataclass
 class Run:
-    """A stretch of text or, if ``text`` is None, one tag called ``name``."""
+    """A stretch of text or, if ``text`` is None, one tag called ``name``, in the container numbered ``place``."""
 
     text: str | None
     name: str
-    path: tuple[int, ...]
+    place: int
 
 
 def read_page(page: str) -> tuple[list[Container], list[Run]]:
     """The containers of ``page``, the page itself first, and its text runs and tags in order."""
-    containers, runs = [Container("", (0,))], []
-    stack = [("", 0)]
+    containers, runs = [Container("", 0, 0)], []
+    stack, still_open = [("", 0)], Counter()
     at = 0
 
     def add(text: str | None, name: str = "") -> None:
-        path = containers[stack[-1][1]].path
-        runs.append(Run(text, name, path))
+        place = stack[-1][1]
+        runs.append(Run(text, name, place))
         if text is not None:
-            words = len(text.split())
-            for place in path:
-                containers[place].words += words
+            containers[place].words += len(text.split())
 
     for found in _MARKUP.finditer(page):
         if found.start() > at:
@@ -110,59 +113,93 @@ def read_page(page: str) -> tuple[list[Container], list[Run]]:
             continue
         if found["end"]:
             add(None, name)
-            if any(entry[0] == name for entry in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while still_open[name]:
+                closed = stack.pop()[0]
+                still_open[closed] -= 1
+                if closed == name:
+                    break
             continue
         if name in ("html", "body"):  # the page itself, whatever its class says
             stack.append((name, stack[-1][1]))
+            still_open[name] += 1
         elif name in CONTAINER:
             words: dict[bool, set[str]] = {True: set(), False: set()}
+            classes = {f"<{name}>"}
             for kind, *values in _CLUES.findall(found["rest"]):
-                words[kind.lower() == "id"].update(_WORDS.findall(_LAYOUT.sub(" ", "".join(values).lower())))
-            path = (*containers[stack[-1][1]].path, len(containers))
-            stack.append((name, len(containers)))
-            containers.append(Container(name, path, frozenset(words[False] | {f"<{name}>"}), frozenset(words[True])))
+                value = _LAYOUT.sub(" ", "".join(values).lower())
+                words[kind.lower() == "id"].update(_WORDS.findall(value))
+                if kind.lower() != "id":
+                    classes.update(value.split())
+            own = len(containers)
+            clues = frozenset(words[False] | {f"<{name}>"})
+            containers.append(Container(name, stack[-1][1], own, clues, frozenset(classes), frozenset(words[True])))
+            stack.append((name, own))
+            still_open[name] += 1
         add(None, name)
     if at < len(page):
         add(page[at:])
+    # From the inside out, each container adds to the one around it.
+    for own in reversed(containers[1:]):
+        around = containers[own.parent]
+        around.words += own.words
+        around.end = max(around.end, own.end)
     return containers, runs
 
 
-def find_places(containers: list[Container], boilerplate: frozenset[str]) -> tuple[set[int], set[int]]:
-    """The containers in marked main texts, and those that are boilerplate or lie in it.
+def find_places(containers: list[Container], boilerplate: frozenset[str]) -> tuple[list[int | None], list[bool]]:
+    """For each container the marked main text that it lies in, if any, and whether it is boilerplate or lies in it.
 
     A clue counts only where it does not hide the main text. Inside a marked text,
-    ids are names of its sections, a header belongs to the text, and a class says
-    nothing about a container with most of the words. Elsewhere a container stays
-    if all marked texts lie in such ones and it has more words than stand openly,
-    or if next to nothing is left without it.
+    ids are names of its sections, a header belongs to the text, a class counts as a
+    whole (``notice-period`` is no notice) and says nothing about a container with most
+    of the words. Elsewhere a container stays if all marked texts lie in such ones and
+    it has more words than stand openly, or if next to nothing is left without it.
     """
-    clued, mains = set(), set()
+    n = len(containers)
+    main, clued = [None] * n, [False] * n
     for i, own in enumerate(containers[1:], 1):
-        around = [place for place in own.path[:-1] if place in mains]
-        if around:
-            named = own.clues & boilerplate - {"header", "<header>"}
-            hint = any(clue.startswith("<") for clue in named) or named and 2 * own.words <= containers[around[-1]].words
+        around = main[own.parent]
+        if around is not None:
+            named = own.classes & boilerplate - {"header", "<header>"}
+            hint = any(clue.startswith("<") for clue in named) or named and 2 * own.words <= containers[around].words
         else:
             hint = (own.clues | own.anchors) & boilerplate
-        if hint:
-            clued.add(i)
-        elif own.name in MAIN:
-            mains.add(i)
-    while True:
-        hidden = {i for i, own in enumerate(containers) if not clued.isdisjoint(own.path)}
-        outer = [i for i in hidden if hidden.isdisjoint(containers[i].path[:-1])]
-        if mains - hidden or not outer:
+        clued[i] = bool(hint)
+        main[i] = i if own.name in MAIN and not hint else around
+    # Which container with a clue hides each one, which ones that leaves inside, and where marked texts are.
+    cover, inside = [None] * n, [[] for _ in range(n)]
+    holds, mains = [main[i] == i for i in range(n)], [0] * n
+    outer, is_open = [], False
+    for i, own in enumerate(containers):
+        above = cover[own.parent] if i else None
+        cover[i] = i if clued[i] else above
+        if clued[i]:
+            (outer if above is None else inside[above]).append(i)
+        elif main[i] == i:
+            is_open |= above is None
+            if above is not None:
+                mains[above] += 1
+    for i in range(n - 1, 0, -1):
+        holds[containers[i].parent] |= holds[i]
+    rank = lambda i: (not holds[i], -containers[i].words, i)
+    total = containers[0].words
+    bare = total - sum(containers[i].words for i in outer)
+    largest = [rank(i) for i in outer]
+    heapq.heapify(largest)
+    while largest and not is_open:
+        i = largest[0][-1]
+        words = containers[i].words
+        if not (holds[i] and words > bare or words > 2 * (total - words) and words > 10 * bare):
             break
-        largest = max(outer, key=lambda i: (any(i in containers[m].path for m in mains), containers[i].words))
-        words, total = containers[largest].words, containers[0].words
-        bare = total - sum(containers[i].words for i in outer)
-        marked = any(largest in containers[m].path for m in mains)
-        if not (marked and words > bare or words > 2 * (total - words) and words > 10 * bare):
-            break
-        clued.remove(largest)
-    return {i for i, own in enumerate(containers) if i not in hidden and not mains.isdisjoint(own.path)}, hidden
+        heapq.heappop(largest)
+        clued[i], is_open = False, mains[i] > 0
+        bare += words - sum(containers[j].words for j in inside[i])
+        for j in inside[i]:
+            heapq.heappush(largest, rank(j))
+    hidden = [False] * n
+    for i, own in enumerate(containers):
+        hidden[i] = clued[i] or hidden[own.parent]
+    return [None if hidden[i] else main[i] for i in range(n)], hidden
 
 
 @dataclass(frozen=True)
@@ -176,19 +213,28 @@ class Weights:
 
 
 def count_labelled(page: str) -> Counter:
-    """Words, tags and words under each clue, inside and outside the marked main text; nothing if none is marked."""
+    """Words, tags and words under each clue, inside and outside the marked main text; nothing if none is marked.
+
+    Words in several containers with one clue count for each.
+    """
     counts: Counter = Counter()
     containers, runs = read_page(page)
-    inside, _ = find_places(containers, frozenset(BOILERPLATE))
+    main, _ = find_places(containers, frozenset(BOILERPLATE))
+    words = {True: [0] * len(containers), False: [0] * len(containers)}
     for run in runs:
-        marked = run.path[-1] in inside
+        marked = main[run.place] is not None
         if run.text is None:
             counts["tag", run.name, marked] += 1
-        elif words := len(run.text.split()):
-            counts["word", "", marked] += words
-            for clue in frozenset().union(*(containers[i].clues | containers[i].anchors for i in run.path)):
+        else:
+            words[marked][run.place] += len(run.text.split())
+    for marked, own in words.items():
+        for i in range(len(containers) - 1, 0, -1):
+            own[containers[i].parent] += own[i]
+            for clue in containers[i].clues | containers[i].anchors if own[i] else ():
                 if clue not in MAIN and not clue.startswith("<"):  # lists and tables stand in menus and in texts
-                    counts["clue", clue, marked] += words
+                    counts["clue", clue, marked] += own[i]
+        if own[0]:
+            counts["word", "", marked] = own[0]
     return counts if any(key[2] for key in counts) else Counter()
 
 
@@ -214,32 +260,38 @@ def learn_weights(counts: dict[tuple[str, str, bool], int]) -> Weights:
     )
 
 
-def main_text(page: str, weights: Weights) -> str:
-    """The blocks of the best-scoring stretch of ``page``, one per line."""
-    containers, runs = read_page(page)
-    marked, hidden = find_places(containers, weights.boilerplate)
-    runs = [run for run in runs if run.path[-1] not in hidden]
-    scores = dict(weights.tags)
+def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum; an empty one if no sum is above zero."""
     best, total, start, span = 0.0, 0.0, 0, (0, 0)
-    for i, run in enumerate(runs):
-        if run.text is None:
-            total += scores.get(run.name, weights.other_tag)
-        else:
-            total += weights.word * len(run.text.split())
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
-    if not best:
+    return span
+
+
+def main_text(page: str, weights: Weights) -> str:
+    """The blocks of the best-scoring stretch of ``page``, one per line."""
+    containers, runs = read_page(page)
+    main, hidden = find_places(containers, weights.boilerplate)
+    runs = [run for run in runs if not hidden[run.place]]
+    tags = dict(weights.tags)
+    score = lambda run: tags.get(run.name, weights.other_tag) if run.text is None else weights.word * len(run.text.split())
+    span = best_stretch(map(score, runs))
+    if span[0] == span[1]:
         return ""
     # The stretch grows to the edges of the innermost container around it, or of the marked text that this lies in, so
     # that short first and last lines stay.
-    paths = [run.path for run in runs[slice(*span)] if run.text is not None and run.text.strip()]
-    around = [a for a, b in zip(min(paths), max(paths)) if a == b][-1]
-    if around in marked:
-        around = [i for i in containers[around].path if containers[i].name in MAIN and i in marked][-1]
+    places = [run.place for run in runs[slice(*span)] if run.text is not None and run.text.strip()]
+    around = min(places)
+    last = max(places)
+    while containers[around].end < last:
+        around = containers[around].parent
+    around = around if main[around] is None else main[around]
     if around:
-        inside = [i for i, run in enumerate(runs) if around in run.path]
+        inside = [i for i, run in enumerate(runs) if around <= run.place <= containers[around].end]
         span = min(inside[0], span[0]), max(inside[-1] + 1, span[1])
     blocks = [""]
     for run in runs[slice(*span)]:

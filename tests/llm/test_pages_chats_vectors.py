@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 
 from lifemart.llm import chat_format, vector_search
-from lifemart.llm.html_text import Weights, extract_main_text, main_text
+from lifemart.llm.html_text import Weights, best_stretch, extract_main_text, main_text
 
 # Made-up pages; only the first kind marks its main text.
 PAGE = (
@@ -71,6 +72,37 @@ def test_clues_never_hide_the_main_text(page):
     assert main_text(page.format(text), Weights()) == text
 
 
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ('<p class="a"">Lost words</p>', "Lost words"),
+        ("<p title='a>b' x=\"'>\">Quoted</p><p a=b'c>Plain</p>", "Quoted\nPlain"),
+        ("<p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p>", "If x=1 holds"),
+        ('<p>Before</p><div class="notice-period">Two months</div>', "Before\nTwo months"),
+        ('<p>Before all of it</p><div class="share">Send this</div>', "Before all of it"),
+    ],
+)
+def test_markup_goes_and_article_text_stays(inner, text):
+    assert main_text(f"<nav>one two</nav><article>{inner}</article>", Weights()) == text
+
+
+def test_best_stretch_equals_all_stretches():
+    rng = random.Random(2)
+    for _ in range(300):
+        scores = [rng.randint(-5, 5) for _ in range(rng.randint(0, 14))]
+        start, end = best_stretch(scores)
+        every = [sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)]
+        assert sum(scores[start:end]) == max([0, *every])
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<form>", "<div class=ad>", "<article>"])
+def test_deep_nesting_takes_linear_time(tag):
+    began = time.perf_counter()
+    for end in ("", f"</{tag[1:].split()[0].strip('>')}>" * 100_000):
+        assert main_text(f"<nav>menu</nav>{tag * 100_000}some words to read{end}", Weights()) == "some words to read"
+    assert time.perf_counter() - began < 60
+
+
 def test_main_text_without_labelled_pages(pages):
     assert extract_main_text(pages.limit(0)).count() == 0
     page = PAGE.format(UNMARKED.format("Head", "some words that say something", "end"))
