@@ -219,7 +219,8 @@ def take_words(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: in
     """The columns of ``mix_sources`` and ``copy``, a hash of the text that tells rows without an id apart."""
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = stage(docs.select("doc_id", F.xxhash64("text").alias("copy"), "source", size.alias("size")))
+    sized = docs.select("doc_id", F.xxhash64("text").alias("copy"), "source", size.alias("size"))
+    sized = stage(sized.withColumn("row_no", F.monotonically_increasing_id()))
     # One row per source: the recipe is as long as the list of sources.
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("size")).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
@@ -234,16 +235,19 @@ def take_words(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: in
     )
     placed = place_documents(sized, recipe)
     last = F.floor((F.col("begin") + F.col("size") - 1) / BLOCK_WORDS)
-    blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), last))
-    parts = placed.withColumn("block", F.explode_outer(blocks))
+    blocks = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), last)
+    parts = placed.where("size > 0").withColumn("block", F.explode(blocks))
     # Spark takes the slots, made from a short list of shards, for a small table and would broadcast them.
     drawn = parts.join(draw_slots(spark, shares, seed).hint("merge"), ["source_no", "block"], "left")
     start = F.greatest(F.col("block") * BLOCK_WORDS, F.col("begin"))
     end = F.least(F.col("block") * BLOCK_WORDS + F.col("words"), F.col("begin") + F.col("size"))
     span = F.struct("shard", "slot", (start - F.col("begin")).alias("start"), (end - start).alias("length"))
-    taken = drawn.groupBy("doc_id", "copy", "size", "source_no", "source_size", "target", "begin").agg(
+    taken = drawn.groupBy("row_no", "doc_id", "copy", "size", "source_size", "target").agg(
         F.sort_array(F.collect_list(F.when(F.col("words").isNotNull() & (end > start), span))).alias("spans")
     )
+    # Documents without words are in no block, and none of them meets another.
+    nothing = placed.where("size = 0").withColumn("spans", F.array().cast(taken.schema["spans"].dataType))
+    taken = taken.unionByName(nothing.select(taken.columns))
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["length"])
     return taken.select("doc_id", "copy", "size", "source_size", "target", words.alias("taken"), "spans")
 

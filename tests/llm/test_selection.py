@@ -138,6 +138,13 @@ def test_mix_meets_its_targets(documents, prose, monkeypatch):
     assert sorted(again, key=lambda r: r.doc_id) == sorted(mixed, key=lambda r: r.doc_id)
 
 
+def test_repeated_rows_stay_apart_in_a_mix(spark, prose):
+    rows = [(1, ""), (1, ""), (1, " "), (None, None), (None, None), (2, prose(50)), (2, prose(50)), (3, "one two"), (3, "one two")]
+    table = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(table).collect()
+    assert sorted(row["size"] for row in mixed) == [0, 0, 0, 0, 0, 2, 2, 50, 50] and sum(row.taken for row in mixed) == 104
+
+
 def test_mixed_texts_hold_the_words_taken(documents, prose):
     table = documents([(prose(700), source) for source in "abc" for _ in range(9)])
     taken = {row.doc_id: row.taken for row in mixing.mix_sources(table).collect() if row.taken}
