@@ -25,6 +25,7 @@ from lifemart.plans import approximate, batch, contacts, households, images, por
 from lifemart.plans import scorecards, settlement, teams
 from lifemart.sources import ingest
 from lifemart.plans.snapshots import policy_month_image, write_policy_month
+from lifemart.sources.files import write_bucketed_table
 from lifemart.sources.snapshots import latest_scores, scan_snapshot
 from lifemart.operators.joins import attach_features
 from lifemart.operators.staging import run_folder, stage
@@ -206,6 +207,15 @@ def agent_rank_spells(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return images.agent_rank_spells(t.monthly_images, t.agents, as_of)
 
 
+def agent_scorecard_changes(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write two months of scorecards into a fresh bucketed table and compare them agent by agent."""
+    folder, ends = run_folder(spark, "agent_scorecard_changes"), scorecards.month_ends(as_of, 2)
+    name = f"scorecards_{folder[-32:]}"
+    cards = scorecards.agent_scorecards(_open(spark, root).policies, ends)
+    write_bucketed_table(cards, name, os.path.join(folder, "scorecards"), "writer_id", key="month_end")
+    return scorecards.scorecard_changes(spark.table(name), ends)
+
+
 def agent_training(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _open(spark, root)
     return contacts.agent_training(t.system_entries, t.code_labels, as_of)

@@ -55,3 +55,13 @@ def backfill_scorecards(spark: SparkSession, loads: DataFrame, path: str, ends:
     """Write the scorecards of ``ends`` into the history table at ``path``, leaving its other months as they are."""
     values = {"rows": F.lit(1), "total_ape": F.col("ape_12m")}
     write_verified(agent_scorecards(loads, ends), path, ends, values, key="month_end")
+
+
+def scorecard_changes(history: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Per agent with a scorecard in the last month: its change since the month before, in policies and APE."""
+    before, last = (history.where(F.col("month_end") == F.lit(end)) for end in ends[-2:])
+    values = ("policies", "in_force", "ape_12m", "lapsed_12m")
+    before = before.select("writer_id", *[F.col(name).alias(f"{name}_before") for name in values])
+    change = lambda name: F.col(name) - F.coalesce(f"{name}_before", F.lit(0))
+    both = last.join(before, "writer_id", "left")
+    return both.select("month_end", "writer_id", *values, *[change(name).alias(f"{name}_change") for name in values])

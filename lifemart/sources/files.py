@@ -13,23 +13,29 @@ def scan_csv_header(spark: SparkSession, path: str, infer: bool = False) -> Data
     return spark.read.option("header", True).option("inferSchema", infer).csv(path)
 
 
+def latest_dated_files(spark: SparkSession, pattern: str, as_of) -> list[str]:
+    """The CSV files of the latest period not after ``as_of``, judged by their names alone.
+
+    A name ends in ``yyyyMM.csv``; it may be a folder of parts. Only paths are listed, so
+    no file is opened, however many earlier ones there are.
+    """
+    paths = spark.read.format("binaryFile").load(pattern).select("path")
+    period = F.try_to_date(F.regexp_extract("path", r"(\d{6})\.csv(?:/[^/]*)?$", 1), "yyyyMM")
+    dated = paths.withColumn("period", period).where(F.col("period") <= as_date(as_of))
+    latest = dated.agg(F.max("period").alias("period"))
+    return sorted(row["path"] for row in dated.join(latest, "period", "left_semi").collect())
+
+
 def scan_latest_dated_file(spark: SparkSession, pattern: str, as_of, schema=None, header: bool = True) -> DataFrame:
-    """Rows of the latest file whose name carries a ``yyyyMM`` period not after ``as_of``.
+    """Rows of the latest file whose name carries a period not after ``as_of``; earlier files are never read.
 
-    The period comes from each row's source file name (``_metadata``); files
-    without a period in the name, and empty files, contribute nothing. The
-    latest eligible period is found with one aggregate and kept with a
-    semi-join, so the files are listed and read by Spark, not the driver.
+    Without such a file the result is empty.
     """
     reader = spark.read.option("header", header)
     if schema is not None:
         reader = reader.schema(schema)
-    rows = reader.csv(pattern).select("*", F.col("_metadata.file_name").alias("_file"))
-    period = F.regexp_extract(F.col("_file"), r"(\d{6})", 1)
-    dated = rows.withColumn("_period", F.last_day(F.try_to_date(F.when(period != "", period), "yyyyMM")))
-    eligible = dated.where(F.col("_period").isNotNull() & (F.col("_period") <= F.last_day(as_date(as_of))))
-    latest = eligible.agg(F.max("_period").alias("_period"))
-    return eligible.join(latest, "_period", "left_semi").drop("_file")
+    files = latest_dated_files(spark, pattern, as_of)
+    return reader.csv(files) if files else reader.csv(pattern).where(F.lit(False))
 
 
 def sql_over_views(spark: SparkSession, tables: dict, sql: str, args: dict | None = None) -> DataFrame:
@@ -46,15 +52,28 @@ def scan_catalog_table(spark: SparkSession, name: str, location: str | None = No
     return spark.table(name)
 
 
-def write_table(df: DataFrame, path: str, key: str = "image_date", fmt: str = "orc", name: str | None = None) -> None:
-    """Write a typed, month-partitioned table (ORC by default), replacing only the months present in ``df``.
+def write_table(df: DataFrame, path: str, key: str = "image_date", fmt: str = "orc") -> None:
+    """Write a typed, month-partitioned table (ORC by default), replacing only the months present in ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).format(fmt).save(path)
+
+
+def write_bucketed_table(
+    df: DataFrame, name: str, path: str, bucket_by: str, buckets: int = 16, key: str = "image_date", fmt: str = "orc"
+) -> None:
+    """Write months into the catalog table ``name`` (made at ``path`` if new), replacing only those present in ``df``.
 
-    With ``name`` the table is also registered in the catalog at ``path``.
+    Rows are dealt into buckets by ``bucket_by``, so joins of months, or with other tables
+    bucketed alike, need no shuffle. They are dealt once here, which leaves one file per
+    bucket and month.
     """
-    writer = (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).format(fmt)
-    )
-    if name:
-        writer.option("path", path).saveAsTable(name)
-    else:
-        writer.save(path)
+    spark, dealt = df.sparkSession, df.repartition(buckets, bucket_by)
+    if not spark.catalog.tableExists(name):
+        writer = dealt.write.format(fmt).option("path", path).partitionBy(key).bucketBy(buckets, bucket_by)
+        writer.sortBy(bucket_by).saveAsTable(name)
+        return
+    mode, before = "spark.sql.sources.partitionOverwriteMode", spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set(mode, "dynamic")
+    try:
+        dealt.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)

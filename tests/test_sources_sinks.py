@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tables import d, policy, table, ts
 
 from lifemart.plans.snapshots import policy_month_image, write_policy_month
+from lifemart.sources.files import write_bucketed_table
 from lifemart.sources.ingest import merge_policy_feed, validate_hits
 from lifemart.sources.snapshots import scan_by_era, scan_snapshot, snapshot_with_fallback, write_snapshot
 
@@ -111,3 +112,17 @@ def test_hit_and_payment_writers(spark, sf001, scratch):
     write_payments(pays, path)
     write_payments(pays, path)
     assert spark.read.parquet(path).count() == pays.count()
+
+
+def test_months_of_a_bucketed_table_join_without_a_shuffle(spark, scratch):
+    name, path = f"bucketed_{os.path.basename(scratch).replace('-', '_')}", os.path.join(scratch, "bucketed")
+    month = lambda day, value: spark.range(100).selectExpr("id", f"{value} AS value", f"DATE '{day}' AS image_date")
+    write_bucketed_table(month("2001-01-31", 1).unionByName(month("2001-02-28", 2)), name, path, "id", buckets=4)
+    write_bucketed_table(month("2001-02-28", 5), name, path, "id", buckets=4)
+    one, two = (
+        spark.table(name).where(f"image_date = DATE '{day}'").select("id", F.col("value").alias(value))
+        for day, value in (("2001-01-31", "a"), ("2001-02-28", "b"))
+    )
+    both = one.join(two.hint("merge"), "id")
+    assert {tuple(row)[1:] for row in both.collect()} == {(1, 5)} and both.count() == 100
+    assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
