@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifemart import config
@@ -58,18 +58,15 @@ def campaign_sales(entries: DataFrame, sales: DataFrame, as_of, name: str = conf
     code = fold_code(F.col("code"))
     campaigns = entries_of(entries, "campaign", as_of).where(code.contains(name))
     campaigns = campaigns.select(F.col("party_id").alias("client_id"), F.to_date("entered_at").alias("day"), code.alias("campaign"))
-    sold = sales.select(F.col("owner_id").alias("client_id"), F.col("effective_on").alias("day"), "policy_id", "ape", "nbv")
-    sold = sold.where(F.col("day") <= as_date(as_of)).join(campaigns.select("client_id").distinct(), "client_id", "left_semi")
-    # Campaigns and sales in one line per client: a sale answers the last campaign passed.
-    events = campaigns.unionByName(sold, allowMissingColumns=True).withColumn("is_sale", F.col("policy_id").isNotNull())
-    line = Window.partitionBy("client_id").orderBy("day", "is_sale", "campaign").rowsBetween(Window.unboundedPreceding, 0)
-    events = events.withColumn("campaign", F.last("campaign", ignorenulls=True).over(line)).where(F.col("campaign").isNotNull())
-    return events.groupBy("client_id", "campaign").agg(
-        F.min(F.when(~F.col("is_sale"), F.col("day"))).alias("targeted_on"),
-        F.count_distinct("policy_id").alias("policies"),
-        F.coalesce(exact_sum("ape"), F.lit(0.0)).alias("ape"),
-        F.coalesce(exact_sum("nbv"), F.lit(0.0)).alias("nbv"),
+    # One row per client meets the sales, so an owner of very many policies is no burden.
+    passed = campaigns.groupBy("client_id").agg(F.collect_set(F.struct("day", "campaign")).alias("passed"))
+    sold = sales.where(F.col("effective_on") <= as_date(as_of)).join(passed, F.col("owner_id") == F.col("client_id"))
+    last = F.array_max(F.filter("passed", lambda campaign: campaign["day"] <= F.col("effective_on")))
+    sold = sold.groupBy("client_id", last["campaign"].alias("campaign")).agg(
+        F.count_distinct("policy_id").alias("policies"), exact_sum("ape").alias("ape"), exact_sum("nbv").alias("nbv")
     )
+    targeted = campaigns.groupBy("client_id", "campaign").agg(F.min("day").alias("targeted_on"))
+    return targeted.join(sold, ["client_id", "campaign"], "left").fillna(0, ["policies", "ape", "nbv"])
 
 
 def campaign_response(holders: DataFrame, entries: DataFrame, sales: DataFrame, as_of) -> DataFrame:
