@@ -8,7 +8,7 @@ feed is merged once and the hit log read once, not once per table. Each table is
 unless ``force`` is set, so a run stopped half-way resumes with the tables
 it had not finished; rerunning a finished month is a no-op, and a forced
 rerun replaces the month without touching other months. Rows, missing values and a checksum are
-totalled while a table is written and compared with what can be read back; the run
+totalled on the way into a table and compared with what can be read back; the run
 stops if they differ, and keeps them beside the table otherwise.
 """
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifemart.functions.dates import as_date, parse_date
 from lifemart.operators.ranking import best_row_per_key
+from lifemart.operators.staging import stage
 
 
 def write_snapshot(df: DataFrame, path: str, key: str = "image_date", fmt: str = "parquet") -> None:
@@ -108,24 +107,24 @@ def scan_csv_typed(spark: SparkSession, path: str, schema, header: bool = True)
 def write_verified(df: DataFrame, path: str, parts: list, values: dict[str, Column], key: str = "image_date") -> None:
     """``write_snapshot`` with control totals: the sums of ``values`` over each of ``parts``.
 
-    They are taken while the rows are written, without another pass over the source,
-    and compared with what can be read back. A difference stops the run. Totals that
-    agree are kept beside the table, in ``<path>_totals``.
+    The rows are computed once, into a staged copy that the totals are taken from on the
+    way to the table. What can be read back must have the same ones, else the run stops.
+    Totals that agree are kept beside the table, in ``<path>_totals``.
     """
-    spark, observed = df.sparkSession, Observation()
-    total = lambda value: F.coalesce(F.sum(value.cast("decimal(38,2)")), F.lit(0))
-    here = lambda part: F.col(key) == as_date(part)
-    metrics = [total(F.when(here(p), v)).alias(f"{name}_{i}") for i, p in enumerate(parts) for name, v in values.items()]
-    write_snapshot(df.observe(observed, *metrics), path, key)
-    sums = [total(value).alias(name) for name, value in values.items()]
-    written = spark.read.schema(df.schema).parquet(path).where(F.col(key).isin([as_date(p) for p in parts])).groupBy(key).agg(*sums)
-    written = {row[key]: row for row in written.collect()}
-    rows = []
-    for i, part in enumerate(map(parse_date, parts)):
-        expected = [observed.get[f"{name}_{i}"] for name in values]
-        found = [written[part][name] if part in written else 0 for name in values]
-        if found != expected:
-            raise RuntimeError(f"{path}, {part}: wrote {dict(zip(values, expected))} but found {dict(zip(values, found))}")
-        rows.append((part, *map(Decimal, expected)))
-    totals = spark.createDataFrame(rows, ", ".join([f"{key} date", *(f"{name} decimal(38,2)" for name in values)]))
-    write_snapshot(totals.coalesce(1), f"{path.rstrip('/')}_totals", key)
+    spark, days = df.sparkSession, [parse_date(part) for part in parts]
+    sums = [F.coalesce(F.sum(value.cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,2)").alias(n) for n, value in values.items()]
+
+    def totals(rows: DataFrame) -> dict:
+        return {row[key]: tuple(row)[1:] for row in rows.where(F.col(key).isin(days)).groupBy(key).agg(*sums).collect()}
+
+    staged = stage(df)
+    expected = totals(staged)
+    write_snapshot(staged, path, key)
+    found = totals(spark.read.schema(df.schema).parquet(path))
+    for day in days:
+        # An empty month replaces nothing, so there is nothing to compare.
+        if day in expected and found.get(day) != expected[day]:
+            raise RuntimeError(f"{path}, {day}: wrote {expected[day]} but found {found.get(day)} ({', '.join(values)})")
+    schema = ", ".join([f"{key} date", *(f"{name} decimal(38,2)" for name in values)])
+    rows = spark.createDataFrame([(day, *total) for day, total in sorted(expected.items())], schema)
+    write_snapshot(rows.coalesce(1), f"{path.rstrip('/')}_totals", key)
