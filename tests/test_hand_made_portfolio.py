@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lifemart.plans.agent_performance import agent_attrition_kpis, value_wide
 from lifemart.plans.agent_rfm import coverage_commissions
 from lifemart.plans.batch import run_month_end
 from lifemart.plans.portfolio import policy_versions
-from lifemart.plans.teams import team_members
+from lifemart.plans.teams import team_sales_rollup
 from lifemart.sources import ingest
 
 
@@ -88,13 +89,53 @@ def test_facts_are_summed_before_the_roster_is_joined(spark):
     assert first("Join") < first("Exchange hashpartitioning(writer_id") < first("partial_sum")
 
 
+def teams_by_hand(managers, ape):
+    """Per manager: direct reports, team size, levels and the team's APE, by walking up from everyone."""
+    steps = {}
+    for agent in managers:
+        at, walked = agent, 0
+        while (up := managers[at]) in managers and up != at and up != agent and (up, agent) not in steps:
+            at, walked = up, walked + 1
+            steps[up, agent] = walked
+    teams = {}
+    for (manager, agent), walked in steps.items():
+        teams.setdefault(manager, []).append((walked, ape.get(agent, 0)))
+    return {
+        manager: (sum(w == 1 for w, _ in team), len(team), max(w for w, _ in team), sum(a for _, a in team))
+        for manager, team in teams.items()
+    }
+
+
+def rolled_up(spark, managers, ape):
+    agents = spark.createDataFrame(list(managers.items()), "agent_id long, manager_id long")
+    sales = [(agent, horizon, Decimal(own)) for agent, own in ape.items() for horizon in ("12m", "3m")]
+    sales = spark.createDataFrame(sales, "writer_id long, horizon string, issued_ape decimal(38,6)")
+    return {row[0]: tuple(row[1:]) for row in team_sales_rollup(agents, sales).collect()}
+
+
 def test_teams_end_in_circles(spark):
     # 1 leads 2 and 3; 3 leads 4; 5, 6 and 7 lead each other in a circle; 8 names itself, 9 nobody known.
-    links = [(1, None), (2, 1), (3, 1), (4, 3), (5, 6), (6, 7), (7, 5), (8, 8), (9, 99)]
-    rows = team_members(spark.createDataFrame(links, "agent_id long, manager_id long")).collect()
-    assert {tuple(row) for row in rows} == {
-        (1, 2, 1), (1, 3, 1), (1, 4, 2), (3, 4, 1), (6, 5, 1), (7, 5, 2), (7, 6, 1), (5, 6, 2), (5, 7, 1), (6, 7, 2),
-    }
+    managers = {1: None, 2: 1, 3: 1, 4: 3, 5: 6, 6: 7, 7: 5, 8: 8, 9: 99}
+    expected = {1: (2, 3, 2, 9), 3: (1, 1, 1, 4), 5: (1, 2, 2, 13), 6: (1, 2, 2, 12), 7: (1, 2, 2, 11)}
+    ape = {agent: agent for agent in managers}
+    assert teams_by_hand(managers, ape) == expected
+    assert rolled_up(spark, managers, ape) == expected
+
+
+def test_teams_equal_a_walk_up_from_everyone(spark):
+    # Random managers make several circles with trees below them; the rest are trees.
+    rng = random.Random(5)
+    managers = {i: rng.choice([None, *range(60)]) if i < 60 else rng.randrange(i) for i in range(200)}
+    # A long circle of its own, with a line of agents below one member.
+    managers |= {300 + i: 300 + (i + 1) % 11 for i in range(11)} | {400 + i: 399 + i if i else 304 for i in range(9)}
+    ape = {i: rng.randrange(1000) for i in managers if i % 3}
+    assert rolled_up(spark, managers, ape) == teams_by_hand(managers, ape)
+
+
+def test_a_chain_of_ten_thousand_managers(spark):
+    last = 10_000
+    got = rolled_up(spark, {i: i - 1 if i else None for i in range(last + 1)}, {last: 5})
+    assert got == {i: (1, last - i, last - i, 5) for i in range(last)}
 
 
 def test_lifetime_value_sums_the_policy_tables(spark, sf001):
