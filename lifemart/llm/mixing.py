@@ -185,8 +185,7 @@ def place_documents(sized: DataFrame, shares: DataFrame) -> DataFrame:
     Within a source, documents are ordered by a hash of their id and text. Places are
     summed up in chunks of about ``CHUNK_DOCS`` documents and then over the chunks.
     """
-    # One row per source.
-    placed = sized.join(F.broadcast(shares), sized["source"].eqNullSafe(shares["named"])).drop("named", "docs")
+    placed = sized.join(shares, sized["source"].eqNullSafe(shares["named"])).drop("named", "docs")
     placed = placed.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "copy"), F.col("chunks"))).drop("chunks")
     chunk = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "copy")
     chunks = placed.groupBy("source_no", "chunk").agg(F.sum("size").alias("chunk_size"))
@@ -233,7 +232,8 @@ def take_words(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: in
         [(s.source, s.number, s.docs, -(-s.docs // CHUNK_DOCS), s.size, s.target) for s in shares],
         "named string, source_no long, docs long, chunks long, source_size long, target double",
     )
-    placed = place_documents(sized, recipe)
+    # Written out, the recipe has a known size, by which Spark decides whether to broadcast it.
+    placed = place_documents(sized, stage(recipe))
     last = F.floor((F.col("begin") + F.col("size") - 1) / BLOCK_WORDS)
     blocks = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), last)
     parts = placed.where("size > 0").withColumn("block", F.explode(blocks))
@@ -274,16 +274,15 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     an id, or a text and no id, get the same words.
     """
     # Hashes are never null, so rows without an id meet their spans too.
-    names = F.xxhash64("doc_id").alias("mixed_id"), F.col("copy").alias("mixed_copy")
-    spans = take_words(docs).where("taken > 0").select(*names, F.col("spans").alias("mixed_spans"))
-    spans = spans.dropDuplicates(["mixed_id", "mixed_copy"])
-    named = docs.withColumns({"mixed_id": F.xxhash64("doc_id"), "mixed_copy": F.xxhash64("text")})
-    joined = named.join(spans, ["mixed_id", "mixed_copy"])
+    spans = take_words(docs).where("taken > 0").select(F.xxhash64("doc_id").alias("id"), "copy", "spans")
+    named = docs.select(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("copy"), F.struct("*").alias("row"))
+    joined = named.join(spans.dropDuplicates(["id", "copy"]), ["id", "copy"])
 
     @F.arrow_udf("string")
     def take(texts: pa.Array, spans: pa.Array) -> pa.Array:
         places = ([(s["start"], s["length"]) for s in each.as_py()] for each in spans)
         return pa.array((mixed_text(text.as_py(), own) for text, own in zip(texts, places)), pa.string())
 
-    mixed = joined.withColumn("text", take("text", "mixed_spans"))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    mixed = joined.select("row", take("row.text", "spans").alias("mixed"))
+    new = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
+    return mixed.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))

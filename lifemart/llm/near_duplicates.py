@@ -79,8 +79,8 @@ def sign(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) -> np.ndarray:
     """The first member of each text's class, comparing texts that ask with those that don't, or all if all ask.
 
-    Texts in one class already are not compared, so dense groups settle after few
-    comparisons.
+    Whatever the size of the cell, only texts that share a band are compared. Texts in
+    one class already are not, so dense groups settle after few comparisons.
     """
     sets = [window_set(text) for text in texts]
     sizes = np.array(list(map(len, sets)))
@@ -90,8 +90,9 @@ def similar_classes(texts: list[bytes], signed: np.ndarray, asks: np.ndarray) ->
     label = np.arange(len(sets))
     asking = np.flatnonzero(asks)
     for i in asking:
-        likely = (signed == signed[i]).mean(axis=1) >= SURE_SHARE
-        likely &= label != label[i]
+        equal = signed == signed[i]
+        likely = equal.reshape(len(sets), -1, BAND_ROWS).all(axis=2).any(axis=1)
+        likely &= (equal.mean(axis=1) >= SURE_SHARE) & (label != label[i])
         likely[asking if len(asking) < len(sets) else asking[: i + 1]] = False  # are compared elsewhere, or have been
         others = np.flatnonzero(likely)
         if not len(others):

@@ -13,7 +13,7 @@ def documents(spark):
         rows = [row if isinstance(row, tuple) else (row, "web") for row in rows]
         data = [(i, text, "en", source, len(text or "")) for i, (text, source) in enumerate(rows)]
         table = spark.createDataFrame(data, SCHEMA).repartition(3)
-        extra = "id size kept copy key words good weight spans rank label block anchor start n ranges row".split()
+        extra = "id size kept copy key words good weight spans rank label block anchor start n ranges row mixed mixed_spans mixed_id".split()
         return table.selectExpr("*", *(f"'x' AS {name}" for name in extra))
 
     return make
