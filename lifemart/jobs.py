@@ -116,7 +116,7 @@ def policy_version_history(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     table = os.path.join(run_folder(spark, "policy_version_history"), "policy_loads")
     ingest.merge_policy_loads(spark, policies.where(F.col("loaded_at") < day_after(as_of)), table)
     ingest.merge_policy_loads(spark, policies, table)
-    return portfolio.policy_versions(ingest.read_current_table(spark, table))
+    return portfolio.policy_versions(ingest.read_policy_loads(spark, table))
 
 
 # Customer profile --------------------------------------------------------

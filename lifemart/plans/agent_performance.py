@@ -89,7 +89,7 @@ def adjusted_ape_detail(current: DataFrame, coverages: DataFrame, plans: DataFra
     """Per distinct coverage of a current policy: APE and the credit after early termination, with policy keys."""
     rows = _coverage_days(current, coverages)
     single = plans.select("plan_id", F.col("single_premium").alias("_single"))
-    rows = rows.join(F.broadcast(single), "plan_id", "left")
+    rows = rows.join(single, "plan_id", "left")
     ape = annual_premium(F.col("premium"), F.col("pay_mode"))
     credit = F.when(F.col("_single"), single_premium_credit(F.col("_days"), F.col("premium"))).otherwise(
         adjusted_ape_rule(F.col("_days"), F.col("pay_mode"), F.col("premium"), ape)
@@ -163,9 +163,7 @@ def sales_nbv_detail(current, coverages, plans, history) -> DataFrame:
     """Per coverage: the margin and need in force at sale (dated history, else plan default) and NBV on the credit."""
     rows = adjusted_ape_detail(current, coverages, plans)
     lookup = margin_history_lookup(history)
-    rows = rows.withColumn("_month", month_index(F.col("effective_on"))).join(
-        F.broadcast(lookup), ["plan_id", "_month"], "left"
-    )
+    rows = rows.withColumn("_month", month_index(F.col("effective_on"))).join(lookup, ["plan_id", "_month"], "left")
     eff = F.col("effective_on")
     applicable = F.filter(
         F.col("_rates"),
@@ -173,7 +171,7 @@ def sales_nbv_detail(current, coverages, plans, history) -> DataFrame:
     )
     rows = rows.withColumn("_rate", F.array_max(applicable))
     defaults = plans.select("plan_id", F.col("margin_agency").alias("_pm"), F.col("need").alias("_pn"))
-    rows = rows.join(F.broadcast(defaults), "plan_id", "left")
+    rows = rows.join(defaults, "plan_id", "left")
     margin = F.coalesce(F.col("_rate.margin_agency"), F.col("_pm"))
     return rows.withColumn("margin", margin.cast("decimal(6,4)")).withColumn(
         "need", F.coalesce(F.col("_rate.need"), F.col("_pn"))

@@ -170,7 +170,7 @@ def agent_need_breadth(current: DataFrame, coverages: DataFrame, plans: DataFram
     """Per writing agent and horizon: mean number of distinct needs per customer on issued coverages."""
     facts = _sales_coverages(current, coverages, as_of).where(F.col("issued"))
     needs = plans.select("plan_id", "need")
-    facts = facts.join(F.broadcast(needs), "plan_id")
+    facts = facts.join(needs, "plan_id")
     # One row per (writer, owner, need): the latest sale decides the trailing windows.
     per_need = facts.groupBy("writer_id", "owner_id", "need").agg(F.max("effective_on").alias("_last"))
     flags = trailing_horizon_flags(F.col("_last"), as_of)
@@ -213,7 +213,7 @@ def policy_commissions(entries: DataFrame, plans: DataFrame) -> DataFrame:
         (F.col("entry_code") == "commission") & F.col("extract_type").isin("N", "X") & F.col("agent_id").isNotNull()
     ).dropDuplicates(["entry_id"])
     known = plans.select("plan_id", "version")
-    rows = rows.join(F.broadcast(known), ["plan_id", "version"], "left_semi")
+    rows = rows.join(known, ["plan_id", "version"], "left_semi")
     signed = F.when(F.col("side") == "D", F.col("amount")).when(F.col("side") == "C", -F.col("amount"))
     return rows.groupBy("policy_id", "agent_id").agg(
         F.sum(F.when(F.col("account") == "first_year", signed)).cast("decimal(28,2)").alias("fyc"),
@@ -492,7 +492,7 @@ def agent_first_year_commission(current: DataFrame, coverages: DataFrame, commis
 def agent_sales_outcomes(current: DataFrame, coverages: DataFrame, plans: DataFrame, as_of) -> DataFrame:
     """Per writing agent and horizon: coverages and APE not taken or rejected, and issued coverages per need."""
     facts = _sales_coverages(current, coverages, as_of)
-    facts = facts.join(F.broadcast(plans.select("plan_id", "need")), "plan_id", "left")  # a fixed reference table
+    facts = facts.join(plans.select("plan_id", "need"), "plan_id", "left")
     ended, ape = ended_by(F.col("ended_on"), as_of), annual_premium(F.col("premium"), F.col("pay_mode"))
     outcomes = {
         "not_taken": in_codes(F.col("policy_status"), config.STATUS_NOT_TAKEN) & ended,
@@ -525,7 +525,7 @@ def coverage_sales_facts(
     facts = _sales_coverages(current, coverages, as_of)
     fyc = coverage_commissions(facts, commissions)
     need = plans.select("plan_id", "need")
-    facts = facts.join(F.broadcast(need), "plan_id", "left")
+    facts = facts.join(need, "plan_id", "left")
     facts = facts.join(fyc, ["policy_id", "coverage_no"], "left")
     owners = (
         roles.where((F.col("status") == "A") & (F.col("role") == "O"))

@@ -107,14 +107,14 @@ def coverage_nbv_detail(
     base = cov.join(pol, "policy_id").join(loc, "writer_id", "left")
     base = base.withColumn("margin_column", margin_column(F.col("_loc"), F.col("channel_code")))
     plan_margins = plans.select("plan_id", *[F.col(m).alias(f"p_{m}") for m in MARGIN_COLUMNS])
-    # Margin history is a fixed reference table; pre-aggregate to one row per (plan, quarter).
+    # One row per (plan, quarter).
     hist = history.groupBy("plan_id", F.col("quarter").alias("_q")).agg(
         *[F.max(m).alias(f"h_{m}") for m in MARGIN_COLUMNS]
     )
     base = (
-        base.join(F.broadcast(plan_margins), "plan_id", "left")
+        base.join(plan_margins, "plan_id", "left")
         .withColumn("_q", quarter_label(F.add_months(F.col("effective_on"), -6)))
-        .join(F.broadcast(hist), ["plan_id", "_q"], "left")
+        .join(hist, ["plan_id", "_q"], "left")
     )
     name = F.col("margin_column")
     margin = F.when(name == "fixed", F.lit(config.FIXED_MARGIN).cast("decimal(6,4)")).otherwise(

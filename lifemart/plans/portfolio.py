@@ -61,7 +61,7 @@ def premium_income_forecast(current_as_of: DataFrame, plans: DataFrame, scores:
             & F.col("pay_mode").isin(1, 3, 6, 12)
             & F.col("paid_to").isNotNull()
         )
-        .join(F.broadcast(single), "plan_id", "left")  # plans are a fixed reference table
+        .join(single, "plan_id", "left")
         .where(F.coalesce("single", F.lit(0)) == 0)
         .join(lapse_probability(scores, as_of), "policy_id", "left")
     )

@@ -138,8 +138,8 @@ def write_payments(payments: DataFrame, path: str) -> None:
     payments.write.mode("overwrite").parquet(path)
 
 
-def _latest_version(spark, table_root: str) -> int | None:
-    """Highest complete ``version=<n>`` folder of a versioned table, or None when there is none.
+def _complete_versions(spark, table_root: str) -> list[int]:
+    """Numbers of the complete ``version=<n>`` folders of a versioned table, in order.
 
     A version is complete once its writer has left its ``_SUCCESS`` file. Any
     error other than a missing table is raised, so that trouble with storage
@@ -148,34 +148,41 @@ def _latest_version(spark, table_root: str) -> int | None:
     folder = spark._jvm.org.apache.hadoop.fs.Path(table_root)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return None
+        return []
     names = [status.getPath().getName() for status in files.listStatus(folder)]
     versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
     done = lambda n: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}/version={n}/_SUCCESS"))
-    return max(filter(done, versions), default=None)
+    return sorted(filter(done, versions))
 
 
 def read_current_table(spark, table_root: str) -> DataFrame | None:
     """The latest committed version of a versioned table, or None before the first write."""
-    version = _latest_version(spark, table_root)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_root}/version={version}")
+    versions = _complete_versions(spark, table_root)
+    return spark.read.parquet(f"{table_root}/version={versions[-1]}") if versions else None
 
 
 def merge_policy_loads(spark, feed: DataFrame, table_root: str) -> int:
     """Add a feed to the table of all policy loads at ``table_root``; returns the committed version.
 
     Each load (policy_id, loaded_at) is held once, so the same feed again
-    changes nothing and feeds may arrive in any order.
+    changes nothing and feeds may arrive in any order. A version holds only the
+    loads that were new in its feed; ``read_policy_loads`` puts them together.
     """
-    known = read_current_table(spark, table_root)
-    loads = (feed if known is None else known.unionByName(feed)).dropDuplicates(["policy_id", "loaded_at"])
-    version = (_latest_version(spark, table_root) or 0) + 1
+    loads, versions = feed.dropDuplicates(["policy_id", "loaded_at"]), _complete_versions(spark, table_root)
+    if versions:
+        known = read_policy_loads(spark, table_root).select("policy_id", "loaded_at")
+        loads = loads.join(known, ["policy_id", "loaded_at"], "left_anti").select(feed.columns)
+    version = max(versions, default=0) + 1
     loads.write.mode("overwrite").parquet(f"{table_root}/version={version}")
     return version
 
 
+def read_policy_loads(spark, table_root: str) -> DataFrame | None:
+    """Every policy load merged so far, or None before the first feed."""
+    versions = _complete_versions(spark, table_root)
+    return spark.read.parquet(*(f"{table_root}/version={n}" for n in versions)) if versions else None
+
+
 def upsert_current_policies(spark, feed: DataFrame, table_root: str) -> int:
     """Merge a policy feed into the current policy table at ``table_root``; returns the committed version.
 
@@ -186,6 +193,6 @@ def upsert_current_policies(spark, feed: DataFrame, table_root: str) -> int:
     """
     current = read_current_table(spark, table_root)
     merged = merge_policy_feed(current, feed)
-    version = (_latest_version(spark, table_root) or 0) + 1
+    version = max(_complete_versions(spark, table_root), default=0) + 1
     merged.write.mode("overwrite").parquet(f"{table_root}/version={version}")
     return version

@@ -22,10 +22,12 @@ def test_policy_versions_and_merging_feeds(spark, scratch):
     late = [(1, at(4), "B", dt.date(2026, 3, 1), 5, 10), (1, at(2), "1", None, 5, 10), *first]
     schema = "policy_id long, loaded_at timestamp_ntz, status string, ended_on date, servicer_id long, plan_id long"
     table = os.path.join(scratch, "loads")
-    assert ingest.read_current_table(spark, table) is None
+    assert ingest.read_policy_loads(spark, table) is None
     for feed in (first, late, late):
         ingest.merge_policy_loads(spark, spark.createDataFrame(feed, schema), table)
-    rows = policy_versions(ingest.read_current_table(spark, table)).orderBy("policy_id", "known_from").collect()
+    # Each feed writes only what it brings.
+    assert [spark.read.parquet(f"{table}/version={n}").count() for n in (1, 2, 3)] == [2, 2, 0]
+    rows = policy_versions(ingest.read_policy_loads(spark, table)).orderBy("policy_id", "known_from").collect()
     got = [(r.policy_id, r.version_no, r.known_to, r.previous_status, r.is_changed, r.is_current) for r in rows]
     assert got == [
         (1, 1, at(2), None, 0, 0),
@@ -40,7 +42,7 @@ def test_unfinished_versions_do_not_count(spark, scratch):
     feed = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "1")], "policy_id long, loaded_at timestamp_ntz, status string")
     assert ingest.merge_policy_loads(spark, feed, table) == 1
     os.makedirs(os.path.join(table, "version=2"))
-    assert ingest.read_current_table(spark, table).count() == 1
+    assert ingest.read_policy_loads(spark, table).count() == 1
 
 
 def test_commission_is_credited_once(spark):
