@@ -30,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         own = smallest.select("a", F.col("least").alias("b"))
         others = moved.join(smallest, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         after = stage(own.unionAll(others).distinct())
-        totals = lambda links: links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if totals(after) == totals(bent):
+        # Settled once every node has one root, which is its own root.
+        rooted = after.unionAll(after.select("b", "b"))
+        if rooted.groupBy("a").agg((F.min("b") < F.max("b")).alias("torn")).where("torn").isEmpty():
             break
         bent = after
     return after.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(after.select("b", "b").distinct())
