@@ -61,7 +61,8 @@ def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         for lang, known in numbers.items():
             del known[_BREAK]
             order.append(np.fromiter(known.values(), np.int64, len(known)))
-            symbols.append(mix(word_hashes(list(known)) + word_hashes([lang.encode()])))
+            # The language's hash is mixed first: "es" in German and "de" in Spanish are different words.
+            symbols.append(mix(word_hashes(list(known)) + mix(word_hashes([lang.encode()]))))
             langs += [lang] * len(known)
             words += known
         place = np.argsort(np.concatenate(order))

@@ -50,6 +50,12 @@ def test_phrases_equal_brute_force(spark, monkeypatch, group, prefix, chunk):
     assert found == phrases(rows, 8, 150)
 
 
+def test_languages_whose_codes_are_words_of_each_other(spark):
+    rows = [("so ist es gut, wenn es so ist", "de")] * 9 + [("cerca de casa, de todo", "es"), ("lejos de casa", "es")] * 8
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, collocations.rank_phrases(docs, least=8).collect())) == phrases(rows, 8, 2000)
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.rank_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
