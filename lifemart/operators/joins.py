@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lifemart.operators.staging import stage
+
 
 def attach_features(spine: DataFrame, blocks, key) -> DataFrame:
     """Left-join one-row-per-key feature blocks onto a spine.
@@ -18,6 +20,18 @@ def attach_features(spine: DataFrame, blocks, key) -> DataFrame:
     return reduce(lambda acc, block: acc.join(block, keys, "left"), blocks, spine)
 
 
+def attach_in_steps(spine: DataFrame, blocks: list[DataFrame], key, at_once: int = 4) -> DataFrame:
+    """``attach_features`` for many blocks over large tables: ``at_once`` blocks are joined, then the result is written.
+
+    Spark joins all blocks of a key in one stage, in which every task holds a
+    sort buffer and an aggregation table for each of them. In steps, the memory
+    needed does not grow with the number of blocks.
+    """
+    for first in range(0, len(blocks), at_once):
+        spine = attach_features(stage(spine) if first else spine, blocks[first : first + at_once], key)
+    return spine
+
+
 def flag_exists(df: DataFrame, other: DataFrame, left_key: str, right_key: str, name: str) -> DataFrame:
     """Keep every row of ``df`` and add a 0/1 column: does ``other`` hold the key?"""
     keys = other.select(F.col(right_key).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()

@@ -60,6 +60,9 @@ def _stage_shared(t: SourceTables, as_of, out_root: str) -> tuple[DataFrame, Dat
 
 def build_output(name: str, t: SourceTables, current: DataFrame, activity: DataFrame, as_of) -> DataFrame:
     """One of the four feature tables for ``as_of`` as a DataFrame."""
+    # Spark judges a table that it has not shuffled by its compressed files, of which a few columns seem small
+    # enough to broadcast, whatever the number of policies. So whatever meets the policies is merged by key.
+    current = current.hint("merge")
     if name == "customer_profile":
         services = contacts.customer_services(t.policy_holders, t.code_labels, t.system_entries, as_of).drop("email")
         stated = contacts.questionnaire_income(t.application_answers, t.code_labels)

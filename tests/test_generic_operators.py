@@ -20,6 +20,8 @@ from lifemart.functions.columns import (
     unwrap_record,
 )
 from lifemart.operators.joins import (
+    attach_features,
+    attach_in_steps,
     decode_lookup,
     flag_exists,
     join_extreme_rows,
@@ -89,6 +91,14 @@ def test_joins(spark):
     assert union_all([a, a, b]).count() == 3 and union_distinct([a, a, b]).count() == 2
 
 
+def test_blocks_attached_in_steps(spark):
+    spine = spark.createDataFrame([(1,), (1,), (4,), (None,)], "k long")
+    blocks = [spark.range(i).select(F.col("id").alias("k"), F.lit(i).alias(f"b{i}")) for i in range(1, 6)]
+    stepped, whole = attach_in_steps(spine, blocks, "k", at_once=2), attach_features(spine, blocks, "k")
+    assert stepped.columns == whole.columns
+    assert sorted(map(str, stepped.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_windows(spark):
     df = spark.createDataFrame([(1, 1, 5, "L"), (1, 2, 3, "I"), (1, 3, 4, "L")], "k long, t int, v int, s string")
     seq = sequence_events(df, "k", [F.col("t")])

@@ -42,6 +42,12 @@ def test_best_row_uses_partial_group_limit(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_customer_value_joins_few_blocks_at_once(spark, sf001):
+    """Each block joined in a stage takes memory in every task, so eighteen at once would be too many."""
+    plan = jobs.customer_value_month_end(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Join LeftOuter, (owner_id#") <= 4
+
+
 HOT_KEYS = ("owner_id", "login", "writer_id", "servicer_id", "client_id")
 
 
