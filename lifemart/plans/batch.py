@@ -15,7 +15,6 @@ stops if they differ, and keeps them beside the table otherwise.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import add
 
@@ -114,17 +113,11 @@ def run_month_end(spark: SparkSession, root: str, out_root: str, as_of, force: b
     pending = [n for n in OUTPUTS if force or not _month_written(spark, os.path.join(out_root, n), as_of)]
     if pending:
         current, activity = _stage_shared(t, as_of, out_root)
-
-        def build_and_write(name: str) -> None:
+        # One table after the other: each keeps all executors busy by itself, and its
+        # broadcasts and plans need not share the driver's memory with three others.
+        for name in pending:
             out = build_output(name, t, current, activity, as_of)
             write_verified(out, os.path.join(out_root, name), [as_of], control_values(out))
-
-        # The tables are independent; building and writing them from parallel
-        # threads lets the scheduler fill idle executors while one table waits
-        # on a narrow stage. Each write still commits atomically on its own.
-        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-            for f in [pool.submit(build_and_write, n) for n in pending]:
-                f.result()
     return month_summary(spark, out_root, as_of)
 
 
