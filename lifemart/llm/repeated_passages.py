@@ -7,7 +7,8 @@ settled exactly, in steps that leave less and less text to look at:
 1. The rarest-looking ``GRAM`` bytes of each stretch are its anchor. Equal
    stretches have equal anchors, and neighbouring stretches mostly share theirs,
    so a text becomes a short list of runs: an anchor's hash and a 128-bit hash of
-   all the text around it that its stretches cover.
+   all the text around it that its stretches cover. Where a few words are said over
+   and over, equal runs follow each other; they are one run that counts several times.
 2. Runs with an anchor that occurs once are unique; runs whose whole text occurs
    twice are repeated from end to end.
 3. Only runs that agree in part are left, where copies begin, end or differ. Their
@@ -57,8 +58,12 @@ def _running_sums(data: bytes) -> np.ndarray:
 
 
 def find_runs(data: bytes) -> np.ndarray:
-    """Runs of stretches with one anchor: rows of start, number of stretches, anchor hash and the halves of a 128-bit text hash."""
-    found = [np.empty((0, 5), np.int64)]
+    """Runs of stretches with one anchor.
+
+    Rows of start, number of stretches, how many equal runs follow each other from
+    there, anchor hash and the halves of a 128-bit text hash.
+    """
+    found = [np.empty((0, 6), np.int64)]
     for begin in range(0, len(data) - LENGTH + 1, _PART):
         part = data[begin : begin + _PART + LENGTH - 1]
         sums, places = _running_sums(part), np.arange(len(part) - GRAM + 1)
@@ -75,7 +80,11 @@ def find_runs(data: bytes) -> np.ndarray:
         ends = np.append(starts[1:], len(anchors))
         bounds = zip(starts.tolist(), (ends + LENGTH - 1).tolist())
         texts = np.frombuffer(b"".join([xxhash.xxh3_128_digest(part[a:b]) for a, b in bounds]), np.int64).reshape(-1, 2)
-        found.append(np.stack([starts + begin, ends - starts, grams[anchors[starts]].view(np.int64), *texts.T], axis=1))
+        alike = np.stack([ends - starts, grams[anchors[starts]].view(np.int64), *texts.T], axis=1)
+        first = np.flatnonzero(np.concatenate([[True], (alike[1:] != alike[:-1]).any(axis=1)]))
+        times = np.diff(np.append(first, len(alike)))
+        n, *rest = alike[first].T
+        found.append(np.stack([starts[first] + begin, n, times, *rest], axis=1))
     return np.concatenate(found)
 
 
@@ -90,7 +99,7 @@ def repeated_starts(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """All runs of all texts: id, copy, start, n, anchor, and content and check, the halves of the text's hash."""
+    """All runs of all texts: id, copy, start, n, times, anchor, and content and check, the halves of the text's hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,11 +110,12 @@ def _runs(texts: DataFrame) -> DataFrame:
                 columns = [pa.array(c) for c in np.concatenate(found).T]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(owner), rows.column(1).take(owner), *columns],
-                    ["id", "copy", "start", "n", "anchor", "content", "check"],
+                    ["id", "copy", "start", "n", "times", "anchor", "content", "check"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, copy long, start long, n long, anchor long, content long, check long")
+    columns = "copy long, start long, n long, times long, anchor long, content long, check long"
+    return texts.mapInArrow(run, f"id {kind}, {columns}")
 
 
 def _contexts(partial: DataFrame, texts: DataFrame) -> DataFrame:
@@ -165,14 +175,14 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     runs = _runs(texts)
     differ = lambda name: F.min(name) != F.max(name)
     anchors = runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), (differ("content") | differ("check")).alias("mixed")
+        F.sum("times").alias("times"), (differ("content") | differ("check")).alias("mixed")
     )
     shared = anchors.where("times > 1").select("anchor", "mixed")
     # Written out first, so that the join can split an anchor that very many runs have.
     shared = stage(runs.join(stage(shared), "anchor"))
     mixed = shared.where("mixed")
     contents = mixed.groupBy("anchor", "content", "check").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "copy", "start", "n")).alias("one")
+        F.sum("times").alias("times"), F.min(F.struct("id", "copy", "start", "n")).alias("one")
     )
     contents = stage(contents)
     many = contents.groupBy("anchor").agg((F.count(F.lit(1)) > MANY).alias("many"))
@@ -180,9 +190,8 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     whole = shared.where("not mixed").unionByName(mixed.join(twice, ["anchor", "content", "check"], "left_semi"))
     # One run stands for all with its text.
     cut = _contexts(contents.join(many, "anchor").select("one.*", "anchor", "many"), texts)
-    ranges = ["id", "copy", "start", "n"]
     return (
-        whole.select(ranges)
+        whole.select("id", "copy", "start", (F.col("n") * F.col("times")).alias("n"))
         .unionByName(_match_by_index(cut.where("not many")))
         .unionByName(_match_by_count(cut.where("many")))
     )

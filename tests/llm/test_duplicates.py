@@ -161,6 +161,19 @@ def test_repeats_equal_brute_force(documents, prose, monkeypatch, many):
     assert {r.doc_id: r.text for r in left.collect()} == {i: kept.decode("utf-8", "ignore") for i, *_, kept in expected}
 
 
+def test_words_said_over_and_over_make_few_runs(documents, prose):
+    chants = ["so it is. " * 300, "so it is. " * 200 + prose(40), prose(40) + "so it is. " * 400 + prose(40)]
+    for chant in chants:
+        runs = repeated_passages.find_runs(chant.encode())
+        assert len(runs) < 30
+        # Together they still hold every stretch once.
+        ends = runs[:, 0] + runs[:, 1] * runs[:, 2]
+        assert [0, *ends] == [*runs[:, 0], len(chant.encode()) - repeated_passages.LENGTH + 1]
+    texts = [*chants, "so it is. " * 21, prose(50)]
+    found = repeated_passages.remove_repeats(documents(texts)).collect()
+    assert [bytes(r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == [kept for *_, kept in unrepeated(texts)]
+
+
 def test_texts_whose_short_hashes_are_equal_stay(documents):
     # Made-up licence lines; the numbers of each pair give the same 32-bit hash.
     line = (
