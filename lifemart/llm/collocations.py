@@ -7,12 +7,14 @@ exact and covers all texts:
 1. Words are counted, then pairs of neighbours among the frequent ones. Bit
    filters of fixed size remember which words and pairs are frequent; a false hit
    costs time only.
-2. Each place in a text starts a suffix of up to ``LONGEST`` words, cut at its
-   first infrequent pair: no frequent phrase reaches beyond it. Equal suffixes are
-   added up where they are read and once more by Spark.
-3. The suffixes are partitioned vertically: by their first word, or by as many
-   more as it takes until no prefix holds more than ``PREFIX_SUFFIXES``. Prefixes
-   fill groups that fit in memory.
+2. Longer phrases come from suffixes. Each place in a text starts one of up to
+   ``LONGEST`` words, cut at its first infrequent pair: no frequent phrase reaches
+   beyond it. Pairs are counted already, so a suffix of two words is kept only where
+   no longer one tells which words the pair has. Equal suffixes are added up where
+   they are read and once more by Spark.
+3. The suffixes are partitioned vertically: by their first three words, or by as
+   many more as it takes until no prefix holds more than ``PREFIX_SUFFIXES``.
+   Prefixes fill groups that fit in memory.
 4. Each group builds its subtree on its own, as sorted suffixes. A phrase occurs as
    often as the leaves below it in total.
 """
@@ -26,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifemart.llm.words import mix, window_hashes, word_hashes, word_numbers
@@ -111,12 +113,19 @@ def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(numbers: np.ndarray, symbols: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text as symbols, where a pair of frequent words begins, and the hashes of these pairs."""
+    """The text as symbols, where a pair of frequent words begins, and the hashes of these pairs (see ``pair_hash``)."""
     good = in_filter(frequent, symbols)
     good[0] = False
     text, good = symbols[numbers], good[numbers]
     at = np.flatnonzero(good[:-1] & good[1:])
-    return text, at, window_hashes(text, 2)[at]
+    second = text[at + 1]
+    return text, at, text[at] ^ (second << np.uint64(1) | second >> np.uint64(63))
+
+
+def pair_hash(words: str) -> Column:
+    """The hash of the first two symbols in an array: the first, and the second turned by one bit."""
+    second = F.get(words, F.lit(1))
+    return F.get(words, F.lit(0)).bitwiseXOR(F.shiftleft(second, 1).bitwiseOR(F.shiftrightunsigned(second, 63)))
 
 
 def count_pairs(texts: DataFrame, frequent) -> DataFrame:
@@ -131,14 +140,26 @@ def count_pairs(texts: DataFrame, frequent) -> DataFrame:
 
 
 def count_suffixes(texts: DataFrame, frequent, pairs) -> DataFrame:
-    """words (an array of symbols) and n of every suffix that begins with a frequent pair."""
+    """words (an array of symbols) and n of every suffix of three words or more that begins with frequent pairs.
+
+    Every frequent pair begins at least one row; those that no longer suffix begins
+    with have rows of their own, whose n says nothing.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.empty(0, np.uint64)
         for numbers, symbols, *_ in read_chunks(batches):
             text, at, hashes = _neighbours(numbers, symbols, frequent.value)
-            at = at[in_filter(pairs.value, hashes)]
+            kept = in_filter(pairs.value, hashes)
+            at, hashes = at[kept], hashes[kept]
             goes_on = np.zeros(len(text) + LONGEST, bool)
             goes_on[at] = True
+            longer = goes_on[at + 1]
+            known = np.union1d(known, hashes[longer])
+            fresh, first = np.unique(hashes, return_index=True)
+            first = first[~np.isin(fresh, known, assume_unique=True)]
+            known = np.union1d(known, fresh)
+            at = np.concatenate([at[longer], at[first]])
             rows = np.zeros((len(at), LONGEST), np.uint64)
             alive = np.ones(len(at), bool)
             for place in range(LONGEST):
@@ -158,16 +179,16 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def subtree_counts(words: np.ndarray, n: np.ndarray, depth: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of two words or more below the roots of a group's subtrees, and how often they occur, if ``least`` times.
+    """Phrases of three words or more below the roots of a group's subtrees, and how often they occur, if ``least`` times.
 
     ``words`` are suffixes with zeros behind them, ``n`` their counts and ``depth``
     the lengths of the prefixes they belong to.
     """
     order = np.lexsort(words.T[::-1])
     words, n, depth = words[order], n[order], depth[order]
-    begins = np.concatenate([[True], words[1:, 0] != words[:-1, 0]])
+    begins = np.concatenate([[True], (words[1:, :2] != words[:-1, :2]).any(axis=1)])
     phrases, totals = [np.empty((0, LONGEST), np.int64)], [np.empty(0, np.int64)]
-    for length in range(2, LONGEST + 1):
+    for length in range(3, LONGEST + 1):
         begins[1:] |= words[1:, length - 1] != words[:-1, length - 1]
         nodes = np.flatnonzero(begins)
         below = np.add.reduceat(n, nodes)
@@ -178,10 +199,10 @@ def subtree_counts(words: np.ndarray, n: np.ndarray, depth: np.ndarray, least: i
 
 
 def count_phrases(suffixes: DataFrame, least: int) -> DataFrame:
-    """words (an array of symbols) and n of every phrase of two words or more that occurs ``least`` times."""
+    """words (an array of symbols) and n of every phrase of three words or more that occurs ``least`` times."""
     # Prefixes that hold too many suffixes are cut off as the top of the tree, and the next word divides them.
     tops, dealt, rest = [], [], suffixes
-    for length in range(1, LONGEST + 1):
+    for length in range(3, LONGEST + 1):
         prefix = F.slice("words", 1, length)
         here = rest.withColumn("prefix", prefix).withColumn("depth", F.lit(length))
         if length == LONGEST:
@@ -192,7 +213,7 @@ def count_phrases(suffixes: DataFrame, least: int) -> DataFrame:
         dealt.append(here.join(large, "prefix", "left_anti"))
         if large.isEmpty():
             break
-        tops.append(large.where((F.size("prefix") > 1) & (F.col("n") >= least)).select(F.col("prefix").alias("words"), "n"))
+        tops.append(large.where(F.col("n") >= least).select(F.col("prefix").alias("words"), "n"))
         rest = here.join(large, "prefix", "left_semi").select("words", "n")
     groups = max(1, math.ceil(suffixes.count() / GROUP_SUFFIXES))
 
@@ -233,9 +254,11 @@ def rank_phrases(
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= least)
     frequent = context.broadcast(bit_filter(words.select(F.col("symbol").alias("hash"))))
-    pairs = count_pairs(texts, frequent).where(F.col("n") >= least)
+    pairs = stage(count_pairs(texts, frequent).where(F.col("n") >= least))
     suffixes = stage(count_suffixes(texts, frequent, context.broadcast(bit_filter(pairs.select("hash")))))
-    phrases = stage(count_phrases(suffixes, least))
+    named = suffixes.select(F.slice("words", 1, 2).alias("words")).distinct().withColumn("hash", pair_hash("words"))
+    phrases, suffixes = named.join(pairs, "hash").select("words", "n"), suffixes.where(F.size("words") > 2)
+    phrases = stage(phrases.unionByName(count_phrases(suffixes, least)))
 
     # An occurrence of a longer phrase holds one of each phrase in it, so comparing with one more word is enough.
     size = F.size("words")

@@ -56,6 +56,15 @@ def test_languages_whose_codes_are_words_of_each_other(spark):
     assert sorted(map(tuple, collocations.rank_phrases(docs, least=8).collect())) == phrases(rows, 8, 2000)
 
 
+def test_pairs_are_not_counted_again_as_suffixes(spark, monkeypatch):
+    seen, count_phrases = [], collocations.count_phrases
+    monkeypatch.setattr(collocations, "count_phrases", lambda suffixes, least: seen.append(suffixes) or count_phrases(suffixes, least))
+    rows = [(f"green tea w{i} black tea, a cup of tea", "en") for i in range(9)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, collocations.rank_phrases(docs, least=8).collect())) == phrases(rows, 8, 2000)
+    assert sorted(row.n for row in seen[0].collect()) == [9, 9]  # "a cup of tea" and "cup of tea"
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.rank_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
