@@ -4,14 +4,14 @@ Capitals A to Z count as small. Texts are pieces between sentence marks or line
 breaks, and words are what spaces and tabs separate in a piece. Every count is
 exact and covers all texts:
 
-1. Words are counted, then pairs of neighbours among the frequent ones. Bit
-   filters of fixed size remember which words and pairs are frequent; a false hit
-   costs time only.
+1. Words are counted, then pairs of neighbours among the frequent ones. Every task
+   knows the frequent words by their symbols, 8 bytes each, so a pair is two places
+   in that list. A bit filter of fixed size remembers which pairs are frequent; a
+   false hit costs time only.
 2. Longer phrases come from suffixes. Each place in a text starts one of up to
    ``LONGEST`` words, cut at its first infrequent pair: no frequent phrase reaches
-   beyond it. Pairs are counted already, so a suffix of two words is kept only where
-   no longer one tells which words the pair has. Equal suffixes are added up where
-   they are read and once more by Spark.
+   beyond it. Pairs are counted already, so suffixes have three words or more. Equal
+   ones are added up where they are read and once more by Spark.
 3. The suffixes are partitioned vertically: by their first three words, or by as
    many more as it takes until no prefix holds more than ``PREFIX_SUFFIXES``.
    Prefixes fill groups that fit in memory.
@@ -112,14 +112,12 @@ def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _neighbours(numbers: np.ndarray, symbols: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text as symbols, where a pair of frequent words begins, and the hashes of these pairs (see ``pair_hash``)."""
-    good = in_filter(frequent, symbols)
-    good[0] = False
-    text, good = symbols[numbers], good[numbers]
-    at = np.flatnonzero(good[:-1] & good[1:])
-    second = text[at + 1]
-    return text, at, text[at] ^ (second << np.uint64(1) | second >> np.uint64(63))
+def places(frequent: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Where each symbol stands in ``frequent``, which is sorted, or -1."""
+    if not len(frequent):
+        return np.full(len(symbols), -1)
+    place = np.minimum(np.searchsorted(frequent, symbols), len(frequent) - 1)
+    return np.where(frequent[place] == symbols, place, -1)
 
 
 def pair_hash(words: str) -> Column:
@@ -128,38 +126,38 @@ def pair_hash(words: str) -> Column:
     return F.get(words, F.lit(0)).bitwiseXOR(F.shiftleft(second, 1).bitwiseOR(F.shiftrightunsigned(second, 63)))
 
 
-def count_pairs(texts: DataFrame, frequent) -> DataFrame:
-    """hash and n of every pair of neighbours among frequent words."""
+def count_pairs(texts: DataFrame, frequent, least: int) -> DataFrame:
+    """words (two symbols) and n of every pair of neighbours among frequent words that occurs ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, symbols, *_ in read_chunks(batches):
-            pairs, times = np.unique(_neighbours(numbers, symbols, frequent.value)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times)], ["hash", "n"])
+            text = places(frequent.value, symbols)[numbers]
+            at = np.flatnonzero((text[:-1] >= 0) & (text[1:] >= 0))
+            pairs, times = np.unique(text[at] << 32 | text[at + 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
 
-    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = batch.column(0).to_numpy()
+            words = frequent.value[np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)]
+            yield pa.RecordBatch.from_arrays([_lists(words.view(np.int64)), batch.column(1)], ["words", "n"])
 
+    counted = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least).mapInArrow(name, "words array<long>, n long")
 
-def count_suffixes(texts: DataFrame, frequent, pairs) -> DataFrame:
-    """words (an array of symbols) and n of every suffix of three words or more that begins with frequent pairs.
 
-    Every frequent pair begins at least one row; those that no longer suffix begins
-    with have rows of their own, whose n says nothing.
-    """
+def count_suffixes(texts: DataFrame, frequent, pairs) -> DataFrame:
+    """words (an array of symbols) and n of every suffix of three words or more that begins with frequent pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.uint64)
         for numbers, symbols, *_ in read_chunks(batches):
-            text, at, hashes = _neighbours(numbers, symbols, frequent.value)
-            kept = in_filter(pairs.value, hashes)
-            at, hashes = at[kept], hashes[kept]
+            text, good = symbols[numbers], (places(frequent.value, symbols) >= 0)[numbers]
+            at = np.flatnonzero(good[:-1] & good[1:])
+            second = text[at + 1]
+            at = at[in_filter(pairs.value, text[at] ^ (second << np.uint64(1) | second >> np.uint64(63)))]
             goes_on = np.zeros(len(text) + LONGEST, bool)
             goes_on[at] = True
-            longer = goes_on[at + 1]
-            known = np.union1d(known, hashes[longer])
-            fresh, first = np.unique(hashes, return_index=True)
-            first = first[~np.isin(fresh, known, assume_unique=True)]
-            known = np.union1d(known, fresh)
-            at = np.concatenate([at[longer], at[first]])
+            at = at[goes_on[at + 1]]
             rows = np.zeros((len(at), LONGEST), np.uint64)
             alive = np.ones(len(at), bool)
             for place in range(LONGEST):
@@ -253,12 +251,11 @@ def rank_phrases(
     words = stage(count_words(texts))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= least)
-    frequent = context.broadcast(bit_filter(words.select(F.col("symbol").alias("hash"))))
-    pairs = stage(count_pairs(texts, frequent).where(F.col("n") >= least))
-    suffixes = stage(count_suffixes(texts, frequent, context.broadcast(bit_filter(pairs.select("hash")))))
-    named = suffixes.select(F.slice("words", 1, 2).alias("words")).distinct().withColumn("hash", pair_hash("words"))
-    phrases, suffixes = named.join(pairs, "hash").select("words", "n"), suffixes.where(F.size("words") > 2)
-    phrases = stage(phrases.unionByName(count_phrases(suffixes, least)))
+    frequent = context.broadcast(np.sort(words.select("symbol").toArrow()["symbol"].to_numpy().view(np.uint64)))
+    pairs = stage(count_pairs(texts, frequent, least))
+    known = context.broadcast(bit_filter(pairs.select(pair_hash("words").alias("hash"))))
+    suffixes = stage(count_suffixes(texts, frequent, known))
+    phrases = stage(pairs.unionByName(count_phrases(suffixes, least)))
 
     # An occurrence of a longer phrase holds one of each phrase in it, so comparing with one more word is enough.
     size = F.size("words")

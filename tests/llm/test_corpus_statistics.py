@@ -65,6 +65,15 @@ def test_pairs_are_not_counted_again_as_suffixes(spark, monkeypatch):
     assert sorted(row.n for row in seen[0].collect()) == [9, 9]  # "a cup of tea" and "cup of tea"
 
 
+def test_pairs_that_never_go_on_start_no_suffixes(spark, monkeypatch):
+    seen, count_suffixes = [], collocations.count_suffixes
+    monkeypatch.setattr(collocations, "count_suffixes", lambda *given: seen.append(count_suffixes(*given)) or seen[0])
+    rows = [(f"green tea w{i} black tea, a cup of tea", "en") for i in range(9)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert sorted(map(tuple, collocations.rank_phrases(docs, least=8).collect())) == phrases(rows, 8, 2000)
+    assert sorted((len(row.words), row.n) for row in seen[0].collect()) == [(3, 9), (4, 9)]
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.rank_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
