@@ -10,8 +10,9 @@ exact and covers all texts:
    false hit costs time only.
 2. Longer phrases come from suffixes. Each place in a text starts one of up to
    ``LONGEST`` words, cut at its first infrequent pair: no frequent phrase reaches
-   beyond it. Pairs are counted already, so suffixes have three words or more. Equal
-   ones are added up where they are read and once more by Spark.
+   beyond it. Pairs are counted already, so suffixes have three words or more. Those
+   with the same first three words meet in one task, which keeps them only if together
+   they are frequent, and adds up equal ones.
 3. The suffixes are partitioned vertically: by their first three words, or by as
    many more as it takes until no prefix holds more than ``PREFIX_SUFFIXES``.
    Prefixes fill groups that fit in memory.
@@ -146,8 +147,11 @@ def count_pairs(texts: DataFrame, frequent, least: int) -> DataFrame:
     return counted.where(F.col("n") >= least).mapInArrow(name, "words array<long>, n long")
 
 
-def count_suffixes(texts: DataFrame, frequent, pairs) -> DataFrame:
-    """words (an array of symbols) and n of every suffix of three words or more that begins with frequent pairs."""
+def count_suffixes(texts: DataFrame, frequent, pairs, least: int) -> DataFrame:
+    """words (an array of symbols) and n of every suffix whose first three words occur ``least`` times.
+
+    Suffixes end before the first pair that is not frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, symbols, *_ in read_chunks(batches):
@@ -167,7 +171,11 @@ def count_suffixes(texts: DataFrame, frequent, pairs) -> DataFrame:
             _, first, times = np.unique(whole, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([_lists(rows[first].view(np.int64)), pa.array(times)], ["words", "n"])
 
-    return texts.mapInArrow(run, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
+    # All that follows needs the rows of a prefix together, so one shuffle serves it.
+    prefix = F.slice("words", 1, 3)
+    found = texts.mapInArrow(run, "words array<long>, n long").repartition(prefix).withColumn("prefix", prefix)
+    found = found.withColumn("total", F.sum("n").over(Window.partitionBy("prefix"))).where(F.col("total") >= least)
+    return found.groupBy("prefix", "words").agg(F.sum("n").alias("n")).drop("prefix")
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
@@ -254,7 +262,7 @@ def rank_phrases(
     frequent = context.broadcast(np.sort(words.select("symbol").toArrow()["symbol"].to_numpy().view(np.uint64)))
     pairs = stage(count_pairs(texts, frequent, least))
     known = context.broadcast(bit_filter(pairs.select(pair_hash("words").alias("hash"))))
-    suffixes = stage(count_suffixes(texts, frequent, known))
+    suffixes = stage(count_suffixes(texts, frequent, known, least))
     phrases = stage(pairs.unionByName(count_phrases(suffixes, least)))
 
     # An occurrence of a longer phrase holds one of each phrase in it, so comparing with one more word is enough.

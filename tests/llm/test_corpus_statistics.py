@@ -74,6 +74,17 @@ def test_pairs_that_never_go_on_start_no_suffixes(spark, monkeypatch):
     assert sorted((len(row.words), row.n) for row in seen[0].collect()) == [(3, 9), (4, 9)]
 
 
+def test_suffixes_with_rare_beginnings_go_in_the_first_shuffle(spark, monkeypatch):
+    seen, count_suffixes = [], collocations.count_suffixes
+    monkeypatch.setattr(collocations, "count_suffixes", lambda *given: seen.append(count_suffixes(*given)) or seen[0])
+    rows = [("red fox. fox hunt, not a cup of tea", "en")] * 8 + [("red fox hunt", "en"), (None, None), ("", "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert sorted(map(tuple, collocations.rank_phrases(docs, least=8).collect())) == phrases(rows, 8, 2000)
+    assert sorted((len(row.words), row.n) for row in seen[0].collect()) == [(3, 8), (4, 8), (5, 8)]
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1, plan
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.rank_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
