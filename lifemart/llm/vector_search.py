op6_vector_search: do not walk sorted lists for the last few candidates

Symptom: Searching nearest vectors took 833 CPU seconds a GB on 0.02 GB of vectors, 663 of them in Python.
Evidence: In a profile of one shard, queries had met nearly all of its 13,000 candidates at depth 1024, yet walked all lists down to depth 4096 to reach the threshold. The rest of the time went into copying the components of the candidates met, 8 bytes each.
Fix: When the next steps would pass more components than the unmet candidates hold, these are scored instead. Components are held in single precision where whole numbers stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 147 -> 190 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5309 -> 1875 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 148 -> 52 s, peak JVM execution memory of a task 247 -> 247 MB; with hot keys, at 0.6 GB of input CPU 166 -> 154 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,9 @@ one block of queries over one shard. There, every dimension has a list of the
 candidates sorted by that component. A query walks all lists from the end that
 helps its score, a few steps further each time, scores every candidate that it
 meets in any list, and stops once the components at its present depth could
-not add up to its k-th best score. The answers of all shards are then merged.
+not add up to its k-th best score. When the next steps would pass more
+components than the candidates it has not met hold, it scores these instead.
+The answers of all shards are then merged.
 """
 
 from __future__ import annotations
@@ -26,16 +28,19 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
-        self.exact = vectors.astype(float)
-        self.largest = float(np.abs(self.exact).max(initial=0))
+        self.largest = float(np.abs(vectors.astype(float)).max(initial=0))
+        # Single precision holds whole numbers up to 2**24, in half the space.
+        self.exact = vectors.astype(np.float32 if self.largest <= 2**24 else float)
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The ``k`` best (score, id), ties to smaller ids, leaving out candidates with the id ``own_id``."""
         n, dims = self.vectors.shape
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        # Sums below 2**53 are exact in floating point; others need integers, and no bound on them is safe.
-        small = self.largest * float(np.abs(query.astype(float)).max(initial=0)) * dims < 2**53
-        vectors, weights = (self.exact, query.astype(float)) if small else (self.vectors, query)
+        # Sums below 2**53 are exact in floating point, those below 2**24 in single precision too. Others need
+        # integers, and no bound on them is safe.
+        most = self.largest * float(np.abs(query.astype(float)).max(initial=0)) * dims
+        small, kind = most < 2**53, np.float32 if most < 2**24 else float
+        vectors, weights = (self.exact, query.astype(kind)) if small else (self.vectors, query)
         seen = np.zeros(n, bool)
         best: list[tuple[int, int]] = []
         done, depth = 0, min(n, FIRST_DEPTH) if small and (len(up) or len(down)) else n
@@ -48,7 +53,7 @@ class SortedLists:
                 met[self.order[down, done:depth]] = True
             new = np.flatnonzero(met & ~seen & (self.ids != own_id))
             seen |= met
-            scores = vectors[new] @ weights
+            scores = vectors.take(new, axis=0) @ weights
             if len(best) == k:
                 near = scores >= best[-1][0]
                 new, scores = new[near], scores[near]
@@ -61,6 +66,8 @@ class SortedLists:
                 if bound < best[-1][0]:
                     break
             done, depth = depth, min(n, 4 * depth)
+            if np.count_nonzero(~seen) < depth - done:
+                depth = n
         return [(int(score), found) for score, found in best]
 
 

@@ -146,7 +146,7 @@ def test_events_fold_into_final_messages(spark):
     assert {tuple(row) for row in rows} == {(1, 1, "user", "Hello"), (1, 2, "assistant", "Hi there"), (2, None, None, "")}
 
 
-@pytest.mark.parametrize("depth,scale", [(1, 1), (5, 1), (16, 10**9)])
+@pytest.mark.parametrize("depth,scale", [(1, 1), (5, 1), (5, 10**6), (16, 10**9)])
 def test_search_equals_brute_force(monkeypatch, depth, scale):
     monkeypatch.setattr(vector_search, "FIRST_DEPTH", depth)
     rng = np.random.default_rng(depth)
@@ -158,6 +158,23 @@ def test_search_equals_brute_force(monkeypatch, depth, scale):
         assert vector_search.SortedLists(ids, vectors).search(3, query, 5) == [(-score, i) for score, i in best]
 
 
+def test_lists_are_not_walked_for_a_few_last_candidates():
+    class Walked:
+        passed = 0
+
+        def __getitem__(self, steps):
+            self.passed += order[steps].size
+            return order[steps]
+
+    rng = np.random.default_rng(2)
+    ids, vectors = np.arange(4000), rng.normal(0, 30, (4000, 32)).round().astype(int)
+    lists = vector_search.SortedLists(ids, vectors)
+    order, lists.order = lists.order, Walked()
+    best = sorted((-int(score), int(i)) for score, i in zip(vectors @ vectors[7], ids) if i != 7)[:5]
+    assert lists.search(7, vectors[7], 5) == [(-score, i) for score, i in best]
+    assert lists.order.passed < 32 * 1000
+
+
 def test_nearest_vectors_over_shards(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 40)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 3)
